@@ -123,7 +123,7 @@ def match_files(assignments: DataFrame, score_files: DataFrame) -> DataFrame:
         *COHORT, "path", "modification_time", name.alias("file_name")
     ).where(F.lower("file_name").endswith(".csv") & ~F.col("file_name").startswith("~$"))
     cands = catalogue.join(broadcast_if_small(files), COHORT).where(
-        F.col("file_name").rlike(F.concat(F.lit("(?i)"), F.col("file_pattern")))
+        F.regexp_like(F.col("file_name"), F.concat(F.lit("(?i)"), F.col("file_pattern")))
     )
     w = Window.partitionBy(*COHORT, "assignment_order", "assignment_name").orderBy(
         F.col("modification_time").desc(), F.col("path")
@@ -159,7 +159,7 @@ def superseded_exports(score_files: DataFrame, matches: DataFrame, assignments:
     patterns = assignments.select(*COHORT, "file_pattern").distinct()
     matched_any = (
         unused.join(patterns, COHORT)
-        .where(name.rlike(F.concat(F.lit("(?i)"), F.col("file_pattern"))))
+        .where(F.regexp_like(name, F.concat(F.lit("(?i)"), F.col("file_pattern"))))
         .select("path")
         .distinct()
         .withColumn("_pattern_hit", F.lit(True))
@@ -327,3 +327,20 @@ def melt_metrics(accumulated: DataFrame, metrics: list[str] | None = None) -> Da
 def slugify(text: Column) -> Column:
     """Runs of characters outside ASCII letters and digits to '_', one edge '_' removed."""
     return F.regexp_replace(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), r"^_|_\z", "")
+
+
+def quarantine(segments: DataFrame, metrics: list[str] | None = None) -> DataFrame:
+    """Add ``reason``: why a score row is unusable, or NULL when it is usable.
+
+    The first of: 'no_filename' (NULL or blank), 'no_wc', 'negative_wc',
+    'no_metrics' (every metric NULL or NaN).
+    """
+    metrics = metrics if metrics is not None else [m for m in SCORE_METRICS if m in segments.columns]
+    any_metric = reduce(lambda a, b: a | b, [nan_to_null(F.col(m)).isNotNull() for m in metrics], F.lit(False))
+    reason = (
+        F.when(F.col("filename").isNull() | (F.trim(F.col("filename")) == ""), "no_filename")
+        .when(F.col("wc").isNull(), "no_wc")
+        .when(F.col("wc") < 0, "negative_wc")
+        .when(~any_metric, "no_metrics")
+    )
+    return segments.withColumn("reason", reason)

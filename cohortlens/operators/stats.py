@@ -184,7 +184,7 @@ def linear_trend(long: DataFrame, by: list[str] | None = None, x: str = "assignm
     se = F.sqrt(resid / (F.col("n") - 2) / F.col("sxx"))
     fitted = sums.select(
         *keys,
-        F.lit(x).alias("term"),
+        F.lit(x).alias("_term"),
         F.when(ok, b).alias("estimate"),
         F.when(ok, se).alias("std_error"),
         (F.col("n") - 2).alias("_df"),
@@ -192,9 +192,10 @@ def linear_trend(long: DataFrame, by: list[str] | None = None, x: str = "assignm
     p = F.when(F.col("std_error") == 0, F.lit(0.0)).otherwise(t_two_sided(F.col("statistic"), F.col("_df")))
     tested = fitted.withColumn("p_value", p)
     out = adjust_bh(tested, by, "p_value", "p_fdr")
+    term = [] if "term" in by else [F.col("_term").alias("term")]
     return out.select(
         *by, "metric", metric_label(F.col("metric")).alias("metric_label"),
-        "term", "estimate", "std_error", "statistic", "p_value", "p_fdr",
+        *term, "estimate", "std_error", "statistic", "p_value", "p_fdr",
     )
 
 
