@@ -56,13 +56,20 @@ def lstrip_len(text: Column) -> Column:
     return F.length(F.regexp_extract(text, rf"(?U)^{WS}*", 0))
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, which is evaluated once.
+
+    Catalyst copies an expression wherever it is referenced; binding it as a
+    lambda variable keeps an expensive value (a split, a regex result) from
+    being recomputed for each use.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def split_lines(text: Column) -> Column:
     """Ordered lines of a text; a final empty piece after a trailing break is dropped."""
-    parts = F.split(text, LINE_BREAK, -1)
-    return F.when(
-        F.element_at(parts, -1) == F.lit(""),
-        F.slice(parts, 1, F.size(parts) - 1),
-    ).otherwise(parts)
+    trimmed = F.regexp_replace(text, LINE_BREAK + r"\z", "")
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, LINE_BREAK, -1))
 
 
 def is_page_marker(line: Column) -> Column:

@@ -22,6 +22,7 @@ from cohortlens.functions.text import (
     QUESTION_START,
     WS,
     is_page_marker,
+    let,
     lstrip_len,
     split_lines,
     strip_ws,
@@ -38,6 +39,17 @@ QUESTION_START_DOCUMENTED = (
 MARKER_MODES = ("compat", "documented")
 
 LINE_TYPE = "struct<line_no:int,line:string,keep:boolean>"
+CANDIDATES_TYPE = "array<struct<line_no:int,number:int,rest:string>>"
+
+
+def inline_rows(df: DataFrame, keep: list, structs: Column, present: str) -> DataFrame:
+    """One row per element of an array of structs, ``keep`` columns first.
+
+    Uses the outer generator and drops the NULL row it gives for an empty
+    array: with the plain generator the optimizer adds a pushed-down
+    ``size(array) > 0`` filter, which would compute the whole array twice.
+    """
+    return df.select(*keep, F.inline_outer(structs)).where(F.col(present).isNotNull())
 
 
 def lines_array(text: Column) -> Column:
@@ -67,21 +79,23 @@ def marker(line: Column, markers: str = "compat") -> Column:
     if markers not in MARKER_MODES:
         raise ValueError(f"markers must be one of {MARKER_MODES}")
     pattern = QUESTION_START if markers == "compat" else QUESTION_START_DOCUMENTED
-    clean = strip_ws(line)
-    whole = F.regexp_extract(clean, pattern, 0)
-    number = F.regexp_extract(clean, pattern, 2)
-    prefix = F.regexp_extract(clean, pattern, 1)
-    punct = F.regexp_extract(clean, pattern, 4)
-    accepted = (prefix != "") | (punct != "")
-    if markers == "documented":
-        accepted = accepted | F.regexp_extract(clean, pattern, 3).endswith(")")
-    start = lstrip_len(line) + F.length(whole) + 1
-    found = F.struct(
-        number.cast("int").alias("number"),
-        line.substr(start, F.lit(1 << 30)).alias("rest"),
-    )
+
+    def classify(clean: Column) -> Column:
+        whole = F.regexp_extract(clean, pattern, 0)
+        number = F.regexp_extract(clean, pattern, 2)
+        accepted = (F.regexp_extract(clean, pattern, 1) != "") | (F.regexp_extract(clean, pattern, 4) != "")
+        if markers == "documented":
+            accepted = accepted | F.regexp_extract(clean, pattern, 3).endswith(")")
+        start = lstrip_len(line) + F.length(whole) + 1
+        found = F.struct(
+            number.cast("int").alias("number"),
+            line.substr(start, F.lit(1 << 30)).alias("rest"),
+        )
+        return F.when((number != "") & accepted, found)
+
+    # Most lines cannot start a marker; the cheap test skips the regex work.
     maybe = line.rlike(rf"(?U)(?i)^{WS}*(q|[0-9])")
-    return F.when(maybe & (number != "") & accepted, found)
+    return F.when(maybe, let(strip_ws(line), classify))
 
 
 def candidates(lines: Column, markers: str = "compat") -> Column:
@@ -112,7 +126,7 @@ def boundaries(cands: Column, first: int = 1, last: int | None = 7, allow_skips:
     structs (at most ``last - first + 1``), never text.
     """
     top = 99 if last is None else int(last)
-    empty = F.filter(cands, lambda x: F.lit(False))
+    empty = F.array().cast(CANDIDATES_TYPE)
     init = F.struct(F.lit(None).cast("int").alias("cur"), empty.alias("b"))
 
     def step(acc: Column, c: Column) -> Column:
@@ -184,19 +198,17 @@ def split_documents(
 
 def explode_answers(docs: DataFrame, keep: list[str]) -> DataFrame:
     """One row per answer: ``keep`` columns, question, question_no, answer."""
-    return docs.select(*keep, F.inline("answers")).drop("line_no")
+    return inline_rows(docs, keep, F.col("answers"), "question_no").drop("line_no")
 
 
 def text_lines(corpus: DataFrame, text_col: str = "text") -> DataFrame:
     """Table form of the kept lines: path, line_no, line."""
-    return corpus.select("path", F.inline(lines_array(F.col(text_col)))).where("keep").drop("keep")
+    return inline_rows(corpus, ["path"], lines_array(F.col(text_col)), "line_no").where("keep").drop("keep")
 
 
 def detect_markers(corpus: DataFrame, text_col: str = "text", markers: str = "compat") -> DataFrame:
     """Table form of the marker candidates: path, line_no, number, rest."""
-    return corpus.select(
-        "path", F.inline(candidates(lines_array(F.col(text_col)), markers))
-    )
+    return inline_rows(corpus, ["path"], candidates(lines_array(F.col(text_col)), markers), "line_no")
 
 
 def split_boundaries(
@@ -209,7 +221,7 @@ def split_boundaries(
 ) -> DataFrame:
     """Table form of the accepted boundaries: path, line_no, question_no."""
     bounds = boundaries(candidates(lines_array(F.col(text_col)), markers), first, last, allow_skips)
-    return corpus.select("path", F.inline(bounds)).select(
+    return inline_rows(corpus, ["path"], bounds, "line_no").select(
         "path", "line_no", F.col("number").alias("question_no")
     )
 

@@ -293,35 +293,49 @@ def pairwise_wilcoxon(
 def correlation_long(wide: DataFrame, metrics: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair of metrics over rows where both are non-null.
 
-    One aggregation computes the regression sums of all pairs at once.  r is
-    NULL with fewer than 2 complete pairs or a constant side; the diagonal is 1
+    Each row emits one (pair, x, y) entry per unordered pair with both values
+    present, and one grouped aggregation keeps the numerically stable
+    regression sums per pair.  Map-side partial aggregation reduces every
+    partition to one row per pair before the shuffle, so the exchange is
+    tiny whatever the row count, and four small accumulators per pair run
+    much faster than one aggregation holding every pair at once.  r is NULL
+    with fewer than 2 complete pairs or a constant side; the diagonal is 1
     where defined.  Both orders of each pair are returned.
     """
     by = by or []
     metrics = [m for m in (ANALYSED_METRICS if metrics is None else metrics) if m in wide.columns]
     pairs = list(itertools.combinations_with_replacement(range(len(metrics)), 2))
-    aggs = []
-    for i, j in pairs:
-        x, y = F.col(metrics[i]).cast("double"), F.col(metrics[j]).cast("double")
-        aggs += [
-            F.regr_count(y, x).alias(f"n_{i}_{j}"),
-            F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
-            F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-        ]
-    sums = wide.groupBy(*by).agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        n, sxx, syy, sxy = (F.col(f"{p}_{i}_{j}") for p in ("n", "sxx", "syy", "sxy"))
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        if i == j:
-            r = F.when(defined, F.lit(1.0))
-        else:
-            r = F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
-        structs.append(F.struct(F.lit(metrics[i]).alias("metric_x"), F.lit(metrics[j]).alias("metric_y"), r.alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(metrics[j]).alias("metric_x"), F.lit(metrics[i]).alias("metric_y"), r.alias("r")))
-    out = sums.select(*by, F.inline(F.array(*structs)))
+    entries = F.array(*[
+        F.struct(
+            F.lit(metrics[i]).alias("a"),
+            F.lit(metrics[j]).alias("b"),
+            F.col(metrics[i]).cast("double").alias("x"),
+            F.col(metrics[j]).cast("double").alias("y"),
+        )
+        for i, j in pairs
+    ])
+    complete = wide.select(*by, F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    sums = complete.groupBy(*by, "a", "b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    # Pairs without any complete row still get a (NULL) result.
+    grid = F.array(*[F.struct(F.lit(metrics[i]).alias("a"), F.lit(metrics[j]).alias("b")) for i, j in pairs])
+    keys = wide.select(*by).distinct() if by else wide.sparkSession.range(1).select()
+    full = keys.select(*by, F.inline(grid)).join(sums, by + ["a", "b"], "left")
+    n, sxx, syy, sxy = F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy")
+    defined = (n >= 2) & (sxx > 0) & (syy > 0)
+    r = F.when(
+        F.col("a") == F.col("b"), F.when(defined, F.lit(1.0))
+    ).otherwise(F.when(defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy)))))
+    both = F.array(
+        F.struct(F.col("a").alias("metric_x"), F.col("b").alias("metric_y")),
+        F.struct(F.col("b").alias("metric_x"), F.col("a").alias("metric_y")),
+    )
+    mirrored = full.select(*by, r.alias("r"), F.explode(F.array_distinct(both)).alias("_p"))
+    out = mirrored.select(*by, "_p.metric_x", "_p.metric_y", "r")
     return out.select(
         *by, "metric_x", "metric_y", "r",
         metric_label(F.col("metric_x")).alias("label_x"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.plans.analysis import output_dir
-from cohortlens.session import read_table
+from cohortlens.session import read_table, spread
 from cohortlens.sources import documents as D
 from cohortlens.sources import sinks
 
@@ -21,7 +21,7 @@ STATUS_COLUMNS = ["path", "stem", "format", "status", "message", "body_chars"]
 
 
 def _uploads(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "exam_uploads")
+    return spread(read_table(spark, base, "exam_uploads"))
 
 
 def _converted(spark: SparkSession, base: str) -> DataFrame:

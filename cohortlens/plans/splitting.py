@@ -19,14 +19,14 @@ from cohortlens.sources import sinks
 from cohortlens.sources.texts import folder_of, normalized_corpus
 from cohortlens.sources.texts import scan_text_corpus as scan_corpus
 from cohortlens.sources.texts import text_encoding_report as encoding_report
-from cohortlens.session import read_table
+from cohortlens.session import read_table, spread
 
 FIRST_QUESTION = 1
 LAST_QUESTION = 7
 
 
 def _texts(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "exam_texts")
+    return spread(read_table(spark, base, "exam_texts"))
 
 
 def split_corpus(corpus: DataFrame, allow_skips: bool = False, markers: str = "compat") -> DataFrame:

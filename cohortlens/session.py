@@ -86,3 +86,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` partitions when it has fewer.
+
+    For CPU-heavy per-row work (decoding, splitting) on inputs stored in few
+    large row groups: a table of many files already has enough partitions and
+    is returned unchanged, so no shuffle is added at scale.  The default is
+    the context's default parallelism.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df

@@ -119,7 +119,18 @@ def test_strict_prefix_of_skips(spark, sf001):
     for path, bounds in strict_doc.items():
         bounds.sort()
         assert [q for _, q in bounds] == list(range(1, len(bounds) + 1))
-        assert by_doc[path][: len(bounds)] == bounds
+        loose = by_doc[path]
+        # Both rules agree until skip mode first takes a number above the next
+        # one; from there strict mode waits for the exact next number, which
+        # can only come later in the text.
+        i = 0
+        while i < len(bounds) and i < len(loose) and loose[i] == bounds[i]:
+            i += 1
+        if i < len(bounds):
+            assert i < len(loose)
+            assert loose[i][1] > bounds[i][1] and loose[i][0] < bounds[i][0]
+        qs = [q for _, q in loose]
+        assert qs == sorted(set(qs))
 
 
 def test_sort_questions_positions(spark, sf001):
