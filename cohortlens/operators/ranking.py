@@ -45,7 +45,7 @@ def _order_value(order: list[str]) -> Column:
 
 def _unit_hash(value: Column) -> Column:
     """Deterministic pseudo-uniform number in [0, 1) from a value."""
-    return (F.xxhash64(value) & F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") / F.lit(float(2**63))
+    return F.xxhash64(value).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") / F.lit(float(2**63))
 
 
 def _bucket_of(bounds: Column, value: Column) -> Column:
