@@ -1,27 +1,5 @@
 -- One row per (cohort, assignment, scored file): segments, summed words and word-count-weighted means.
-WITH m AS (WITH cat AS (SELECT DISTINCT * FROM assignments),
-files AS (
-  SELECT course_code, term, path, modification_time, regexp_extract(path, '[^/]*$') AS file_name
-  FROM score_files
-),
-cand AS (
-  SELECT c.course_code, c.term, c.assignment_order, c.assignment_name, f.path, f.file_name,
-         row_number() OVER (PARTITION BY c.course_code, c.term, c.assignment_order, c.assignment_name
-                            ORDER BY f.modification_time DESC, f.path) AS rn
-  FROM cat c JOIN files f ON c.course_code = f.course_code AND c.term = f.term
-  WHERE lower(f.file_name) LIKE '%.csv' AND NOT starts_with(f.file_name, '~$')
-    AND regexp_matches(f.file_name, c.file_pattern, 'i')
-),
-chosen AS (
-  SELECT c.*, d.path, d.file_name
-  FROM cat c LEFT JOIN (SELECT * FROM cand WHERE rn = 1) d
-    ON c.course_code = d.course_code AND c.term = d.term
-   AND c.assignment_order = d.assignment_order AND c.assignment_name = d.assignment_name
-)
-SELECT course_code, term, assignment_order, assignment_name, short_name, due_date, file_pattern,
-       exam_mapping_note, path, file_name,
-       CASE WHEN path IS NOT NULL THEN count(*) OVER (PARTITION BY course_code, term, path) > 1 END AS shared_file
-FROM chosen)
+WITH m AS {{match_files}}
 SELECT m.course_code, m.term, m.assignment_order, m.assignment_name, s.filename,
        coalesce(nullif(regexp_extract(s.filename, '^[^_.]+'), ''), s.filename) AS original_student_id,
        count(*) AS segment_count, coalesce(sum(s.wc), 0) AS wc,

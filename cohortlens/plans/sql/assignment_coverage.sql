@@ -1,64 +1,5 @@
 -- Accumulated submissions per assignment.
-WITH acc AS (WITH m AS (WITH cat AS (SELECT DISTINCT * FROM assignments),
-files AS (
-  SELECT course_code, term, path, modification_time, regexp_extract(path, '[^/]*$') AS file_name
-  FROM score_files
-),
-cand AS (
-  SELECT c.course_code, c.term, c.assignment_order, c.assignment_name, f.path, f.file_name,
-         row_number() OVER (PARTITION BY c.course_code, c.term, c.assignment_order, c.assignment_name
-                            ORDER BY f.modification_time DESC, f.path) AS rn
-  FROM cat c JOIN files f ON c.course_code = f.course_code AND c.term = f.term
-  WHERE lower(f.file_name) LIKE '%.csv' AND NOT starts_with(f.file_name, '~$')
-    AND regexp_matches(f.file_name, c.file_pattern, 'i')
-),
-chosen AS (
-  SELECT c.*, d.path, d.file_name
-  FROM cat c LEFT JOIN (SELECT * FROM cand WHERE rn = 1) d
-    ON c.course_code = d.course_code AND c.term = d.term
-   AND c.assignment_order = d.assignment_order AND c.assignment_name = d.assignment_name
-)
-SELECT course_code, term, assignment_order, assignment_name, short_name, due_date, file_pattern,
-       exam_mapping_note, path, file_name,
-       CASE WHEN path IS NOT NULL THEN count(*) OVER (PARTITION BY course_code, term, path) > 1 END AS shared_file
-FROM chosen)
-SELECT m.course_code, m.term, m.assignment_order, m.assignment_name, s.filename,
-       coalesce(nullif(regexp_extract(s.filename, '^[^_.]+'), ''), s.filename) AS original_student_id,
-       count(*) AS segment_count, coalesce(sum(s.wc), 0) AS wc,
-       sum(CASE WHEN analytic IS NOT NULL AND NOT isnan(analytic) AND wc > 0 THEN analytic * wc END)
-         / CAST(sum(CASE WHEN analytic IS NOT NULL AND NOT isnan(analytic) AND wc > 0 THEN wc END) AS DOUBLE) AS analytic,
-       sum(CASE WHEN tone IS NOT NULL AND NOT isnan(tone) AND wc > 0 THEN tone * wc END)
-         / CAST(sum(CASE WHEN tone IS NOT NULL AND NOT isnan(tone) AND wc > 0 THEN wc END) AS DOUBLE) AS tone,
-       sum(CASE WHEN perception IS NOT NULL AND NOT isnan(perception) AND wc > 0 THEN perception * wc END)
-         / CAST(sum(CASE WHEN perception IS NOT NULL AND NOT isnan(perception) AND wc > 0 THEN wc END) AS DOUBLE) AS perception,
-       sum(CASE WHEN insight IS NOT NULL AND NOT isnan(insight) AND wc > 0 THEN insight * wc END)
-         / CAST(sum(CASE WHEN insight IS NOT NULL AND NOT isnan(insight) AND wc > 0 THEN wc END) AS DOUBLE) AS insight,
-       sum(CASE WHEN cause IS NOT NULL AND NOT isnan(cause) AND wc > 0 THEN cause * wc END)
-         / CAST(sum(CASE WHEN cause IS NOT NULL AND NOT isnan(cause) AND wc > 0 THEN wc END) AS DOUBLE) AS cause,
-       sum(CASE WHEN allure IS NOT NULL AND NOT isnan(allure) AND wc > 0 THEN allure * wc END)
-         / CAST(sum(CASE WHEN allure IS NOT NULL AND NOT isnan(allure) AND wc > 0 THEN wc END) AS DOUBLE) AS allure,
-       sum(CASE WHEN curiosity IS NOT NULL AND NOT isnan(curiosity) AND wc > 0 THEN curiosity * wc END)
-         / CAST(sum(CASE WHEN curiosity IS NOT NULL AND NOT isnan(curiosity) AND wc > 0 THEN wc END) AS DOUBLE) AS curiosity,
-       sum(CASE WHEN prosocial IS NOT NULL AND NOT isnan(prosocial) AND wc > 0 THEN prosocial * wc END)
-         / CAST(sum(CASE WHEN prosocial IS NOT NULL AND NOT isnan(prosocial) AND wc > 0 THEN wc END) AS DOUBLE) AS prosocial,
-       sum(CASE WHEN cognition IS NOT NULL AND NOT isnan(cognition) AND wc > 0 THEN cognition * wc END)
-         / CAST(sum(CASE WHEN cognition IS NOT NULL AND NOT isnan(cognition) AND wc > 0 THEN wc END) AS DOUBLE) AS cognition,
-       sum(CASE WHEN clout IS NOT NULL AND NOT isnan(clout) AND wc > 0 THEN clout * wc END)
-         / CAST(sum(CASE WHEN clout IS NOT NULL AND NOT isnan(clout) AND wc > 0 THEN wc END) AS DOUBLE) AS clout,
-       sum(CASE WHEN social IS NOT NULL AND NOT isnan(social) AND wc > 0 THEN social * wc END)
-         / CAST(sum(CASE WHEN social IS NOT NULL AND NOT isnan(social) AND wc > 0 THEN wc END) AS DOUBLE) AS social,
-       sum(CASE WHEN lifestyle IS NOT NULL AND NOT isnan(lifestyle) AND wc > 0 THEN lifestyle * wc END)
-         / CAST(sum(CASE WHEN lifestyle IS NOT NULL AND NOT isnan(lifestyle) AND wc > 0 THEN wc END) AS DOUBLE) AS lifestyle,
-       sum(CASE WHEN work IS NOT NULL AND NOT isnan(work) AND wc > 0 THEN work * wc END)
-         / CAST(sum(CASE WHEN work IS NOT NULL AND NOT isnan(work) AND wc > 0 THEN wc END) AS DOUBLE) AS work,
-       sum(CASE WHEN space IS NOT NULL AND NOT isnan(space) AND wc > 0 THEN space * wc END)
-         / CAST(sum(CASE WHEN space IS NOT NULL AND NOT isnan(space) AND wc > 0 THEN wc END) AS DOUBLE) AS space,
-       sum(CASE WHEN cogproc IS NOT NULL AND NOT isnan(cogproc) AND wc > 0 THEN cogproc * wc END)
-         / CAST(sum(CASE WHEN cogproc IS NOT NULL AND NOT isnan(cogproc) AND wc > 0 THEN wc END) AS DOUBLE) AS cogproc,
-       sum(CASE WHEN authentic IS NOT NULL AND NOT isnan(authentic) AND wc > 0 THEN authentic * wc END)
-         / CAST(sum(CASE WHEN authentic IS NOT NULL AND NOT isnan(authentic) AND wc > 0 THEN wc END) AS DOUBLE) AS authentic
-FROM score_segments s JOIN m ON s.source_path = m.path
-GROUP BY m.course_code, m.term, m.assignment_order, m.assignment_name, s.filename)
+WITH acc AS {{accumulate_segments}}
 SELECT a.course_code, a.term, a.assignment_order, a.assignment_name, c.short_name, count(*) AS n_texts
 FROM acc a JOIN (SELECT DISTINCT course_code, term, assignment_order, assignment_name, short_name FROM assignments) c
   ON a.course_code = c.course_code AND a.term = c.term AND a.assignment_order = c.assignment_order
