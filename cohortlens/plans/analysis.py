@@ -281,6 +281,16 @@ def pairwise_wilcoxon(spark: SparkSession, base: str) -> DataFrame:
     return T.pairwise_wilcoxon(_long(spark, base))
 
 
+def pairwise_wilcoxon_by_cohort(spark: SparkSession, base: str) -> DataFrame:
+    """Rank-sum tests between each cohort's assignments per base metric, BH within cohort and metric."""
+    return T.pairwise_wilcoxon(_long(spark, base), by=S.COHORT)
+
+
+def correlation_long_by_cohort(spark: SparkSession, base: str) -> DataFrame:
+    """The metric correlation square of each cohort as long rows."""
+    return T.correlation_long(_table01(spark, base), by=S.COHORT)
+
+
 def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Table 07: Pearson correlations of the 12 analysed metrics."""
     return T.correlation_matrix(_table01(spark, base))

@@ -9,9 +9,6 @@ import pytest
 from cohortlens.operators.lexicon import score_with_lexicon
 from cohortlens.sources import sinks
 
-WORD = re.compile(r"[^\W_]+|'+", re.UNICODE)
-
-
 def words_of(text):
     # Maximal runs of letters, digits and apostrophes, lower-cased.
     return [w.lower() for w in re.findall(r"(?:[^\W_]|['’])+", text)]

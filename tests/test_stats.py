@@ -230,3 +230,17 @@ def test_dense_rank_binary_order(spark):
     got = {r.original_student_id: r.anon_student_id for r in S.pseudonym_map(df).collect()}
     order = sorted(set(ids), key=lambda s: s.encode("utf-8"))
     assert got == {s: f"Student {i + 1}" for i, s in enumerate(order)}
+
+
+def test_pairwise_by_cohort_equals_each_cohort_alone(spark):
+    one = long_rows(spark).withColumn("course_code", F.lit("c1"))
+    other = {"A": (1, [3, 1, 4, 1, 5]), "B": (2, [9, 2, 6, 5, 3]), "D": (4, [5, 8, 9, 7])}
+    two = long_rows(spark, groups=other).withColumn("course_code", F.lit("c2"))
+    both = one.unionByName(two)
+    by = {(r.course_code, r.group1, r.group2): r.p_fdr for r in T.pairwise_wilcoxon(both, by=["course_code"]).collect()}
+    for code, part in (("c1", one), ("c2", two)):
+        alone = {(r.group1, r.group2): r.p_fdr for r in T.pairwise_wilcoxon(part).collect()}
+        mine = {(g1, g2): p for (c, g1, g2), p in by.items() if c == code}
+        assert mine.keys() == alone.keys()
+        for k, p in alone.items():
+            assert mine[k] == pytest.approx(p)
