@@ -291,8 +291,12 @@ def drop_identifiers(df: DataFrame) -> DataFrame:
 
 
 def accumulated_table(tagged: DataFrame) -> DataFrame:
+    """Table 01 from tagged score rows (see :func:`submissions_table`)."""
+    return submissions_table(accumulate_segments(tagged))
+
+
+def submissions_table(acc: DataFrame) -> DataFrame:
     """Table 01: accumulated, pseudonymised submissions with composites, ids removed."""
-    acc = accumulate_segments(tagged)
     named = pseudonymize(acc)
     metrics = [m for m in SCORE_METRICS if m in acc.columns]
     return add_composites(drop_identifiers(named)).select(

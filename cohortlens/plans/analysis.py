@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import scores as S
 from cohortlens.operators import stats as T
-from cohortlens.session import read_table, work_dir
+from cohortlens.session import materialize, read_table, work_dir
 
 
 # ---------------------------------------------------------------- building blocks
@@ -24,12 +24,17 @@ def _matches(spark: SparkSession, base: str) -> DataFrame:
     return S.match_files(read_table(spark, base, "assignments"), read_table(spark, base, "score_files"))
 
 
+def _segments(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "score_segments")
+
+
 def _tagged(spark: SparkSession, base: str) -> DataFrame:
-    return S.tag_scores(read_table(spark, base, "score_segments"), _matches(spark, base))
+    return S.tag_scores(_segments(spark, base), materialize(_matches(spark, base)))
 
 
 def _accumulated(spark: SparkSession, base: str) -> DataFrame:
-    return S.accumulate_segments(S.validate_scores(_tagged(spark, base)))
+    """Accumulated submissions, checkpointed: every later step and size check reads them once."""
+    return materialize(S.accumulate_segments(S.validate_scores(_tagged(spark, base))))
 
 
 def _named(spark: SparkSession, base: str) -> DataFrame:
@@ -38,7 +43,7 @@ def _named(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _table01(spark: SparkSession, base: str) -> DataFrame:
-    return S.accumulated_table(S.validate_scores(_tagged(spark, base)))
+    return S.submissions_table(_accumulated(spark, base))
 
 
 def _long(spark: SparkSession, base: str) -> DataFrame:
@@ -349,10 +354,10 @@ def run_analysis(spark: SparkSession, base: str, out: str, fmt: str = "parquet")
     the stored table instead of recomputing the accumulation.  The id map is
     never written; paths in table 00 are cut to base names.
     """
-    matches = _matches(spark, base)
+    matches = materialize(_matches(spark, base))
     missing = S.missing_assignments(matches)
-    segments = read_table(spark, base, "score_segments")
-    tagged = S.validate_scores(S.tag_scores(segments, matches))
+    tagged = S.validate_scores(S.tag_scores(_segments(spark, base), matches))
+    accumulated = materialize(S.accumulate_segments(tagged))
     paths: dict[str, str] = {}
 
     def save(no: str, name: str, df: DataFrame) -> DataFrame:
@@ -369,7 +374,7 @@ def run_analysis(spark: SparkSession, base: str, out: str, fmt: str = "parquet")
     lookup = matches.withColumn("path", F.col("file_name")).drop("file_name")
     save("00", "file_lookup", lookup)
     missing.write.mode("overwrite").parquet(f"{out}/missing_assignments")
-    table01 = save("01", "accumulated", S.accumulated_table(tagged))
+    table01 = save("01", "accumulated", S.submissions_table(accumulated))
     long = S.melt_metrics(table01)
     described = save("02", "descriptives", T.describe_metrics(long))
     save("03", "kruskal_wallis", T.kruskal_wallis(long))

@@ -41,6 +41,7 @@ def build_session(master: str | None = None, app_name: str = "cohortlens") -> Sp
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
@@ -100,3 +101,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate tables that several later steps (including
+    driver-side size checks) read: they are computed once, and a lost
+    executor re-reads the checkpoint instead of recomputing from the raw
+    tables.  Sessions built with :func:`build_session` remove the files when
+    the frame is no longer referenced.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
