@@ -93,19 +93,33 @@ def test_no_answers_still_listed(spark):
     assert found[1].missing == [2, 3, 4, 5, 6, 7]
 
 
-def test_split_matches_brute_force_on_whole_table(spark, sf001):
-    texts = spark.read.parquet(os.path.join(sf001, "exam_texts.parquet"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_split_matches_brute_force_on_whole_table(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    files = spark.read.parquet(os.path.join(base, "exam_texts.parquet")).collect()
     for skips in (False, True):
-        rows = (splitting.answers_allow_skips if skips else splitting.answers)(spark, sf001).collect()
+        rows = (splitting.answers_allow_skips if skips else splitting.answers)(spark, base).collect()
         got = {(r.path, r.question_no): r.answer for r in rows}
         want = {}
-        for r in scan_text_corpus(texts).collect():
-            for q, a in reference_split(r.text, allow_skips=skips).items():
-                want[(r.path, q)] = a
+        for f in files:
+            name = f.path.rsplit("/", 1)[-1]
+            if f.path.count("/") != 2 or not name.lower().endswith(".txt"):
+                continue
+            text = bytes(f.content).decode("utf-8", "replace")
+            for q, a in reference_split(text, allow_skips=skips).items():
+                want[(f.path, q)] = a
         assert got == want
 
 
-def test_strict_prefix_of_skips(spark, sf001):
+def test_invalid_utf8_replaced_like_python(spark):
+    # Made-up byte strings with truncated, overlong, surrogate and stray bytes.
+    samples = [b"a\xe2\x82b\xffc", b"\xf0\x9f\x98", b"\xed\xa0\x80x", b"\xc0\xafz", b"ok\xe2\x82\xac", b"\x80\x80", b""]
+    df = spark.createDataFrame([(f"texts/c/{i}.txt", bytearray(b)) for i, b in enumerate(samples)], "path string, content binary")
+    got = {r.path: r.text for r in scan_text_corpus(df).collect()}
+    assert got == {f"texts/c/{i}.txt": b.decode("utf-8", "replace") for i, b in enumerate(samples)}
+
+
+def test_strict_and_skip_boundaries_agree_until_first_jump(spark, sf001):
     strict = splitting.split_strict(spark, sf001).collect()
     skips = splitting.split_allow_skips(spark, sf001).collect()
     by_doc = {}
