@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 BUCKET_ROWS = 1 << 20
 # Sampled values per range when choosing range boundaries.
 SAMPLE_PER_BUCKET = 64
+# Largest group whose quantiles come from Spark's exact ``percentile``
+# aggregate, which holds a group's values in one buffer; larger groups use
+# the histogram plan.
+PERCENTILE_MAX_ROWS = 100_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -169,15 +173,38 @@ def midranks(df: DataFrame, keys: list[str], value: str, group: str | None = Non
     return null_safe_join(cells, ranked.drop("t_cum"), keys + [value])
 
 
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Row count of the largest group of ``keys`` (one small aggregation job)."""
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")) if keys else df.select(F.lit(1).alias("_n"))
+    largest = sizes.agg(F.max("_n") if keys else F.count(F.lit(1))).first()[0]
+    return int(largest or 0)
+
+
 def exact_quantiles(
-    df: DataFrame, keys: list[str], value: str, probs: dict[str, float]
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    probs: dict[str, float],
+    percentile_max_rows: int = PERCENTILE_MAX_ROWS,
 ) -> DataFrame:
     """Exact quantiles per key by linear interpolation at position (n - 1) p.
 
-    ``probs`` maps output column names to probabilities.  Only the histogram
-    rows holding the needed ranks reach the final aggregation, so no group is
-    ever buffered whole.
+    ``probs`` maps output column names to probabilities.  When every group
+    has at most ``percentile_max_rows`` rows, one aggregation with Spark's
+    exact ``percentile`` answers.  Otherwise only the histogram rows holding
+    the needed ranks reach the final aggregation, so no group is ever
+    buffered whole.
     """
+    data = df.where(F.col(value).isNotNull())
+    if largest_group(data, keys) <= percentile_max_rows:
+        q = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs.values()]))
+        out = data.groupBy(*keys).agg(q.alias("_q"))
+        return out.select(*keys, *[F.col("_q")[i].alias(k) for i, k in enumerate(probs)])
+    return histogram_quantiles(data, keys, value, probs)
+
+
+def histogram_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles from the value histogram and exact running counts (any group size)."""
     hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(
         F.count(F.lit(1)).alias("cnt")
     )

@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.distributions import chi2_upper, normal_two_sided, t_two_sided
-from cohortlens.operators.ranking import exact_quantiles, midranks, null_safe_join, running_counts
+from cohortlens.operators.ranking import (
+    PERCENTILE_MAX_ROWS,
+    exact_quantiles,
+    histogram_quantiles,
+    largest_group,
+    midranks,
+    null_safe_join,
+    running_counts,
+)
 from cohortlens.operators.scores import ANALYSED_METRICS, BASE_METRICS, COMPOSITES, metric_label
 
 ASSIGNMENT = ["assignment_order", "assignment_name", "short_name", "due_date"]
@@ -33,19 +41,28 @@ def _guarded(cond, value):
 def describe_metrics(long: DataFrame, by: list[str] | None = None, group: list[str] | None = None) -> DataFrame:
     """Per (by, assignment, metric): texts, distinct students, mean, median, SD, IQR, min, max.
 
-    Quantiles interpolate linearly at (n - 1) p and are exact.
+    Quantiles interpolate linearly at (n - 1) p and are exact: from one
+    aggregation when every group is small enough for Spark's exact
+    ``percentile``, else from the value histogram (see :mod:`ranking`).
     """
     keys = (by or []) + (group if group is not None else ASSIGNMENT) + ["metric"]
-    moments = long.groupBy(*keys).agg(
+    moments = [
         F.count(F.lit(1)).alias("n_texts"),
         F.count_distinct("anon_student_id").alias("n_students"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("sd"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-    )
-    quarts = exact_quantiles(long, keys, "value", QUARTILES)
-    out = null_safe_join(moments, quarts, keys, "left")
+    ]
+    if largest_group(long, keys) <= PERCENTILE_MAX_ROWS:
+        # Small groups: quartiles in the same aggregation as the moments.
+        q = F.percentile(F.col("value"), F.array(*[F.lit(p) for p in QUARTILES.values()]))
+        out = long.groupBy(*keys).agg(*moments, q.alias("_q")).select(
+            "*", *[F.col("_q")[i].alias(k) for i, k in enumerate(QUARTILES)]
+        )
+    else:
+        quarts = histogram_quantiles(long, keys, "value", QUARTILES)
+        out = null_safe_join(long.groupBy(*keys).agg(*moments), quarts, keys, "left")
     return out.select(
         *keys,
         metric_label(F.col("metric")).alias("metric_label"),

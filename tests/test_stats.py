@@ -32,7 +32,10 @@ def long_rows(spark, metric="analytic", groups=GROUPS):
     )
 
 
-def test_describe_metrics(spark):
+@pytest.mark.parametrize("bound", [T.PERCENTILE_MAX_ROWS, 0])
+def test_describe_metrics(spark, monkeypatch, bound):
+    # A bound of 0 sends every group through the histogram plan.
+    monkeypatch.setattr(T, "PERCENTILE_MAX_ROWS", bound)
     got = {r.assignment_name: r for r in T.describe_metrics(long_rows(spark)).collect()}
     a = got["A"]
     assert (a.n_texts, a.n_students) == (4, 4)
@@ -208,11 +211,12 @@ def test_running_counts_bucketed_is_exact(spark, bucket_rows):
     assert {(r.k, r.v): r.c_cum for r in got} == _brute_running(rows)
 
 
-def test_exact_quantiles_match_interpolation(spark):
+@pytest.mark.parametrize("bound", [R.PERCENTILE_MAX_ROWS, 0])
+def test_exact_quantiles_match_interpolation(spark, bound):
     rnd = random.Random(3)
     values = [float(rnd.randint(0, 40)) for _ in range(101)] + [1.5, 2.5]
     df = spark.createDataFrame([("g", v) for v in values], "g string, v double")
-    got = R.exact_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}).first()
+    got = R.exact_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}, percentile_max_rows=bound).first()
     s = sorted(values)
 
     def q(p):
