@@ -154,7 +154,7 @@ def missing_assignments(matches: DataFrame) -> DataFrame:
 def superseded_exports(score_files: DataFrame, matches: DataFrame, assignments: DataFrame, segments: DataFrame) -> DataFrame:
     """Listed exports that no assignment uses, with a reason and their row count."""
     chosen = matches.where(F.col("path").isNotNull()).select("path").distinct()
-    unused = score_files.join(F.broadcast(chosen), "path", "left_anti")
+    unused = score_files.join(broadcast_if_small(chosen), "path", "left_anti")
     name = base_name(F.col("path"))
     patterns = assignments.select(*COHORT, "file_pattern").distinct()
     matched_any = (

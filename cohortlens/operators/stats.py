@@ -232,6 +232,8 @@ def pairwise_wilcoxon(
     keys = by + ["metric"]
     metrics = BASE_METRICS if metrics is None else metrics
     data = long.where(F.col("metric").isin(metrics))
+    # Group names come from the assignment catalogue, which does not grow
+    # with the data; they become the pivot columns.
     names = sorted(r[0] for r in data.select(group).distinct().collect())
     slots = [f"_g{i}" for i in range(len(names))]
     cells = data.groupBy(*keys, "value", group).agg(F.count(F.lit(1)).alias("cnt"))
@@ -390,7 +392,13 @@ def order_tests(tests: DataFrame, p: str) -> DataFrame:
 
 def _plot_groups(long: DataFrame, group: str) -> DataFrame:
     """Base-metric rows of metrics with at least 6 values in at least 2 groups,
-    minus groups holding a single value."""
+    minus groups holding a single value.
+
+    Per-group tables in the chart statistics (this one, fences, bandwidths)
+    hold one row per (base metric, group name): at most 8 times the
+    catalogue's assignment names, whatever the number of submissions, so
+    they are broadcast to the value rows.
+    """
     base = long.where(F.col("metric").isin(BASE_METRICS))
     sizes = base.groupBy("metric", group).agg(F.count(F.lit(1)).alias("_g"))
     per_metric = sizes.groupBy("metric").agg(F.sum("_g").alias("_n"), F.count(F.lit(1)).alias("_k"))
