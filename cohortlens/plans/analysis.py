@@ -8,6 +8,7 @@ whole job: it writes the result tables 00-07 and returns table 01.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -347,16 +348,29 @@ def output_dir(spark: SparkSession, base: str, job: str) -> str:
     return f"{work_dir(spark)}/cohortlens/{job}/{tag}"
 
 
-def run_analysis(spark: SparkSession, base: str, out: str, fmt: str = "parquet") -> dict[str, str]:
+def run_analysis(
+    spark: SparkSession, base: str, out: str, fmt: str = "parquet", strict: bool = False, workers: int = 4
+) -> dict[str, str]:
     """Run the analysis and write tables 00-07 under ``out``, replacing older outputs.
 
     Table 01 is written first and read back, so every statistic starts from
-    the stored table instead of recomputing the accumulation.  The id map is
-    never written; paths in table 00 are cut to base names.
+    the stored table instead of recomputing the accumulation.  Tables 02-05
+    and 07 only read table 01, so they are submitted from ``workers``
+    threads and Spark runs their jobs side by side; table 06 follows the
+    descriptives it standardises.  Score rows with a quarantine reason are
+    written to their own table next to ``out`` (``<out>_quarantined_rows``;
+    it names files, so it stays out of the result tables); with ``strict``
+    they are also kept out of the accumulation.  The id map is never
+    written; paths in table 00 are cut to base names.
     """
     matches = materialize(_matches(spark, base))
     missing = S.missing_assignments(matches)
-    tagged = S.validate_scores(S.tag_scores(_segments(spark, base), matches))
+    segments = _segments(spark, base)
+    checked = S.quarantine(segments)
+    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}_quarantined_rows")
+    if strict:
+        segments = checked.where(F.col("reason").isNull()).drop("reason")
+    tagged = S.validate_scores(S.tag_scores(segments, matches))
     accumulated = materialize(S.accumulate_segments(tagged))
     paths: dict[str, str] = {}
 
@@ -376,12 +390,21 @@ def run_analysis(spark: SparkSession, base: str, out: str, fmt: str = "parquet")
     missing.write.mode("overwrite").parquet(f"{out}/missing_assignments")
     table01 = save("01", "accumulated", S.submissions_table(accumulated))
     long = S.melt_metrics(table01)
-    described = save("02", "descriptives", T.describe_metrics(long))
-    save("03", "kruskal_wallis", T.kruskal_wallis(long))
-    save("04", "trends", T.linear_trend(long))
-    save("05", "pairwise_tests", T.pairwise_wilcoxon(long))
-    save("06", "zscores", T.zscore_profile(described))
-    save("07", "correlations", T.correlation_matrix(table01))
+
+    def descriptives_and_zscores() -> None:
+        described = save("02", "descriptives", T.describe_metrics(long))
+        save("06", "zscores", T.zscore_profile(described))
+
+    tasks = [
+        descriptives_and_zscores,
+        lambda: save("05", "pairwise_tests", T.pairwise_wilcoxon(long)),
+        lambda: save("03", "kruskal_wallis", T.kruskal_wallis(long)),
+        lambda: save("07", "correlations", T.correlation_matrix(table01)),
+        lambda: save("04", "trends", T.linear_trend(long)),
+    ]
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        for done in [pool.submit(t) for t in tasks]:
+            done.result()
     return paths
 
 

@@ -78,12 +78,17 @@ def test_result_tables_row_counts(spark, sf001):
     assert written["07"] == 12
 
 
-def test_result_tables_hold_no_original_ids(spark, sf001):
-    out = analysis.output_dir(spark, sf001, "analysis")
-    analysis.analyse_cohort_scores(spark, sf001)
+def test_result_tables_hold_no_original_ids(spark, sf001, scratch):
+    out = os.path.join(scratch, "results")
+    analysis.run_analysis(spark, sf001, out)
+    assert sorted(os.listdir(out)) == [
+        "00_file_lookup", "01_accumulated", "02_descriptives", "03_kruskal_wallis", "04_trends",
+        "05_pairwise_tests", "06_zscores", "07_correlations", "missing_assignments",
+    ]
+    assert os.path.isdir(out + "_quarantined_rows")
     ids = {r.original_student_id for r in analysis.accumulate_segments(spark, sf001).collect()}
     paths = {r.path for r in spark.read.parquet(os.path.join(sf001, "score_files.parquet")).collect()}
-    for name in os.listdir(out.replace("file:", "")):
+    for name in os.listdir(out):
         df = spark.read.parquet(f"{out}/{name}")
         for c, t in df.dtypes:
             if t == "string":
@@ -105,3 +110,18 @@ def test_by_cohort_equals_each_cohort_alone(spark, test):
         alone = fn(part).first()
         assert by[code][stat] == pytest.approx(alone[stat])
         assert by[code][p] == pytest.approx(alone[p])
+
+
+def test_strict_mode_leaves_out_quarantined_rows(spark, sf001, scratch):
+    loose = analysis.run_analysis(spark, sf001, os.path.join(scratch, "loose"))
+    strict = analysis.run_analysis(spark, sf001, os.path.join(scratch, "strict"), strict=True)
+    total = lambda p: spark.read.parquet(p).agg(F.sum("segment_count")).first()[0]
+    chosen = {r.path for r in analysis.match_files(spark, sf001).collect() if r.path}
+    uses = {}
+    for r in analysis.match_files(spark, sf001).collect():
+        if r.path:
+            uses[r.path] = uses.get(r.path, 0) + 1
+    quarantined = spark.read.parquet(os.path.join(scratch, "loose") + "_quarantined_rows").collect()
+    dropped = sum(uses[r.source_path] for r in quarantined if r.source_path in chosen)
+    assert dropped > 0
+    assert total(loose["01"]) - total(strict["01"]) == dropped
