@@ -170,3 +170,23 @@ def test_split_lines_like_splitlines(spark):
     df = spark.createDataFrame([(s,) for s in samples], "t string")
     got = [r.l for r in df.select(split_lines(F.col("t")).alias("l")).collect()]
     assert got == [s.splitlines() for s in samples]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_line_tables_match_brute_force(spark, data_root, folder):
+    from splitting_reference import boundaries, candidates, kept_lines
+
+    base = os.path.join(data_root, folder)
+    texts = {}
+    for f in spark.read.parquet(os.path.join(base, "exam_texts.parquet")).collect():
+        name = f.path.rsplit("/", 1)[-1]
+        if f.path.count("/") == 2 and name.lower().endswith(".txt"):
+            texts[f.path] = bytes(f.content).decode("utf-8", "replace")
+    lines = {(r.path, r.line_no): r.line for r in splitting.text_lines(spark, base).collect()}
+    assert lines == {(p, i): x for p, t in texts.items() for i, x in kept_lines(t)}
+    marks = {(r.path, r.line_no): (r.number, r.rest) for r in splitting.detect_markers(spark, base).collect()}
+    assert marks == {(p, i): (n, rest) for p, t in texts.items() for i, n, rest in candidates(t)}
+    for skips, job in ((False, splitting.split_strict), (True, splitting.split_allow_skips)):
+        got = sorted((r.path, r.line_no, r.question_no) for r in job(spark, base).collect())
+        want = sorted((p, i, q) for p, t in texts.items() for i, q in boundaries(t, allow_skips=skips))
+        assert got == want
