@@ -42,3 +42,23 @@ def test_score_stream_restart_equals_batch(spark, sf001, scratch):
             assert (g[m] is None) == (w[m] is None)
             if w[m] is not None:
                 assert math.isclose(g[m], w[m], rel_tol=1e-9)
+
+
+def test_text_stream_restart_appends_each_file_once(spark, sf001, scratch):
+    from cohortlens.plans import splitting
+    from cohortlens.streaming.texts import read_text_stream, start_text_stream
+
+    texts = read_table(spark, sf001, "exam_texts")
+    incoming = os.path.join(scratch, "texts_in")
+    os.makedirs(incoming)
+    parts = texts.withColumn("_part", F.pmod(F.xxhash64("path"), F.lit(3)))
+    out, ckpt = os.path.join(scratch, "answers"), os.path.join(scratch, "texts_ckpt")
+    for i in range(3):
+        staged = os.path.join(scratch, f"texts_staged{i}")
+        parts.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(staged)
+        for n, f in enumerate(glob.glob(os.path.join(staged, "*.parquet"))):
+            os.rename(f, os.path.join(incoming, f"part{i}_{n}.parquet"))
+        start_text_stream(spark, read_text_stream(spark, incoming, texts.schema), out, ckpt).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in splitting.answers(spark, sf001).collect())
+    assert got == want
