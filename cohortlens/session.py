@@ -30,14 +30,30 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
-def build_session(master: str | None = None, app_name: str = "cohortlens") -> SparkSession:
-    """A session with the settings the jobs are tuned for (AQE on, UTC, no UI)."""
+def build_session(
+    master: str | None = None,
+    app_name: str = "cohortlens",
+    shuffle_partitions: int | None = None,
+    advisory_partition_bytes: str = "128m",
+) -> SparkSession:
+    """A session with the settings the jobs are tuned for.
+
+    AQE re-plans joins and splits skewed partitions at run time, and
+    coalesces shuffle partitions towards ``advisory_partition_bytes``, so
+    ``shuffle_partitions`` can be set high for large inputs (for example a
+    few per executor core) without small-data jobs paying for it.  Sessions
+    use UTC, run without the web UI and remove checkpoint files once their
+    frames are no longer referenced.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
