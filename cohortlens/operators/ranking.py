@@ -18,7 +18,6 @@ Every window then holds about ``bucket_rows`` rows whatever the data size.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -238,8 +237,3 @@ def histogram_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[
             for k in probs
         ],
     )
-
-
-def bucket_count_hint(n_rows: int, bucket_rows: int = BUCKET_ROWS) -> int:
-    """Number of value ranges a key of ``n_rows`` histogram rows is cut into."""
-    return max(1, math.ceil(n_rows / bucket_rows))

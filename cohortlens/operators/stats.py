@@ -34,10 +34,6 @@ ASSIGNMENT = ["assignment_order", "assignment_name", "short_name", "due_date"]
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def _guarded(cond, value):
-    return F.when(cond, value)
-
-
 def describe_metrics(long: DataFrame, by: list[str] | None = None, group: list[str] | None = None) -> DataFrame:
     """Per (by, assignment, metric): texts, distinct students, mean, median, SD, IQR, min, max.
 

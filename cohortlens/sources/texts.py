@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +41,18 @@ def scan_text_corpus(files: DataFrame) -> DataFrame:
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of text files as ``path, modification_time, length, content``.
+    """Read every file under ``folder`` as ``path, modification_time, length, content``.
 
-    ``binaryFile`` skips files whose names start with '_' or '.'; paths are
-    made relative to ``folder`` so the course-folder rules apply.
+    ``path`` is relative to ``folder`` (for example
+    ``texts/<course>/<name>.txt``), so the course-folder rules apply.
+    ``binaryFile`` skips files whose names start with '_' or '.'.
     """
-    root = folder.rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + root.split("/")[-1] + "/", "")
+    root = urlparse(folder.rstrip("/")).path
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    # Optional scheme and authority, then the folder's own path, quoted.
+    prefix = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?\Q" + root + r"/\E"
     return files.select(
-        rel.alias("path"),
+        F.regexp_replace(F.col("path"), prefix, "").alias("path"),
         F.col("modificationTime").alias("modification_time"),
         "length",
         "content",

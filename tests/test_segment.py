@@ -190,3 +190,29 @@ def test_line_tables_match_brute_force(spark, data_root, folder):
         got = sorted((r.path, r.line_no, r.question_no) for r in job(spark, base).collect())
         want = sorted((p, i, q) for p, t in texts.items() for i, q in boundaries(t, allow_skips=skips))
         assert got == want
+
+
+def test_read_text_folder_relative_paths(spark, scratch):
+    from cohortlens.sources.texts import read_text_folder
+
+    root = os.path.join(scratch, "st.o+re (1)")
+    files = {
+        "texts/c1/a.txt": b"Q1. one\n",
+        "texts/c1/b.TXT": b"\xef\xbb\xbfQ1) bom",
+        "texts/c1/sub/late.txt": b"Q1. in a sub-folder",
+        "texts/c.2+x/d.txt": b"1. d",
+        "texts/c1/notes.md": b"not a text answer",
+    }
+    for rel, data in files.items():
+        path = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(data)
+    listed = read_text_folder(spark, root)
+    assert sorted(r.path for r in listed.collect()) == sorted(files)
+    corpus = {r.path: (r.student_file, r.text) for r in scan_text_corpus(listed).collect()}
+    assert corpus == {
+        "texts/c1/a.txt": ("a", "Q1. one\n"),
+        "texts/c1/b.TXT": ("b", "﻿Q1) bom"),
+        "texts/c.2+x/d.txt": ("d", "1. d"),
+    }
