@@ -386,27 +386,29 @@ def order_tests(tests: DataFrame, p: str) -> DataFrame:
     return tests.select(F.row_number().over(w).cast("int").alias("position"), "*")
 
 
-def _plot_groups(long: DataFrame, group: str) -> DataFrame:
+def _plot_groups(long: DataFrame, group: str, by: list[str] | None = None) -> DataFrame:
     """Base-metric rows of metrics with at least 6 values in at least 2 groups,
     minus groups holding a single value.
 
     Per-group tables in the chart statistics (this one, fences, bandwidths)
-    hold one row per (base metric, group name): at most 8 times the
-    catalogue's assignment names, whatever the number of submissions, so
-    they are broadcast to the value rows.
+    hold one row per (by, base metric, group name): at most 8 times the
+    catalogue's assignments, whatever the number of submissions, so they
+    are broadcast to the value rows.
     """
+    by = by or []
     base = long.where(F.col("metric").isin(BASE_METRICS))
-    sizes = base.groupBy("metric", group).agg(F.count(F.lit(1)).alias("_g"))
-    per_metric = sizes.groupBy("metric").agg(F.sum("_g").alias("_n"), F.count(F.lit(1)).alias("_k"))
-    ok = per_metric.where((F.col("_n") >= 6) & (F.col("_k") >= 2)).select("metric")
-    keep = sizes.join(ok, "metric").where(F.col("_g") > 1).select("metric", group)
-    return base.join(F.broadcast(keep), ["metric", group])
+    sizes = base.groupBy(*by, "metric", group).agg(F.count(F.lit(1)).alias("_g"))
+    per_metric = sizes.groupBy(*by, "metric").agg(F.sum("_g").alias("_n"), F.count(F.lit(1)).alias("_k"))
+    ok = per_metric.where((F.col("_n") >= 6) & (F.col("_k") >= 2)).select(*by, "metric")
+    keep = sizes.join(ok, by + ["metric"]).where(F.col("_g") > 1).select(*by, "metric", group)
+    return base.join(F.broadcast(keep), by + ["metric", group])
 
 
-def box_stats(long: DataFrame, group: str = "assignment_name") -> DataFrame:
-    """Quartiles, whiskers (most extreme values within 1.5 IQR) and outlier counts."""
-    data = _plot_groups(long, group)
-    keys = ["metric", group]
+def box_stats(long: DataFrame, group: str = "assignment_name", by: list[str] | None = None) -> DataFrame:
+    """Quartiles, whiskers (most extreme values within 1.5 IQR) and outlier counts per (by, metric, group)."""
+    by = by or []
+    data = _plot_groups(long, group, by)
+    keys = by + ["metric", group]
     q = exact_quantiles(data, keys, "value", QUARTILES)
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(*keys, "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_uf"))
@@ -421,7 +423,7 @@ def box_stats(long: DataFrame, group: str = "assignment_name") -> DataFrame:
         .alias("n_outliers")
     )
     return whiskers.join(outliers, keys).select(
-        "metric", F.col(group).alias("assignment_name"), "q1", "median", "q3", "lower", "upper", "n_outliers"
+        *by, "metric", F.col(group).alias("assignment_name"), "q1", "median", "q3", "lower", "upper", "n_outliers"
     )
 
 
@@ -430,7 +432,7 @@ _BINS_PER_BW = 40
 _KERNEL_REACH = 8.0
 
 
-def violin_density(long: DataFrame, group: str = "assignment_name") -> DataFrame:
+def violin_density(long: DataFrame, group: str = "assignment_name", by: list[str] | None = None) -> DataFrame:
     """Gaussian kernel density on a 512-point grid per (base metric, group).
 
     Bandwidth 0.9 min(sd, IQR/1.34) n^(-1/5) with the usual fallbacks; grid
@@ -439,8 +441,9 @@ def violin_density(long: DataFrame, group: str = "assignment_name") -> DataFrame
     the points within 8 bw, so the work per group is bounded by the grid,
     not by the number of values.
     """
-    data = _plot_groups(long, group)
-    keys = ["metric", group]
+    by = by or []
+    data = _plot_groups(long, group, by)
+    keys = by + ["metric", group]
     q = exact_quantiles(data, keys, "value", {"q1": 0.25, "q3": 0.75})
     mom = data.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -496,6 +499,7 @@ def violin_density(long: DataFrame, group: str = "assignment_name") -> DataFrame
     out = grid.join(sums, keys + ["point"], "left")
     norm = F.col("n") * F.col("bw") * F.lit((2 * 3.141592653589793) ** 0.5)
     return out.select(
+        *by,
         "metric",
         F.col(group).alias("assignment_name"),
         F.col("point").cast("int").alias("point"),

@@ -322,6 +322,16 @@ def box_stats(spark: SparkSession, base: str) -> DataFrame:
     return T.box_stats(_long(spark, base))
 
 
+def box_stats_by_cohort(spark: SparkSession, base: str) -> DataFrame:
+    """Box-plot statistics per cohort, base metric and assignment name, for per-course charts."""
+    return T.box_stats(_long(spark, base), by=S.COHORT)
+
+
+def violin_density_by_cohort(spark: SparkSession, base: str) -> DataFrame:
+    """Kernel density curves per cohort, base metric and assignment name."""
+    return T.violin_density(_long(spark, base), by=S.COHORT)
+
+
 def slugify(spark: SparkSession, base: str) -> DataFrame:
     """File-safe label of each assignment name."""
     a = read_table(spark, base, "assignments")

@@ -124,3 +124,21 @@ def test_correlation_p_value(spark):
 def test_trend_p_value_closed_form(spark):
     r = T.linear_trend(long_rows(spark)).first()
     assert r.p_value == pytest.approx(t_two_sided_even_df(r.statistic, 10), rel=1e-9)
+
+
+@pytest.mark.parametrize("chart", ["box_stats", "violin_density"])
+def test_chart_by_cohort_equals_each_cohort_alone(spark, chart):
+    from pyspark.sql import functions as F
+
+    one = long_rows(spark, groups=GROUPS).withColumn("course_code", F.lit("c1"))
+    other = {"A": (1, [3, 1, 4, 1, 5]), "B": (2, [9, 2, 6, 5, 3]), "E": (5, [5, 8, 9, 7])}
+    two = long_rows(spark, groups=other).withColumn("course_code", F.lit("c2"))
+    fn = getattr(T, chart)
+    by = fn(one.unionByName(two), by=["course_code"]).collect()
+    for code, part in (("c1", one), ("c2", two)):
+        alone = sorted(tuple(r) for r in fn(part).collect())
+        mine = sorted(tuple(r)[1:] for r in by if r.course_code == code)
+        assert len(mine) == len(alone)
+        for a, b in zip(mine, alone):
+            assert a[:2] == b[:2]
+            assert all(x == pytest.approx(y) for x, y in zip(a[2:], b[2:]))
