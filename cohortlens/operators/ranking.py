@@ -23,10 +23,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Histogram rows per window partition before a key is cut into value ranges.
-BUCKET_ROWS = 1 << 20
-# Sampled values per range when choosing range boundaries.
-SAMPLE_PER_BUCKET = 64
+# Histogram rows per window partition before a key is cut into value ranges
+# (a few million rows sort comfortably within one task).
+BUCKET_ROWS = 1 << 22
+# Sampled values per range when choosing range boundaries.  A key's sample
+# is (rows / BUCKET_ROWS) * SAMPLE_PER_BUCKET values, about 1.3 million for
+# a key of 3e11 rows; ranges then vary by roughly a quarter around
+# BUCKET_ROWS, which only changes how evenly the windows are filled.
+SAMPLE_PER_BUCKET = 16
 # Largest group whose quantiles come from Spark's exact ``percentile``
 # aggregate, which holds a group's values in one buffer; larger groups use
 # the histogram plan.
@@ -34,9 +38,13 @@ PERCENTILE_MAX_ROWS = 100_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating NULL as equal to NULL; keeps one copy of the keys."""
+    """Join on ``keys`` treating NULL as equal to NULL; keeps one copy of the keys.
+
+    Without keys ``right`` must be a single row of global values (sizes,
+    range boundaries), which is broadcast and attached to every left row.
+    """
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        return left.join(F.broadcast(right), how=how)
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])

@@ -248,3 +248,17 @@ def test_pairwise_by_cohort_equals_each_cohort_alone(spark):
         assert mine.keys() == alone.keys()
         for k, p in alone.items():
             assert mine[k] == pytest.approx(p)
+
+
+@pytest.mark.parametrize("bucket_rows", [5, 1 << 22])
+def test_running_counts_without_keys(spark, bucket_rows):
+    rnd = random.Random(11)
+    values = rnd.sample(range(100_000), 200)
+    rows = [(float(v), rnd.randint(1, 3)) for v in values]
+    df = spark.createDataFrame(rows, "v double, c long")
+    got = {r.v: r.c_cum for r in R.running_counts(df, [], ["v"], ["c"], bucket_rows=bucket_rows, sample_per_bucket=4).collect()}
+    acc, want = 0, {}
+    for v, c in sorted(rows):
+        acc += c
+        want[v] = acc
+    assert got == want
