@@ -14,6 +14,7 @@ P-values are computed after aggregation, on one row per test.
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -253,33 +254,52 @@ def pairwise_wilcoxon(
     cum = running_counts(wide, keys, ["value"], slots)
     counts = F.array(*[F.col(s) for s in slots])
     cums = F.array(*[F.col(f"{s}_cum") for s in slots])
-    idx = F.sequence(F.lit(0), F.lit(len(names) - 1))
-    present = F.filter(idx, lambda i: F.element_at(counts, i + 1) > 0)
-
-    def pairs_for(p):
-        others = F.filter(
-            idx, lambda h: (h != p) & ((F.element_at(counts, h + 1) == 0) | (p < h))
-        )
-        return F.transform(
-            others,
-            lambda h: F.struct(
-                F.least(p, h).alias("a"),
-                F.greatest(p, h).alias("b"),
-                F.element_at(counts, F.least(p, h) + 1).alias("na"),
-                F.element_at(counts, F.greatest(p, h) + 1).alias("nb"),
-                F.element_at(cums, F.least(p, h) + 1).alias("ca"),
-                F.element_at(cums, F.greatest(p, h) + 1).alias("cb"),
+    k = len(names)
+    # One row per (histogram row, group a present at that value), carrying
+    # the value's counts and inclusive running counts of every group.
+    own = F.filter(
+        F.transform(
+            F.sequence(F.lit(0), F.lit(k - 1)),
+            lambda i: F.struct(
+                i.alias("a"), F.element_at(counts, i + 1).alias("na"), F.element_at(cums, i + 1).alias("ca")
             ),
-        )
-
-    pairs = cum.select(*keys, F.inline(F.flatten(F.transform(present, pairs_for))))
-    t = F.col("na") + F.col("nb")
-    mid = F.col("ca") + F.col("cb") - (t - 1) / 2.0
-    sums = pairs.groupBy(*keys, "a", "b").agg(
-        F.sum(F.col("na") * mid).alias("ra"),
-        F.sum("na").alias("n1"),
-        F.sum("nb").alias("n2"),
-        F.sum(t * t * t - t).alias("ties"),
+        ),
+        lambda x: x.na > 0,
+    )
+    cells = cum.select(*keys, counts.alias("_n"), cums.alias("_c"), F.inline_outer(own)).where(F.col("a").isNotNull())
+    na, ca = F.col("na"), F.col("ca")
+    # Per (metric, a): the pair-free parts of a's rank sum and ties, and one
+    # sum per partner group b.  For pair (a, b), with t = na + nb at a value:
+    #   R_a = sum(na*ca - na*(na-1)/2) + sum(na*cb) - sum(na*nb)/2
+    #   T   = sum(na^3 - na) + sum(nb^3 - nb) + 3 sum(na^2 nb) + 3 sum(na nb^2)
+    per_group = cells.groupBy(*keys, "a").agg(
+        F.sum(na).alias("n"),
+        F.sum(na * ca - na * (na - 1) / 2.0).alias("r0"),
+        F.sum(na * na * na - na).alias("t0"),
+        *[F.sum(na * F.col("_c")[b]).alias(f"c{b}") for b in range(k)],
+        *[F.sum(na * F.col("_n")[b]).alias(f"x{b}") for b in range(k)],
+        *[F.sum(na * na * F.col("_n")[b] + na * F.col("_n")[b] * F.col("_n")[b]).alias(f"y{b}") for b in range(k)],
+    ).select(
+        *keys, "a", "n", "r0", "t0",
+        F.array(*[F.col(f"c{b}") for b in range(k)]).alias("vc"),
+        F.array(*[F.col(f"x{b}") for b in range(k)]).alias("vx"),
+        F.array(*[F.col(f"y{b}") for b in range(k)]).alias("vy"),
+    )
+    # Pairs of groups within a metric: at most k * (k - 1) / 2 rows per metric.
+    left = per_group.alias("l")
+    right = per_group.select(*[F.col(c).alias(f"_r_{c}") for c in keys], F.col("a").alias("b"),
+                             F.col("n").alias("nb_total"), F.col("t0").alias("tb"))
+    cond = [F.col(f"l.{c}").eqNullSafe(F.col(f"_r_{c}")) for c in keys] + [F.col("l.a") < F.col("b")]
+    joined = left.join(right, reduce(lambda x, y: x & y, cond))
+    b_at = F.col("b") + 1
+    sums = joined.select(
+        *[F.col(f"l.{c}").alias(c) for c in keys],
+        F.col("l.a").alias("a"),
+        "b",
+        (F.col("r0") + F.element_at("vc", b_at) - F.element_at("vx", b_at) / 2.0).alias("ra"),
+        F.col("n").alias("n1"),
+        F.col("nb_total").alias("n2"),
+        (F.col("t0") + F.col("tb") + 3 * F.element_at("vy", b_at)).alias("ties"),
     )
     n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
     nn = n1 + n2
