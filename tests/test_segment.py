@@ -216,3 +216,26 @@ def test_read_text_folder_relative_paths(spark, scratch):
         "texts/c1/b.TXT": ("b", "﻿Q1) bom"),
         "texts/c.2+x/d.txt": ("d", "1. d"),
     }
+
+
+def test_documents_reports_match_brute_force(spark, sf001):
+    import json
+
+    texts = {}
+    for f in spark.read.parquet(os.path.join(sf001, "exam_texts.parquet")).collect():
+        name = f.path.rsplit("/", 1)[-1]
+        if f.path.count("/") == 2 and name.lower().endswith(".txt"):
+            texts[f.path] = reference_split(bytes(f.content).decode("utf-8", "replace"))
+    found = {r.path: r for r in splitting.questions_found(spark, sf001).collect()}
+    assert found.keys() == texts.keys()
+    for path, answers in texts.items():
+        labels = [f"Q{q}" for q in sorted(answers)]
+        r = found[path]
+        assert r.found == (", ".join(labels) if labels else "none")
+        assert r.n_found == len(labels)
+        assert r.missing == [q for q in range(1, 8) if q not in answers]
+    objects = {r.path: r.answers_json for r in splitting.write_answers_json(spark, sf001).collect()}
+    assert objects.keys() == texts.keys()
+    for path, answers in texts.items():
+        want = {f"Q{q}": answers[q] for q in sorted(answers)}
+        assert list(json.loads(objects[path]).items()) == list(want.items())
