@@ -239,3 +239,39 @@ def test_documents_reports_match_brute_force(spark, sf001):
     for path, answers in texts.items():
         want = {f"Q{q}": answers[q] for q in sorted(answers)}
         assert list(json.loads(objects[path]).items()) == list(want.items())
+
+
+# Pieces of made-up exam text: marker variants, page markers, invisible and
+# odd white-space characters, and ordinary lines.
+PIECES = [
+    "Question 1:", "Q2.", "3)", "4 -", "5a.", "6(a)", "question 7", "01.", " Q 1 :", "q3", "Q 12.", "8.",
+    "2.5 million", "1 Text", "(1) x", "a) b", "--- Page 2 ---", "---page 10---", "  --- PAGE 3 ---  ",
+    "", "   ", "\t", "plain answer text", "  indented line", "● item", "●\tbullet", " nbsp", "﻿bom",
+    "zero​width", "word⁠joiner", "Question One", "Q", "9) nine", "2) two", "1. one", "3. three",
+]
+BREAKS = ["\n", "\r\n", "\r", "\n\n", "\x0b", " "]
+
+
+def test_random_documents_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(2024)
+    texts = []
+    for _ in range(400):
+        parts = []
+        for _ in range(rnd.randint(0, 25)):
+            piece = rnd.choice(PIECES)
+            if rnd.random() < 0.3:
+                piece = piece + " " + rnd.choice(PIECES)
+            parts.append(piece + rnd.choice(BREAKS))
+        texts.append("".join(parts))
+    df = corpus(spark, texts).withColumn("text", normalize_text(F.col("text")))
+    for skips in (False, True):
+        rows = G.explode_answers(G.split_documents(df, allow_skips=skips), ["path"]).collect()
+        got = {(r.path, r.question_no): r.answer for r in rows}
+        want = {
+            (f"texts/c/doc{i}.txt", q): a
+            for i, t in enumerate(texts)
+            for q, a in reference_split(t, allow_skips=skips).items()
+        }
+        assert got == want
