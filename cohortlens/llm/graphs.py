@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortlens.session import run_dir
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, so nothing before it runs again."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -25,7 +26,7 @@ def components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame
     """
     folder = run_dir(links.sparkSession, "components")
     a, b = F.col(left), F.col(right)
-    edges = _stored(
+    edges = stored(
         links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), f"{folder}/0"
     )
     signature = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -37,7 +38,7 @@ def components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame
         larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
         smaller = larger.join(least, "u")
-        edges = _stored(
+        edges = stored(
             smaller.select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").union(least.select("u", F.col("m").alias("v"))).distinct(),
             f"{folder}/{step}",
         )

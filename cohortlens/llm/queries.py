@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortlens.llm.benchmark_overlap import contamination
 from cohortlens.llm.similar_documents import Threshold, link_documents
 from cohortlens.session import read_table
 
@@ -11,3 +13,10 @@ from cohortlens.session import read_table
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their 3-word shingles."""
     return link_documents(read_table(spark, base_dir, "documents"), words=3, threshold=Threshold(90, 100))
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, in passages of ten words."""
+    found = contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), span=10)
+    digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", "n_items", digest, "contaminated")

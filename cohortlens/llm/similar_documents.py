@@ -28,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.graphs import components
-from cohortlens.llm.words import NON_SPACE, Texts, hash_windows, hash_words, mix
+from cohortlens.llm.graphs import components, stored
+from cohortlens.llm.words import NON_SPACE, Texts, hash_windows, hash_words, mix, row_sums, signed
 from cohortlens.session import run_dir
 
 
@@ -58,21 +58,12 @@ def _distinct(hashes: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.concatenate(parts) if parts else hashes, np.concatenate([[0], np.cumsum(sizes)])
 
 
-def _row_sums(values: np.ndarray, ranges: np.ndarray) -> np.ndarray:
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-    return total[ranges[1:]] - total[ranges[:-1]]
-
-
 def _sets(column: pa.Array, words: int):
     """For small runs of rows: (first row, sorted distinct shingles, ranges, set ids)."""
     step = 1024
     for at in range(0, len(column), step):
         shingles, ranges = _distinct(*hash_windows(hash_words(Texts.of(column.slice(at, step)), NON_SPACE), words))
-        yield at, shingles, ranges, mix(_row_sums(mix(shingles), ranges) + np.diff(ranges).astype(np.uint64))
-
-
-def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array(np.ascontiguousarray(values).view(np.int64))
+        yield at, shingles, ranges, mix(row_sums(mix(shingles), ranges) + np.diff(ranges).astype(np.uint64))
 
 
 def set_ids(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -82,7 +73,7 @@ def set_ids(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             for at, _, ranges, ids in _sets(batch.column(1), words):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(ids)), pa.array(np.diff(ranges)), _signed(ids)],
+                    [batch.column(0).slice(at, len(ids)), pa.array(np.diff(ranges)), signed(ids)],
                     ["doc_id", "n_shingles", "set_id"],
                 )
 
@@ -128,13 +119,13 @@ def slice_keys(docs: DataFrame, words: int, threshold: Threshold, id_col: str =
                     slot = begin[of] + ((values >> np.uint64(33)).astype(np.int64) % count[of])
                     order = np.argsort(slot, kind="stable")
                     found = np.searchsorted(slot[order], np.arange(begin[-1] + 1))
-                    content = _row_sums(mix(values)[order], found)
+                    content = row_sums(mix(values)[order], found)
                     at = np.repeat(np.arange(len(rows)), count)
                     place = (np.arange(begin[-1]) - begin[at]).astype(np.uint64) + (level_of[rows][at].astype(np.uint64) << np.uint64(32))
                     yield pa.RecordBatch.from_arrays(
                         [
-                            _signed(mix(content + mix(place + np.uint64(1)))),
-                            _signed(ids[rows][at]),
+                            signed(mix(content + mix(place + np.uint64(1)))),
+                            signed(ids[rows][at]),
                             pa.array((count - spare[rows] - 1)[at].astype(np.int32)),
                         ],
                         ["slice_key", "set_id", "surplus"],
@@ -151,17 +142,12 @@ def neighbourhoods(keys: DataFrame) -> DataFrame:
     # Of all slices of a set, the most frequent ones up to the surplus are left out.
     rank = F.row_number().over(Window.partitionBy("set_id", "surplus").orderBy(F.desc("n"), "slice_key"))
     rare = common.withColumn("rank", rank).where("rank > surplus").select("slice_key", "set_id")
-    rare = _stored(rare, run_dir(keys.sparkSession, "rare_slices"))
+    rare = stored(rare, run_dir(keys.sparkSession, "rare_slices"))
     first = rare.groupBy("slice_key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
     links = rare.join(first.where("first < last"), "slice_key").select("set_id", "first")
     return components(links, "set_id", "first").toDF("set_id", "region")
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 MEMBERS = "region long, set_id long, home boolean, shingles array<long>"
 
 
@@ -173,9 +159,9 @@ def members(docs: DataFrame, regions: DataFrame, words: int, id_col: str = "doc_
             text, wanted, region = batch.columns
             for at, shingles, ranges, ids in _sets(text, words):
                 rows = np.flatnonzero(ids.view(np.int64) == wanted.slice(at, len(ids)).to_numpy())
-                lists = pa.ListArray.from_arrays(pa.array(ranges.astype(np.int32)), _signed(shingles)).take(pa.array(rows))
+                lists = pa.ListArray.from_arrays(pa.array(ranges.astype(np.int32)), signed(shingles)).take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [region.slice(at, len(ids)).take(pa.array(rows)), _signed(ids[rows]), pa.array(np.ones(len(rows), bool)), lists],
+                    [region.slice(at, len(ids)).take(pa.array(rows)), signed(ids[rows]), pa.array(np.ones(len(rows), bool)), lists],
                     ["region", "set_id", "home", "shingles"],
                 )
 
@@ -216,7 +202,7 @@ def bounded_regions(sets: DataFrame, threshold: Threshold, region_rows: int, reg
     parts = F.ceil(F.greatest(F.count("*") / region_rows, F.sum(F.size("shingles")) / region_shingles))
     done = []
     for level in range(MAX_LEVELS + 1):
-        large = _stored(sets.groupBy("region").agg(F.count("*").alias("n"), parts.alias("parts")).where("parts > 1"), f"{folder}/large{level}")
+        large = stored(sets.groupBy("region").agg(F.count("*").alias("n"), parts.alias("parts")).where("parts > 1"), f"{folder}/large{level}")
         if large.isEmpty():
             return _union([*done, sets])
         done.append(sets.join(large, "region", "left_anti"))
@@ -226,7 +212,7 @@ def bounded_regions(sets: DataFrame, threshold: Threshold, region_rows: int, reg
         pivots = sets.where(chance < 32).withColumn("k", first).where(F.col("k") <= F.least(F.col("parts") + 1, F.lit(8)))
         pivots = pivots.groupBy("region").agg(F.collect_list("shingles").alias("pivots"))
         visits = sets.join(pivots, "region").select("region", "set_id", "home", "shingles", "pivots")
-        visits = _stored(visits.mapInArrow(_visits(threshold), "region long, pivot int, set_id long, home boolean"), f"{folder}/visits{level}")
+        visits = stored(visits.mapInArrow(_visits(threshold), "region long, pivot int, set_id long, home boolean"), f"{folder}/visits{level}")
         # Pivots are worth it where they halve the comparisons.
         work = visits.groupBy("region", "pivot").agg(F.count("*").alias("m")).groupBy("region").agg(F.sum(F.col("m") * F.col("m")).alias("work"))
         cut = large.join(work, "region").where((F.col("work") * 2 <= F.col("n") * F.col("n")) & F.lit(level < MAX_LEVELS)).select("region")
@@ -237,7 +223,7 @@ def bounded_regions(sets: DataFrame, threshold: Threshold, region_rows: int, reg
             paired.select(F.xxhash64("region", F.least(block, "other"), F.greatest(block, "other")).alias("region"), "set_id", "home", "shingles")
         )
         shingles = sets.join(cut, "region", "left_semi").select("region", "set_id", "shingles").dropDuplicates(["region", "set_id"])
-        sets = _stored(
+        sets = stored(
             visits.join(shingles, ["region", "set_id"]).select(F.xxhash64("region", "pivot").alias("region"), "set_id", "home", "shingles"),
             f"{folder}/sets{level}",
         )
@@ -316,10 +302,10 @@ def link_documents(
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "similar_documents")
-    sets = _stored(set_ids(docs, words, id_col, text_col), f"{folder}/sets")
+    sets = stored(set_ids(docs, words, id_col, text_col), f"{folder}/sets")
     regions = neighbourhoods(slice_keys(docs, words, threshold, id_col, text_col))
     first = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    inside = _stored(members(docs, regions.join(first, "set_id"), words, id_col, text_col), f"{folder}/members")
+    inside = stored(members(docs, regions.join(first, "set_id"), words, id_col, text_col), f"{folder}/members")
     links = region_links(bounded_regions(inside, threshold, region_rows, region_shingles), threshold)
     groups = components(links).toDF("set_id", "root")
     least = groups.join(first, "set_id").groupBy("root").agg(F.min("doc_id").alias("component_id"))

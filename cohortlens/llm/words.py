@@ -144,3 +144,21 @@ def hash_windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         to = np.flatnonzero(np.repeat(chosen, runs))
         out[to] = total[begin + to]
     return mix(out), ranges
+
+
+def row_sums(values: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """Sum of each row's range of unsigned values, modulo 2**64."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
+    return total[ranges[1:]] - total[ranges[:-1]]
+
+
+def sequence_ids(words: Words) -> np.ndarray:
+    """One hash per row of its whole word sequence."""
+    place = np.arange(len(words.hashes)) - np.repeat(words.rows[:-1], words.counts())
+    each = mix(words.hashes + place.astype(np.uint64) * np.uint64(_BASE))
+    return mix(row_sums(each, words.rows) + words.counts().astype(np.uint64))
+
+
+def signed(values: np.ndarray) -> pa.Array:
+    """Unsigned hashes as an Arrow column of Spark's long type."""
+    return pa.array(np.ascontiguousarray(values).view(np.int64))
