@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.benchmark_overlap import contamination
 from cohortlens.llm.license_scan import scan_licenses
+from cohortlens.llm.line_dedup import remove_repeated_lines
+from cohortlens.llm.packing import pack_documents
+from cohortlens.llm.quality_classifier import score_quality, train_on
 from cohortlens.llm.quality_rules import judge_quality
 from cohortlens.llm.secret_scan import labelled_findings, scan_secrets, train
 from cohortlens.llm.similar_documents import Threshold, link_documents
@@ -83,3 +86,19 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(read_table(spark, base_dir, "documents"))
     return judged.select("doc_id", *(F.col("measured")[c].alias(c) for c in counts), "base_failed", "kept")
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents without the lines that stand, nearly or exactly, earlier in the corpus."""
+    return remove_repeated_lines(read_table(spark, base_dir, "documents"))
+
+
+def learnt_quality(spark: SparkSession, base_dir: str, label_rows: int = 6000, pool_rows: int = 6000) -> DataFrame:
+    """Learnt quality of each document; the model is fitted on at most ``label_rows`` labelled documents."""
+    docs = read_table(spark, base_dir, "documents")
+    return score_quality(docs, train_on(docs, read_table(spark, base_dir, "labels"), label_rows, pool_rows))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """All documents packed into training sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], tokenizer))

@@ -41,11 +41,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_BYTE_VALUES[0x41:0x5B] = _BYTE_VALUES[0x61:0x7B]
+_EXACT_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_BYTE_VALUES = _EXACT_VALUES.copy()
+_BYTE_VALUES[0x41:0x5B] = _EXACT_VALUES[0x61:0x7B]
 
 
-@functools.lru_cache(maxsize=1)
+@functools.lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     def rising(base):
         steps = np.full(size, base, dtype=np.uint64)
@@ -162,3 +163,20 @@ def sequence_ids(words: Words) -> np.ndarray:
 def signed(values: np.ndarray) -> pa.Array:
     """Unsigned hashes as an Arrow column of Spark's long type."""
     return pa.array(np.ascontiguousarray(values).view(np.int64))
+
+
+def row_blocks(texts: Texts):
+    """Row ranges of at most ``BLOCK_BYTES`` of text, or of one longer row."""
+    row, last = 0, len(texts.offsets) - 1
+    while row < last:
+        stop = int(np.searchsorted(texts.offsets, texts.offsets[row] + BLOCK_BYTES, side="right")) - 1
+        yield row, (row := max(row + 1, min(stop, last)))
+
+
+def substring_hasher(data: np.ndarray):
+    """Function from starts and ends within ``data`` to hashes of those bytes, letters as they are."""
+    size = BLOCK_BYTES << max(0, (len(data) - 1) // BLOCK_BYTES).bit_length()
+    power, inverse = _powers(size)
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_EXACT_VALUES[data] * power[: len(data)], out=total[1:])
+    return lambda starts, ends: mix((total[ends] - total[starts]) * inverse[np.minimum(starts, size - 1)])
