@@ -26,33 +26,50 @@ from cohortlens.session import run_dir
 
 # Rows of one length that one task may rank.
 RANKED_ROWS = 100_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
+# Letters up to here have one form only and one lower case each.
+LATIN_END = 0x130
 
 
 class WordEncoder:
-    """Token ids, as little-endian 32-bit numbers, of a tokenizer that drops white space.
+    """Token ids, as little-endian 32-bit numbers, of a byte-level tokenizer that
+    folds case, drops white space and parts letters from punctuation.
 
     Such a tokenizer encodes a word alike wherever it stands, so each word is
-    encoded once and then looked up.  The cache is emptied when it is full.
+    encoded once and then looked up.  Plain Latin words need no normalisation
+    and go straight to the tokenizer's model.  The cache is emptied when it is
+    full.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {"": b""}
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(128, LATIN_END)}
 
     def _learn(self, words: set[str]) -> None:
-        # A full stop or comma after a letter is a token of its own.
-        stems = {w[:-1] if len(w) > 1 and w[-1] in ".," and w[-2].isalpha() else w for w in words} | {".", ","}
-        stems = [w for w in stems if w not in self.known]
-        for word, encoded in zip(stems, self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+        known, later = self.known, []
+        for word in (".", ",", *words):
+            # A full stop or comma after a letter is a token of its own.
+            stem = word[:-1] if word[-1] in ".," and word[-2:-1].isalpha() else word
+            if stem.isalpha() and (stem.isascii() or ord(max(stem)) < LATIN_END):
+                folded = stem.lower()
+                ids = known.get(folded)
+                if ids is None:
+                    spelt = folded if folded.isascii() else folded.translate(self.letters)
+                    ids = known[folded] = np.array([t.id for t in self.model.tokenize(spelt)], "<u4").tobytes()
+                known[word] = ids if stem is word else ids + known[word[-1]]
+            elif word not in known:
+                later.append(word)
+                if word in (".", ","):
+                    known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        for word, encoded in zip(later, self.tokenizer.encode_batch_fast(later, add_special_tokens=False)):
+            known[word] = np.array(encoded.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
