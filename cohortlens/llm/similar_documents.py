@@ -47,7 +47,7 @@ class Threshold(NamedTuple):
 # Sizes of one class differ by less than this factor; slices are equal within a class.
 CLASS_RATIO = 1.5
 # Slices per shingle that may differ.
-SLICES_PER_SPARE = 1.5
+SLICES_PER_SPARE = 1.25
 MAX_LEVELS = 3
 
 
