@@ -24,11 +24,14 @@ def clean_name(name: str) -> str:
 
 
 def clean_names(names: list[str]) -> list[str]:
-    """Clean every header; the second and later copies of a name get '_2', '_3'."""
-    seen: dict[str, int] = {}
+    """Clean every header; later copies of a name get the next free of '_2', '_3'."""
+    taken: set[str] = set()
     out = []
-    for n in names:
-        c = clean_name(n)
-        seen[c] = seen.get(c, 0) + 1
-        out.append(c if seen[c] == 1 else f"{c}_{seen[c]}")
+    for name in map(clean_name, names):
+        free, copy = name, 1
+        while free in taken:
+            copy += 1
+            free = f"{name}_{copy}"
+        taken.add(free)
+        out.append(free)
     return out

@@ -189,8 +189,7 @@ def tag_scores(segments: DataFrame, matches: DataFrame) -> DataFrame:
     )
     rows = scan_score_rows(segments)
     tagged = rows.join(broadcast_if_small(chosen), "source_path")
-    score_cols = [c for c in rows.columns if c != "source_path"]
-    return tagged.select(*TAG_COLUMNS, base_name(F.col("source_path")).alias("source_file"), *score_cols)
+    return tagged.select(*TAG_COLUMNS, base_name(F.col("source_path")).alias("source_file"), *rows.columns)
 
 
 def union_scores(frames: list[DataFrame]) -> DataFrame:

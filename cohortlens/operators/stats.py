@@ -146,10 +146,11 @@ def kruskal_wallis(long: DataFrame, by: list[str] | None = None, group: str = "a
     by = by or []
     keys = by + ["metric"]
     cells = midranks(long, keys, "value", group)
+    tied = F.col("t").cast("double")  # cubes of large tie groups overflow a long
     per_group = cells.groupBy(*keys, group).agg(
         F.sum("cnt").alias("n_i"),
         F.sum(F.col("cnt") * F.col("midrank")).alias("r_i"),
-        F.sum(F.col("cnt") * (F.col("t") * F.col("t") - 1)).alias("ties"),
+        F.sum(F.col("cnt") * (tied * tied - 1)).alias("ties"),
         F.min("value").alias("lo"),
         F.max("value").alias("hi"),
     )
@@ -267,7 +268,7 @@ def pairwise_wilcoxon(
         lambda x: x.na > 0,
     )
     cells = cum.select(*keys, counts.alias("_n"), cums.alias("_c"), F.inline_outer(own)).where(F.col("a").isNotNull())
-    na, ca = F.col("na"), F.col("ca")
+    na, ca = F.col("na").cast("double"), F.col("ca").cast("double")
     # Per (metric, a): the pair-free parts of a's rank sum and ties, and one
     # sum per partner group b.  For pair (a, b), with t = na + nb at a value:
     #   R_a = sum(na*ca - na*(na-1)/2) + sum(na*cb) - sum(na*nb)/2

@@ -146,9 +146,15 @@ def duplicate_score_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_score_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Every score row with the first reason it is unusable, or NULL."""
+    """Every score row with the first reason it is unusable, or NULL.
+
+    The unusable rows are also stored, in this job's own output folder.  They
+    name the scored files and so the students; no other job writes them.
+    """
     seg = read_table(spark, base, "score_segments")
-    return S.quarantine(seg).select("source_path", "filename", "segment", "wc", "reason")
+    checked = S.quarantine(seg)
+    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{output_dir(spark, base, 'quarantine')}/rows")
+    return checked.select("source_path", "filename", "segment", "wc", "reason")
 
 
 # ---------------------------------------------------------------- accumulation
@@ -367,32 +373,28 @@ def run_analysis(
     the stored table instead of recomputing the accumulation.  Tables 02-05
     and 07 only read table 01, so they are submitted from ``workers``
     threads and Spark runs their jobs side by side; table 06 follows the
-    descriptives it standardises.  Score rows with a quarantine reason are
-    written to their own table next to ``out`` (``<out>_quarantined_rows``;
-    it names files, so it stays out of the result tables); with ``strict``
-    they are also kept out of the accumulation.  The id map is never
-    written; paths in table 00 are cut to base names.
+    descriptives it standardises.  With ``strict``, score rows with a
+    quarantine reason are kept out of the accumulation.  Neither they nor the
+    id map are written; paths in table 00 are cut to base names.
     """
     matches = materialize(_matches(spark, base))
     missing = S.missing_assignments(matches)
     segments = _segments(spark, base)
-    checked = S.quarantine(segments)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}_quarantined_rows")
     if strict:
-        segments = checked.where(F.col("reason").isNull()).drop("reason")
+        segments = S.quarantine(segments).where(F.col("reason").isNull()).drop("reason")
     tagged = S.validate_scores(S.tag_scores(segments, matches))
     accumulated = materialize(S.accumulate_segments(tagged))
     paths: dict[str, str] = {}
 
     def save(no: str, name: str, df: DataFrame) -> DataFrame:
         path = f"{out}/{no}_{name}"
-        writer = df.write.mode("overwrite")
         paths[no] = path
-        if fmt == "csv":
-            writer.option("header", True).option("nullValue", "NA").csv(path)
-            reader = spark.read.schema(df.schema).option("header", True).option("nullValue", "NA")
-            return reader.csv(path)
-        writer.parquet(path)
+        if fmt == "csv":  # text may not survive a way through CSV unchanged, so nothing is read back
+            df = materialize(df)
+            keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+            df.write.mode("overwrite").options(header=True, nullValue="NA", **keep).csv(path)
+            return df
+        df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
     lookup = matches.withColumn("path", F.col("file_name")).drop("file_name")
@@ -402,15 +404,15 @@ def run_analysis(
     long = S.melt_metrics(table01)
 
     def descriptives_and_zscores() -> None:
-        described = save("02", "descriptives", T.describe_metrics(long))
+        described = save("02", "descriptives", T.describe_metrics(long).orderBy("metric", "assignment_order"))
         save("06", "zscores", T.zscore_profile(described))
 
     tasks = [
         descriptives_and_zscores,
         lambda: save("05", "pairwise_tests", T.pairwise_wilcoxon(long)),
-        lambda: save("03", "kruskal_wallis", T.kruskal_wallis(long)),
+        lambda: save("03", "kruskal_wallis", T.kruskal_wallis(long).orderBy(F.asc_nulls_last("kw_p_fdr"), "metric")),
         lambda: save("07", "correlations", T.correlation_matrix(table01)),
-        lambda: save("04", "trends", T.linear_trend(long)),
+        lambda: save("04", "trends", T.linear_trend(long).orderBy(F.asc_nulls_last("p_fdr"), "metric")),
     ]
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         for done in [pool.submit(t) for t in tasks]:

@@ -66,9 +66,6 @@ def current_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     return best.select(*SUBMISSION_KEY, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def read_score_stream(spark: SparkSession, folder: str, schema, glob: str | None = None) -> DataFrame:
-    """Score rows arriving as parquet files in ``folder`` (optionally filtered by name)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
+def read_score_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Score rows arriving as parquet files in ``folder``."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(folder)

@@ -85,7 +85,7 @@ def test_result_tables_hold_no_original_ids(spark, sf001, scratch):
         "00_file_lookup", "01_accumulated", "02_descriptives", "03_kruskal_wallis", "04_trends",
         "05_pairwise_tests", "06_zscores", "07_correlations", "missing_assignments",
     ]
-    assert os.path.isdir(out + "_quarantined_rows")
+    assert os.listdir(scratch) == ["results"]
     ids = {r.original_student_id for r in analysis.accumulate_segments(spark, sf001).collect()}
     paths = {r.path for r in spark.read.parquet(os.path.join(sf001, "score_files.parquet")).collect()}
     for name in os.listdir(out):
@@ -121,7 +121,7 @@ def test_strict_mode_leaves_out_quarantined_rows(spark, sf001, scratch):
     for r in analysis.match_files(spark, sf001).collect():
         if r.path:
             uses[r.path] = uses.get(r.path, 0) + 1
-    quarantined = spark.read.parquet(os.path.join(scratch, "loose") + "_quarantined_rows").collect()
+    quarantined = analysis.quarantine_score_rows(spark, sf001).where("reason is not null").collect()
     dropped = sum(uses[r.source_path] for r in quarantined if r.source_path in chosen)
     assert dropped > 0
     assert total(loose["01"]) - total(strict["01"]) == dropped

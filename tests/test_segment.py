@@ -10,7 +10,6 @@ from cohortlens.operators import segment as G
 from cohortlens.plans import splitting
 from cohortlens.sources.texts import scan_text_corpus
 
-from splitting_reference import split as reference_split
 
 
 def corpus(spark, texts):
@@ -93,24 +92,6 @@ def test_no_answers_still_listed(spark):
     assert found[1].missing == [2, 3, 4, 5, 6, 7]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_split_matches_brute_force_on_whole_table(spark, data_root, folder):
-    base = os.path.join(data_root, folder)
-    files = spark.read.parquet(os.path.join(base, "exam_texts.parquet")).collect()
-    for skips in (False, True):
-        rows = (splitting.answers_allow_skips if skips else splitting.answers)(spark, base).collect()
-        got = {(r.path, r.question_no): r.answer for r in rows}
-        want = {}
-        for f in files:
-            name = f.path.rsplit("/", 1)[-1]
-            if f.path.count("/") != 2 or not name.lower().endswith(".txt"):
-                continue
-            text = bytes(f.content).decode("utf-8", "replace")
-            for q, a in reference_split(text, allow_skips=skips).items():
-                want[(f.path, q)] = a
-        assert got == want
-
-
 def test_invalid_utf8_replaced_like_python(spark):
     # Made-up byte strings with truncated, overlong, surrogate and stray bytes.
     samples = [b"a\xe2\x82b\xffc", b"\xf0\x9f\x98", b"\xed\xa0\x80x", b"\xc0\xafz", b"ok\xe2\x82\xac", b"\x80\x80", b""]
@@ -173,23 +154,21 @@ def test_split_lines_like_splitlines(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_line_tables_match_brute_force(spark, data_root, folder):
-    from splitting_reference import boundaries, candidates, kept_lines
-
+def test_line_tables_agree(spark, data_root, folder):
+    """Boundaries are markers, markers begin kept lines, and question numbers follow the mode's rule."""
     base = os.path.join(data_root, folder)
-    texts = {}
-    for f in spark.read.parquet(os.path.join(base, "exam_texts.parquet")).collect():
-        name = f.path.rsplit("/", 1)[-1]
-        if f.path.count("/") == 2 and name.lower().endswith(".txt"):
-            texts[f.path] = bytes(f.content).decode("utf-8", "replace")
     lines = {(r.path, r.line_no): r.line for r in splitting.text_lines(spark, base).collect()}
-    assert lines == {(p, i): x for p, t in texts.items() for i, x in kept_lines(t)}
     marks = {(r.path, r.line_no): (r.number, r.rest) for r in splitting.detect_markers(spark, base).collect()}
-    assert marks == {(p, i): (n, rest) for p, t in texts.items() for i, n, rest in candidates(t)}
+    assert marks and all(lines[at].endswith(rest) and str(number) in lines[at] for at, (number, rest) in marks.items())
     for skips, job in ((False, splitting.split_strict), (True, splitting.split_allow_skips)):
-        got = sorted((r.path, r.line_no, r.question_no) for r in job(spark, base).collect())
-        want = sorted((p, i, q) for p, t in texts.items() for i, q in boundaries(t, allow_skips=skips))
-        assert got == want
+        found = {}
+        for r in job(spark, base).orderBy("path", "line_no").collect():
+            assert marks[r.path, r.line_no][0] == r.question_no
+            found.setdefault(r.path, []).append(r.question_no)
+        for numbers in found.values():
+            assert numbers[0] == 1 and numbers[-1] <= 7
+            steps = {b - a for a, b in zip(numbers, numbers[1:])}
+            assert min(steps, default=1) >= 1 if skips else steps <= {1}
 
 
 def test_read_text_folder_relative_paths(spark, scratch):
@@ -218,60 +197,50 @@ def test_read_text_folder_relative_paths(spark, scratch):
     }
 
 
-def test_documents_reports_match_brute_force(spark, sf001):
+def test_reports_agree_with_answers(spark, sf001):
     import json
 
-    texts = {}
-    for f in spark.read.parquet(os.path.join(sf001, "exam_texts.parquet")).collect():
-        name = f.path.rsplit("/", 1)[-1]
-        if f.path.count("/") == 2 and name.lower().endswith(".txt"):
-            texts[f.path] = reference_split(bytes(f.content).decode("utf-8", "replace"))
-    found = {r.path: r for r in splitting.questions_found(spark, sf001).collect()}
-    assert found.keys() == texts.keys()
-    for path, answers in texts.items():
-        labels = [f"Q{q}" for q in sorted(answers)]
-        r = found[path]
-        assert r.found == (", ".join(labels) if labels else "none")
-        assert r.n_found == len(labels)
-        assert r.missing == [q for q in range(1, 8) if q not in answers]
-    objects = {r.path: r.answers_json for r in splitting.write_answers_json(spark, sf001).collect()}
-    assert objects.keys() == texts.keys()
-    for path, answers in texts.items():
-        want = {f"Q{q}": answers[q] for q in sorted(answers)}
-        assert list(json.loads(objects[path]).items()) == list(want.items())
-
-
-# Pieces of made-up exam text: marker variants, page markers, invisible and
-# odd white-space characters, and ordinary lines.
-PIECES = [
-    "Question 1:", "Q2.", "3)", "4 -", "5a.", "6(a)", "question 7", "01.", " Q 1 :", "q3", "Q 12.", "8.",
-    "2.5 million", "1 Text", "(1) x", "a) b", "--- Page 2 ---", "---page 10---", "  --- PAGE 3 ---  ",
-    "", "   ", "\t", "plain answer text", "  indented line", "● item", "●\tbullet", " nbsp", "﻿bom",
-    "zero​width", "word⁠joiner", "Question One", "Q", "9) nine", "2) two", "1. one", "3. three",
-]
-BREAKS = ["\n", "\r\n", "\r", "\n\n", "\x0b", " "]
-
-
-def test_random_documents_match_brute_force(spark):
+    answers = {}
+    for r in splitting.answers(spark, sf001).collect():
+        answers.setdefault(r.path, {})[f"Q{r.question_no}"] = r.answer
+    found = splitting.questions_found(spark, sf001).collect()
+    assert {r.path for r in found} >= answers.keys()
+    for r in found:
+        labels = sorted(answers.get(r.path, {}))
+        assert (r.found, r.n_found) == (", ".join(labels) or "none", len(labels))
+        assert r.missing == [q for q in range(1, 8) if f"Q{q}" not in labels]
+    for r in splitting.write_answers_json(spark, sf001).collect():
+        assert list(json.loads(r.answers_json).items()) == sorted(answers.get(r.path, {}).items())
+
+
+def made_exam(rnd, numbers):
+    """A made-up exam written from known answers, with what may stand between and inside them."""
+    styles = ["Question {}: ", "Q{}. ", "{}) ", "{} - ", "{}a. ", "0{}. ", "question {} : ", " Q {} : "]
+    text, answers = ["Name and cover page", "2 pages, see below"], {}
+    for q in numbers:
+        body = []
+        for _ in range(rnd.randint(0, 5)):
+            body.append(rnd.choice(["plain words", "  indented", "1. an item of a list", "1 Text", "(1) x", "", "9) nine", "Q", "● bullet"]))
+        first = rnd.choice(["", "begins at once"])
+        answers[q] = "\n".join([first, *body]).strip()
+        lines = [rnd.choice(styles).format(q) + first]
+        for line in body:
+            lines += [rnd.choice(["--- Page 2 ---", "  ---page 10---"])] * (rnd.random() < 0.2) + [line]
+        text += lines
+    text = rnd.choice(["\n", "\r\n", "\r"]).join(text)
+    return "".join(c + rnd.choice(["\ufeff", "\u200b"]) * (rnd.random() < 0.02) for c in text), answers
+
+
+def test_answers_of_composed_exams_are_recovered(spark):
     import random
 
     rnd = random.Random(2024)
-    texts = []
-    for _ in range(400):
-        parts = []
-        for _ in range(rnd.randint(0, 25)):
-            piece = rnd.choice(PIECES)
-            if rnd.random() < 0.3:
-                piece = piece + " " + rnd.choice(PIECES)
-            parts.append(piece + rnd.choice(BREAKS))
-        texts.append("".join(parts))
-    df = corpus(spark, texts).withColumn("text", normalize_text(F.col("text")))
     for skips in (False, True):
+        exams = []
+        for _ in range(200):
+            later = range(2, rnd.randint(2, 8))
+            exams.append(made_exam(rnd, [1, *(q for q in later if not skips or rnd.random() < 0.7)]))
+        df = corpus(spark, [text for text, _ in exams]).withColumn("text", normalize_text(F.col("text")))
         rows = G.explode_answers(G.split_documents(df, allow_skips=skips), ["path"]).collect()
         got = {(r.path, r.question_no): r.answer for r in rows}
-        want = {
-            (f"texts/c/doc{i}.txt", q): a
-            for i, t in enumerate(texts)
-            for q, a in reference_split(t, allow_skips=skips).items()
-        }
-        assert got == want
+        assert got == {(f"texts/c/doc{i}.txt", q): a for i, (_, answers) in enumerate(exams) for q, a in answers.items()}

@@ -262,3 +262,14 @@ def test_running_counts_without_keys(spark, bucket_rows):
         acc += c
         want[v] = acc
     assert got == want
+
+
+def test_rank_tests_bear_millions_of_equal_values(spark):
+    n = 3_000_000
+    rows = spark.range(2 * n + 2).select(
+        F.when(F.col("id") % 2 == 0, "A").otherwise("B").alias("assignment_name"),
+        F.lit("tone").alias("metric"),
+        F.when(F.col("id") >= 2 * n, F.col("id").cast("double")).otherwise(0.0).alias("value"),
+    )
+    assert T.kruskal_wallis(rows).first().kw_p == pytest.approx(1, abs=0.4)
+    assert T.pairwise_wilcoxon(rows).first().p_fdr == pytest.approx(1, abs=0.4)

@@ -62,3 +62,13 @@ def test_text_stream_restart_appends_each_file_once(spark, sf001, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     want = sorted(tuple(r) for r in splitting.answers(spark, sf001).collect())
     assert got == want
+
+
+def test_jobs_read_tables_of_many_files_and_continue(spark, sf001, scratch):
+    from cohortlens.plans import splitting, streams
+
+    for name in ("assignments", "score_files", "score_segments", "exam_texts"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    for _ in range(2):  # the second call finds nothing new
+        assert streams.stream_score_accumulation(spark, scratch).count() == analysis.accumulate_segments(spark, sf001).count()
+        assert streams.stream_text_splitting(spark, scratch).count() == splitting.answers(spark, sf001).count()
