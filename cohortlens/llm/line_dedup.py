@@ -20,6 +20,9 @@ from cohortlens.session import run_dir
 
 # Bytes that one step of the comparison may hold.
 COMPARED_BYTES = 1 << 24
+# Size of the bit table that tells which lines' texts are needed: 8 MB for any
+# corpus.  A fuller table lets more lines through, to be dropped in a join.
+WANTED_BITS = 1 << 26
 
 
 def _lines(texts: Texts, first: int, last: int, min_bytes: int):
@@ -60,6 +63,33 @@ def _segment_keys(hashes, starts, lengths, max_edits: int):
                 yield line[fits], mix(hashes(begin, begin + size[fits]) + mix(place)), less == 0 and shift == 0
 
 
+def _shared_keys(batches):
+    """Distinct (key, line) rows of the keys that several lines have, one of them as its own segment.
+
+    Rows come sorted by key, own segments first.  The first and the last key of
+    a partition may have rows in another one too, so their rows stay.
+    """
+    held = [np.empty(0, np.int64), np.empty(0, bool), np.empty(0, np.int64)]
+    owned = several = np.True_  # of the held row's key; unknown at the start, so assumed
+    for batch in batches:
+        now = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        if not len(now[0]):
+            continue
+        key, probe, line = (np.concatenate(pair) for pair in zip(held, now))
+        new = np.append(True, (key[1:] != key[:-1]) | (probe[1:] != probe[:-1]) | (line[1:] != line[:-1]))
+        key, probe, line = key[new], probe[new], line[new]
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        sizes = np.diff(np.append(starts, len(key)))
+        with_own, shared = ~probe[starts], sizes > 1
+        with_own[0] |= owned
+        shared[0] |= several
+        keep = np.repeat(with_own & shared, sizes)[:-1]
+        yield pa.RecordBatch.from_arrays([pa.array(key[:-1][keep]), pa.array(line[:-1][keep])], ["key", "line_id"])
+        held, owned, several = [key[-1:], probe[-1:], line[-1:]], with_own[-1], shared[-1]
+    if len(held[0]) and owned:
+        yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[2])], ["key", "line_id"])
+
+
 def _are_close(texts: list[np.ndarray], a: np.ndarray, b: np.ndarray, max_edits: int) -> np.ndarray:
     """Whether lines ``a[k]`` and ``b[k]`` are within ``max_edits`` edits, for all k together.
 
@@ -134,19 +164,27 @@ def near_repeats(texts: DataFrame, first: DataFrame, max_edits: int, min_bytes:
                 ids = hashes(starts, ends)
                 new = np.array([i not in done and not done.add(i) for i in ids.tolist()], dtype=bool)
                 ids, starts, lengths = ids[new], starts[new], (ends - starts)[new]
-                for line, key, own in _segment_keys(hashes, starts, lengths, max_edits):
-                    yield pa.RecordBatch.from_arrays([signed(key), signed(ids[line]), pa.array(np.full(len(line), own))], ["key", "line_id", "own"])
+                owned = []
+                for line, key, own in sorted(_segment_keys(hashes, starts, lengths, max_edits), key=lambda part: not part[2]):
+                    if own:
+                        owned.append(key)
+                    else:  # a line's own segments are not looked up again
+                        new = np.all([key != other[line] for other in owned], axis=0)
+                        line, key = line[new], key[new]
+                    yield pa.RecordBatch.from_arrays([signed(key), pa.array(np.full(len(line), not own)), signed(ids[line])], ["key", "probe", "line_id"])
 
     def chosen(batches):
-        """Texts of the wanted lines of each document."""
+        """Texts of the lines whose bit is set: all that met another, and few others."""
+        bits, done = wanted.value, set()
         for batch in batches:
-            column, wanted = Texts.of(batch.column(0)), batch.column(1)
+            column = Texts.of(batch.column(0))
             for rows in row_blocks(column):
-                data, row, _, starts, ends = _lines(column, *rows, min_bytes)
+                data, _, _, starts, ends = _lines(column, *rows, min_bytes)
                 ids = substring_hasher(data)(starts, ends).view(np.int64)
-                lists = wanted.slice(rows[0], rows[1] - rows[0])
-                keep = np.isin(ids, lists.flatten().to_numpy())
-                lines = [data[a:b].tobytes() for a, b in zip(starts[keep], ends[keep])]
+                place = ids & (WANTED_BITS - 1)
+                keep = np.flatnonzero((bits[place >> 6] >> (place & 63)) & 1)
+                keep = [k for k in keep if ids[k] not in done and not done.add(ids[k])]
+                lines = [data[starts[k] : ends[k]].tobytes() for k in keep]
                 yield pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(lines, pa.binary())], ["line_id", "line"])
 
     def compare(batches):
@@ -169,10 +207,11 @@ def near_repeats(texts: DataFrame, first: DataFrame, max_edits: int, min_bytes:
 
     spark = texts.sparkSession
     folder = run_dir(spark, "line_dedup")
-    all_keys = texts.select("text").mapInArrow(keys, "key long, line_id long, own boolean")
-    shared = all_keys.groupBy("key").agg(F.count("*").alias("n"), F.max("own").alias("own")).where("n > 1 and own").select("key")
-    met = all_keys.select("key", "line_id").join(shared, "key").distinct()
-    met = stored(met, f"{folder}/met")
+    # One shuffle brings equal keys together, however many lines have them: ranges
+    # over (key, line) also cut through a common key.
+    all_keys = texts.select("text").mapInArrow(keys, "key long, probe boolean, line_id long")
+    ranges = all_keys.repartitionByRange("key", "probe", "line_id").sortWithinPartitions("key", "probe", "line_id")
+    met = stored(ranges.mapInArrow(_shared_keys, "key long, line_id long"), f"{folder}/met")
     sizes = met.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("line_id").alias("x"), F.bit_xor(F.xxhash64("line_id")).alias("y")).where("n > 1")
     # Keys that bring the same lines together are one group.
     groups = sizes.groupBy("n", "x", "y").agg(F.min("key").alias("key"))
@@ -182,9 +221,13 @@ def near_repeats(texts: DataFrame, first: DataFrame, max_edits: int, min_bytes:
     group = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("group")
     members = stored(spread.select(group, "line_id"), f"{folder}/members")
 
-    wanted = members.select("line_id").distinct().join(first, "line_id")
-    by_row = stored(wanted.groupBy("row_id").agg(F.collect_list("line_id").alias("wanted")), f"{folder}/wanted")
-    lines = texts.join(by_row, "row_id").select("text", "wanted").mapInArrow(chosen, "line_id long, line binary").dropDuplicates(["line_id"])
+    place = F.col("line_id").bitwiseAND(F.lit(WANTED_BITS - 1))
+    word = F.shiftright(place, 6).alias("word")
+    words = members.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, int(line_id & 63))")).alias("bits")).toPandas()
+    bits = np.zeros(WANTED_BITS >> 6, np.int64)
+    bits[words["word"].to_numpy(np.int64)] = words["bits"]
+    wanted = spark.sparkContext.broadcast(bits)
+    lines = texts.select("text").mapInArrow(chosen, "line_id long, line binary").dropDuplicates(["line_id"])
     placed = members.join(lines.join(first, "line_id"), "line_id").select("group", "doc", "number", "line_id", "line")
     placed = placed.repartition("group").sortWithinPartitions("group", "doc", "number", "line_id")
     return placed.mapInArrow(compare, "line_id long").distinct()

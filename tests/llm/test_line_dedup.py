@@ -1,9 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cohortlens.llm.line_dedup import _are_close, remove_repeated_lines
+from cohortlens.llm.line_dedup import _are_close, _shared_keys, remove_repeated_lines
 
 
 def distance(a, b):
@@ -63,3 +64,21 @@ def test_odd_rows_and_clashing_columns(spark):
         map(str, spark.createDataFrame([(1, line, 5, "k", 0)] * 2 + [(None, "", 6, None, 1), (2, "short\nshort", None, "z", 1)], got.schema).collect())
     )
     assert remove_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_shared_keys_over_batches_and_partitions():
+    rng = random.Random(3)
+    rows = sorted({(rng.randint(0, 60), rng.random() < 0.7, rng.randint(0, 9)) for _ in range(200)} | {(30, True, n) for n in range(90)})
+    by_key = {}
+    for key, probe, line in rows:
+        by_key.setdefault(key, {})[(probe, line)] = None
+    wanted = {(key, line) for key, lines in by_key.items() if len(lines) > 1 and not min(lines)[0] for _, line in lines}
+    rows = [row for row in rows for _ in range(2)]
+    cuts = [0, 75, 180, 181, len(rows)]
+    got = []
+    for start, end in zip(cuts, cuts[1:]):
+        part = [pa.RecordBatch.from_pylist([dict(zip(("key", "probe", "line_id"), r)) for r in rows[i : min(i + 7, end)]]) for i in range(start, end, 7)]
+        got += [(r["key"], r["line_id"]) for batch in _shared_keys(part) for r in batch.to_pylist()]
+    edges = {rows[i][0] for cut in cuts[1:-1] for i in (cut - 1, cut)} | {rows[0][0], rows[-1][0]}
+    assert wanted <= set(got)
+    assert {key for key, _ in set(got) - wanted} <= edges
