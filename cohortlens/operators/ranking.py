@@ -1,19 +1,16 @@
 """Exact running counts, ranks and quantiles without one task per group.
 
 A window partitioned by a metric or a cohort puts the whole group in one task,
-and one group may hold a large share of all rows.  ``running_counts`` keeps the
-result exact while bounding every window partition:
+and one group may hold a large share of all rows.  ``running_counts`` bounds
+every window by the same plan for every size:
 
 1. The caller passes a histogram: one row per (key, value) with counts, so
    repeated values (ties) are already one row.
-2. Keys with at most ``bucket_rows`` histogram rows use a plain window.
-3. Larger keys are cut into value ranges.  Boundaries come from a
-   deterministic hash sample of the key's values (so recomputation after a
-   lost executor gives the same boundaries), each row finds its range by
-   binary search, a small table of per-range totals gives each range its
-   offset, and the running sum is a window per (key, range) plus that offset.
-
-Every window then holds about ``bucket_rows`` rows whatever the data size.
+2. The histogram is dealt into ranges over (key, value), which cut through
+   large keys, and stored with the number of its range, as a second sampling
+   could cut elsewhere.
+3. A table of totals per key and range gives each range its offset, and the
+   running count is a window per (key, range) plus that offset.
 """
 
 from __future__ import annotations
@@ -23,124 +20,41 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Histogram rows per window partition before a key is cut into value ranges
-# (a few million rows sort comfortably within one task).
-BUCKET_ROWS = 1 << 22
-# Sampled values per range when choosing range boundaries.  A key's sample
-# is (rows / BUCKET_ROWS) * SAMPLE_PER_BUCKET values, about 1.3 million for
-# a key of 3e11 rows; ranges then vary by roughly a quarter around
-# BUCKET_ROWS, which only changes how evenly the windows are filled.
-SAMPLE_PER_BUCKET = 16
-# Largest group whose quantiles come from Spark's exact ``percentile``
-# aggregate, which holds a group's values in one buffer; larger groups use
-# the histogram plan.
-PERCENTILE_MAX_ROWS = 100_000
+from cohortlens.session import materialize
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating NULL as equal to NULL; keeps one copy of the keys.
-
-    Without keys ``right`` must be a single row of global values (sizes,
-    range boundaries), which is broadcast and attached to every left row.
-    """
-    if not keys:
-        return left.join(F.broadcast(right), how=how)
+    """Join on ``keys`` treating NULL as equal to NULL; keeps one copy of the keys."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _order_value(order: list[str]) -> Column:
-    return F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
-
-
-def _unit_hash(value: Column) -> Column:
-    """Deterministic pseudo-uniform number in [0, 1) from a value."""
-    return F.xxhash64(value).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") / F.lit(float(2**63))
-
-
-def _bucket_of(bounds: Column, value: Column) -> Column:
-    """Number of boundaries strictly below ``value`` (binary search over a sorted array)."""
-    n = F.size(bounds)
-    steps = F.sequence(F.lit(1), (F.ceil(F.log2(n + 1)) + 1).cast("int"))
-    init = F.struct(F.lit(0).alias("lo"), n.alias("hi"))
-
-    def step(acc: Column, _: Column) -> Column:
-        mid = F.floor((acc.lo + acc.hi) / 2).cast("int")
-        below = F.element_at(bounds, mid + 1) < value
-        moved = F.when(
-            below, F.struct((mid + 1).alias("lo"), acc.hi.alias("hi"))
-        ).otherwise(F.struct(acc.lo.alias("lo"), mid.alias("hi")))
-        return F.when(acc.lo < acc.hi, moved).otherwise(acc)
-
-    return F.aggregate(steps, init, step, lambda acc: acc.lo)
-
-
 def running_counts(
-    hist: DataFrame,
-    keys: list[str],
-    order: list[str],
-    counts: list[str],
-    bucket_rows: int = BUCKET_ROWS,
-    sample_per_bucket: int = SAMPLE_PER_BUCKET,
+    hist: DataFrame, keys: list[str], order: list[str], counts: list[str], ranges: int | None = None
 ) -> DataFrame:
-    """Add ``<c>_cum`` for each count column: the sum of ``c`` over rows of the
-    same key whose ``order`` value is at most this row's.
+    """Add ``<c>_cum`` and ``<c>_total`` for each count column: the sums of ``c`` over the
+    rows of the same key up to this row's ``order`` value, and over all of them.
 
     ``hist`` must have one row per (keys, order); order values must be
-    non-null.  Exact for any data size; see the module notes for the plan.
+    non-null.  ``ranges`` defaults to the session's shuffle partitions.
     """
-    value = _order_value(order)
-    sizes = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-
-    if largest <= bucket_rows:
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        if keys:
-            w = w.partitionBy(*keys)
-        return hist.select("*", *[F.sum(c).over(w).alias(f"{c}_cum") for c in counts])
-
-    big = sizes.where(F.col("_n") > bucket_rows).withColumn(
-        "_nb", F.ceil(F.col("_n") / F.lit(bucket_rows)).cast("int")
-    )
-    rate = F.least(F.lit(1.0), F.col("_nb") * F.lit(float(sample_per_bucket)) / F.col("_n"))
-    sample = null_safe_join(hist.select(*keys, value.alias("_v")), big, keys).where(
-        _unit_hash(F.col("_v")) < rate
-    )
-    sorted_sample = sample.groupBy(*keys).agg(
-        F.sort_array(F.collect_list("_v")).alias("_s"), F.first("_nb").alias("_nb")
-    )
-    step = F.greatest(F.lit(1), F.ceil(F.size("_s") / F.col("_nb")).cast("int"))
-    bounds = sorted_sample.select(
-        *keys,
-        F.filter(
-            "_s", lambda x, i: (((i + 1) % step) == 0) & (i < F.size("_s") - 1)
-        ).alias("_bounds"),
-    )
-
-    bucketed = null_safe_join(hist, bounds, keys, "left").withColumn(
-        "_bucket",
-        F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(_bucket_of(F.col("_bounds"), value)),
-    ).drop("_bounds")
-
-    totals = bucketed.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in counts])
-    wo = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    if keys:
-        wo = wo.partitionBy(*keys)
+    dealt = hist.repartitionByRange(*([ranges] if ranges else []), *keys, *order)
+    dealt = materialize(dealt.withColumn("_range", F.spark_partition_id()))
+    totals = dealt.groupBy(*keys, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in counts])
+    key = Window.partitionBy(*keys)
+    before = key.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys,
-        "_bucket",
-        *[F.coalesce(F.sum(f"_t_{c}").over(wo), F.lit(0)).alias(f"_o_{c}") for c in counts],
-    )
-    ranked = null_safe_join(bucketed, offsets, keys + ["_bucket"])
-    wr = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        "_range",
+        *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in counts],
+        *[F.sum(f"_t_{c}").over(key).alias(f"{c}_total") for c in counts],
     )
-    return ranked.select(
+    within = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return null_safe_join(dealt, offsets, keys + ["_range"]).select(
         *hist.columns,
-        *[(F.col(f"_o_{c}") + F.sum(c).over(wr)).alias(f"{c}_cum") for c in counts],
+        *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"{c}_cum") for c in counts],
+        *[f"{c}_total" for c in counts],
     )
 
 
@@ -160,7 +74,7 @@ def row_positions(df: DataFrame, order: list[str], name: str = "position") -> Da
     """
     hist = df.withColumn("_one", F.lit(1).cast("long"))
     ranked = running_counts(hist, [], order, ["_one"])
-    return ranked.withColumnRenamed("_one_cum", name).drop("_one")
+    return ranked.withColumnRenamed("_one_cum", name).drop("_one", "_one_total")
 
 
 def midranks(df: DataFrame, keys: list[str], value: str, group: str | None = None) -> DataFrame:
@@ -174,51 +88,22 @@ def midranks(df: DataFrame, keys: list[str], value: str, group: str | None = Non
     ties = cells.groupBy(*keys, value).agg(F.sum("cnt").alias("t")) if group else cells.withColumnRenamed("cnt", "t")
     ranked = running_counts(ties, keys, [value], ["t"]).withColumn(
         "midrank", F.col("t_cum") - (F.col("t") - F.lit(1)) / F.lit(2.0)
-    )
+    ).drop("t_cum", "t_total")
     if not group:
-        return ranked.withColumn("cnt", F.col("t")).drop("t_cum")
-    return null_safe_join(cells, ranked.drop("t_cum"), keys + [value])
-
-
-def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Row count of the largest group of ``keys`` (one small aggregation job)."""
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")) if keys else df.select(F.lit(1).alias("_n"))
-    largest = sizes.agg(F.max("_n") if keys else F.count(F.lit(1))).first()[0]
-    return int(largest or 0)
+        return ranked.withColumn("cnt", F.col("t"))
+    return null_safe_join(cells, ranked, keys + [value])
 
 
-def exact_quantiles(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    probs: dict[str, float],
-    percentile_max_rows: int = PERCENTILE_MAX_ROWS,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
     """Exact quantiles per key by linear interpolation at position (n - 1) p.
 
-    ``probs`` maps output column names to probabilities.  When every group
-    has at most ``percentile_max_rows`` rows, one aggregation with Spark's
-    exact ``percentile`` answers.  Otherwise only the histogram rows holding
-    the needed ranks reach the final aggregation, so no group is ever
-    buffered whole.
+    ``probs`` maps output column names to probabilities.  Only the histogram
+    rows holding the needed ranks reach the final aggregation, so no group is
+    ever buffered whole.
     """
-    data = df.where(F.col(value).isNotNull())
-    if largest_group(data, keys) <= percentile_max_rows:
-        q = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs.values()]))
-        out = data.groupBy(*keys).agg(q.alias("_q"))
-        return out.select(*keys, *[F.col("_q")[i].alias(k) for i, k in enumerate(probs)])
-    return histogram_quantiles(data, keys, value, probs)
-
-
-def histogram_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
-    """Exact quantiles from the value histogram and exact running counts (any group size)."""
-    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    ranked = running_counts(hist, keys, [value], ["cnt"])
-    totals = hist.groupBy(*keys).agg(F.sum("cnt").alias("_n"))
-    rows = null_safe_join(ranked, totals, keys)
-    n = F.col("_n")
+    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
+    rows = running_counts(hist, keys, [value], ["cnt"])
+    n = F.col("cnt_total")
     targets = {}
     for name, p in probs.items():
         pos = (n - 1) * F.lit(float(p))

@@ -20,15 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.distributions import chi2_upper, normal_two_sided, t_two_sided
-from cohortlens.operators.ranking import (
-    PERCENTILE_MAX_ROWS,
-    exact_quantiles,
-    histogram_quantiles,
-    largest_group,
-    midranks,
-    null_safe_join,
-    running_counts,
-)
+from cohortlens.operators.ranking import exact_quantiles, midranks, null_safe_join, running_counts
 from cohortlens.operators.scores import ANALYSED_METRICS, BASE_METRICS, COMPOSITES, metric_label
 
 ASSIGNMENT = ["assignment_order", "assignment_name", "short_name", "due_date"]
@@ -38,9 +30,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 def describe_metrics(long: DataFrame, by: list[str] | None = None, group: list[str] | None = None) -> DataFrame:
     """Per (by, assignment, metric): texts, distinct students, mean, median, SD, IQR, min, max.
 
-    Quantiles interpolate linearly at (n - 1) p and are exact: from one
-    aggregation when every group is small enough for Spark's exact
-    ``percentile``, else from the value histogram (see :mod:`ranking`).
+    Quantiles interpolate linearly at (n - 1) p and are exact (see :mod:`ranking`).
     """
     keys = (by or []) + (group if group is not None else ASSIGNMENT) + ["metric"]
     moments = [
@@ -51,15 +41,8 @@ def describe_metrics(long: DataFrame, by: list[str] | None = None, group: list[s
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     ]
-    if largest_group(long, keys) <= PERCENTILE_MAX_ROWS:
-        # Small groups: quartiles in the same aggregation as the moments.
-        q = F.percentile(F.col("value"), F.array(*[F.lit(p) for p in QUARTILES.values()]))
-        out = long.groupBy(*keys).agg(*moments, q.alias("_q")).select(
-            "*", *[F.col("_q")[i].alias(k) for i, k in enumerate(QUARTILES)]
-        )
-    else:
-        quarts = histogram_quantiles(long, keys, "value", QUARTILES)
-        out = null_safe_join(long.groupBy(*keys).agg(*moments), quarts, keys, "left")
+    quarts = exact_quantiles(long, keys, "value", QUARTILES)
+    out = null_safe_join(long.groupBy(*keys).agg(*moments), quarts, keys, "left")
     return out.select(
         *keys,
         metric_label(F.col("metric")).alias("metric_label"),
@@ -412,9 +395,8 @@ def _plot_groups(long: DataFrame, group: str, by: list[str] | None = None) -> Da
     minus groups holding a single value.
 
     Per-group tables in the chart statistics (this one, fences, bandwidths)
-    hold one row per (by, base metric, group name): at most 8 times the
-    catalogue's assignments, whatever the number of submissions, so they
-    are broadcast to the value rows.
+    hold one row per (by, base metric, group name); the planner measures them
+    and broadcasts those that are small.
     """
     by = by or []
     base = long.where(F.col("metric").isin(BASE_METRICS))
@@ -422,7 +404,7 @@ def _plot_groups(long: DataFrame, group: str, by: list[str] | None = None) -> Da
     per_metric = sizes.groupBy(*by, "metric").agg(F.sum("_g").alias("_n"), F.count(F.lit(1)).alias("_k"))
     ok = per_metric.where((F.col("_n") >= 6) & (F.col("_k") >= 2)).select(*by, "metric")
     keep = sizes.join(ok, by + ["metric"]).where(F.col("_g") > 1).select(*by, "metric", group)
-    return base.join(F.broadcast(keep), by + ["metric", group])
+    return base.join(keep, by + ["metric", group])
 
 
 def box_stats(long: DataFrame, group: str = "assignment_name", by: list[str] | None = None) -> DataFrame:
@@ -433,17 +415,13 @@ def box_stats(long: DataFrame, group: str = "assignment_name", by: list[str] | N
     q = exact_quantiles(data, keys, "value", QUARTILES)
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(*keys, "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("_lf"), (F.col("q3") + 1.5 * iqr).alias("_uf"))
-    joined = data.select(*keys, "value").join(F.broadcast(fences), keys)
+    joined = data.select(*keys, "value").join(fences, keys)
     whiskers = joined.groupBy(*keys, "q1", "median", "q3").agg(
         F.min(F.when(F.col("value") >= F.col("_lf"), F.col("value"))).alias("lower"),
         F.max(F.when(F.col("value") <= F.col("_uf"), F.col("value"))).alias("upper"),
+        F.count_if((F.col("value") < F.col("_lf")) | (F.col("value") > F.col("_uf"))).alias("n_outliers"),
     )
-    outliers = joined.join(F.broadcast(whiskers.select(*keys, "lower", "upper")), keys).groupBy(*keys).agg(
-        F.sum(F.when((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")), 1).otherwise(0))
-        .cast("long")
-        .alias("n_outliers")
-    )
-    return whiskers.join(outliers, keys).select(
+    return whiskers.select(
         *by, "metric", F.col(group).alias("assignment_name"), "q1", "median", "q3", "lower", "upper", "n_outliers"
     )
 
@@ -493,7 +471,6 @@ def violin_density(long: DataFrame, group: str = "assignment_name", by: list[str
         ((F.col("hi") - F.col("lo") + 6 * F.col("bw")) / (GRID_POINTS - 1)).alias("dx"),
         (F.col("bw") / _BINS_PER_BW).alias("delta"),
     )
-    params = F.broadcast(params)
     pos = (F.col("value") - F.col("x0")) / F.col("delta")
     binned = data.select(*keys, "value").join(params, keys).select(
         *keys, "bw", "x0", "dx", "delta", F.floor(pos).alias("_b"), (pos - F.floor(pos)).alias("_f")

@@ -32,10 +32,7 @@ def long_rows(spark, metric="analytic", groups=GROUPS):
     )
 
 
-@pytest.mark.parametrize("bound", [T.PERCENTILE_MAX_ROWS, 0])
-def test_describe_metrics(spark, monkeypatch, bound):
-    # A bound of 0 sends every group through the histogram plan.
-    monkeypatch.setattr(T, "PERCENTILE_MAX_ROWS", bound)
+def test_describe_metrics(spark):
     got = {r.assignment_name: r for r in T.describe_metrics(long_rows(spark)).collect()}
     a = got["A"]
     assert (a.n_texts, a.n_students) == (4, 4)
@@ -198,8 +195,8 @@ def _brute_running(rows):
     return out
 
 
-@pytest.mark.parametrize("bucket_rows", [3, 16, 1 << 20])
-def test_running_counts_bucketed_is_exact(spark, bucket_rows):
+@pytest.mark.parametrize("ranges", [1, 5, 40])
+def test_running_counts_over_ranges_are_exact(spark, ranges):
     rnd = random.Random(7)
     rows = []
     for key in ("hot", "cold", None):
@@ -207,16 +204,15 @@ def test_running_counts_bucketed_is_exact(spark, bucket_rows):
         for v in rnd.sample(range(10_000), n):
             rows.append((key, float(v), rnd.randint(1, 4)))
     df = spark.createDataFrame(rows, "k string, v double, c long")
-    got = R.running_counts(df, ["k"], ["v"], ["c"], bucket_rows=bucket_rows, sample_per_bucket=4).collect()
+    got = R.running_counts(df, ["k"], ["v"], ["c"], ranges=ranges).collect()
     assert {(r.k, r.v): r.c_cum for r in got} == _brute_running(rows)
 
 
-@pytest.mark.parametrize("bound", [R.PERCENTILE_MAX_ROWS, 0])
-def test_exact_quantiles_match_interpolation(spark, bound):
+def test_exact_quantiles_match_interpolation(spark):
     rnd = random.Random(3)
     values = [float(rnd.randint(0, 40)) for _ in range(101)] + [1.5, 2.5]
     df = spark.createDataFrame([("g", v) for v in values], "g string, v double")
-    got = R.exact_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}, percentile_max_rows=bound).first()
+    got = R.exact_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}).first()
     s = sorted(values)
 
     def q(p):
@@ -250,13 +246,13 @@ def test_pairwise_by_cohort_equals_each_cohort_alone(spark):
             assert mine[k] == pytest.approx(p)
 
 
-@pytest.mark.parametrize("bucket_rows", [5, 1 << 22])
-def test_running_counts_without_keys(spark, bucket_rows):
+@pytest.mark.parametrize("ranges", [1, 20])
+def test_running_counts_without_keys(spark, ranges):
     rnd = random.Random(11)
     values = rnd.sample(range(100_000), 200)
     rows = [(float(v), rnd.randint(1, 3)) for v in values]
     df = spark.createDataFrame(rows, "v double, c long")
-    got = {r.v: r.c_cum for r in R.running_counts(df, [], ["v"], ["c"], bucket_rows=bucket_rows, sample_per_bucket=4).collect()}
+    got = {r.v: r.c_cum for r in R.running_counts(df, [], ["v"], ["c"], ranges=ranges).collect()}
     acc, want = 0, {}
     for v, c in sorted(rows):
         acc += c
