@@ -106,15 +106,19 @@ def find_passages(
     items = items.mapInArrow(lambda b: _item_table(b, span), "item_id long, kind int, length int, hash long")
     items = stored(items.distinct(), f"{folder}/items")
     lengths = sorted(r[0] for r in items.select("length").distinct().collect())  # at most ``span`` values
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    doc_id = F.col(id_col).cast("long")
+    # Leads back to a row's text, also where the row has no id.
+    key = F.coalesce(doc_id, F.xxhash64(text_col)).alias("key")
+    texts = docs.select(doc_id.alias("doc_id"), F.col(text_col).alias("text"), key)
 
     def describe(batches):
         for batch in batches:
             for first, words in _chunks(batch.column(1)):
                 counts = words.counts()
+                of_rows = [batch.column(c).slice(first, len(counts)) for c in (0, 2)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(counts)), pa.array(counts), signed(sequence_ids(words))],
-                    ["doc_id", "n_words", "text_id"],
+                    [*of_rows, pa.array(counts), signed(sequence_ids(words))],
+                    ["doc_id", "key", "n_words", "text_id"],
                 )
 
     def fingerprints(batches):
@@ -157,17 +161,17 @@ def find_passages(
                         ["text_id", "start", "length", "hash"],
                     )
 
-    documents = stored(texts.mapInArrow(describe, "doc_id long, n_words long, text_id long"), f"{folder}/documents")
+    documents = stored(texts.mapInArrow(describe, "doc_id long, key long, n_words long, text_id long"), f"{folder}/documents")
     marks = items.where("kind = 0").select("hash").distinct()
     prints = texts.select("text").mapInArrow(fingerprints, "text_id long, at int, hash long")
     hits = prints.join(marks, "hash").groupBy("text_id").agg(F.collect_set("at").alias("hits"))
     hits = stored(hits, f"{folder}/hits")
-    first = documents.join(hits, "text_id").groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
+    first = documents.join(hits, "text_id").groupBy("text_id").agg(F.min("key").alias("key"))
     near = stored(hits.join(first, "text_id"), f"{folder}/near")
-    around = texts.join(near, "doc_id").select("text", "text_id", "hits")
+    around = texts.join(near, "key").select("text", "text_id", "hits")
     around = around.mapInArrow(extend, "text_id long, start int, length int, hash long")
     passages = around.join(items.where("kind = 1"), ["length", "hash"]).select("text_id", "start", "length", "item_id")
-    return documents, stored(passages.distinct(), f"{folder}/passages")
+    return documents.drop("key"), stored(passages.distinct(), f"{folder}/passages")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, **columns: str) -> DataFrame:

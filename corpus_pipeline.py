@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.benchmark_overlap import contamination
@@ -21,15 +21,28 @@ from cohortlens.llm.similar_documents import Threshold, link_documents
 from cohortlens.session import read_table, run_dir
 
 
-def _among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is in ``ids``; rows without an id stay."""
-    chosen = ids.where("doc_id is not null").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.where("doc_id is null").unionByName(docs.join(chosen, F.col("doc_id") == F.col("_id"), "left_semi"))
+def _without_rejected(docs: DataFrame, judged: DataFrame, keep: Column) -> DataFrame:
+    """Rows of ``docs``, but for ids of which ``judged`` keeps no row; rows without an id stay.
+
+    The rejected ids are stored first, so that a short list needs no shuffle of texts.
+    """
+    ids = judged.where("doc_id is not null").groupBy("doc_id").agg(F.bool_or(keep).alias("keep"))
+    rejected = stored(ids.where("not keep").select("doc_id"), run_dir(docs.sparkSession, "rejected_documents"))
+    return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")
+
+
+def _once(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of those that have the same id and text."""
+    key = F.xxhash64("doc_id", "text").alias("_row_key")
+    repeated = stored(docs.groupBy(key).count().where("count > 1").select("_row_key"), run_dir(docs.sparkSession, "repeated_rows"))
+    keyed = docs.select("*", key)
+    single = keyed.join(repeated, "_row_key", "left_anti")
+    return single.unionByName(keyed.join(repeated, "_row_key", "left_semi").dropDuplicates(["_row_key"])).drop("_row_key")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their language and source."""
-    return _among(docs, judge_quality(docs).where("kept"))
+    return _without_rejected(docs, judge_quality(docs), F.col("kept"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -39,13 +52,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def one_of_each_kind(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its 5-word shingles: that with the smallest id."""
-    return _among(docs, link_documents(docs, words=5, threshold=Threshold(80, 100)).where("doc_id = component_id"))
+    """One document of each group that shares 80 % of its 5-word shingles: that with the smallest id.  Repeated rows go too."""
+    groups = link_documents(docs, words=5, threshold=Threshold(80, 100))
+    return _without_rejected(_once(docs), groups, F.col("doc_id") == F.col("component_id"))
 
 
 def unseen_in_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without a passage of ten words from a benchmark item."""
-    return _among(docs, contamination(docs, read_table(spark, base_dir, "benchmark"), span=10).where("not contaminated"))
+    found = contamination(docs, read_table(spark, base_dir, "benchmark"), span=10)
+    return _without_rejected(docs, found, ~F.col("contaminated"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -53,3 +53,5 @@ def test_empty_tables_and_clashing_columns(spark):
     items = docs.select("doc_id", "text").toDF("item_id", "text")
     assert {tuple(r)[:4] for r in contamination(docs, items).collect()} == {(1, 3, 3, 1), (None, 3, 3, 1)}
     assert contamination(docs.limit(0), items).collect() == []
+    alone = spark.createDataFrame([(None, "x a b c"), (None, "y a b c z"), (7, "x y")], "doc_id long, text string")
+    assert {tuple(r)[:4] for r in contamination(alone, items).collect()} == {(None, 4, 3, 1), (None, 5, 3, 1), (7, 2, 0, 0)}
