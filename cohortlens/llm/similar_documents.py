@@ -135,10 +135,34 @@ def slice_keys(docs: DataFrame, words: int, threshold: Threshold, id_col: str =
     return kept.mapInArrow(run, "slice_key long, set_id long, surplus int")
 
 
+def _shared_slices(batches):
+    """Distinct rows of the slices that several sets have; rows come sorted by slice and set.
+
+    The first and the last slice of a partition may have rows in another one too, so their rows stay.
+    """
+    held, held_shared = None, True  # unknown for the first row, so assumed
+    for batch in batches:
+        now = [column.to_numpy() for column in batch.columns]
+        if not len(now[0]):
+            continue
+        key, of, surplus = now if held is None else (np.concatenate(pair) for pair in zip(held, now))
+        new = np.append(True, (key[1:] != key[:-1]) | (of[1:] != of[:-1]))
+        key, of, surplus = key[new], of[new], surplus[new]
+        same = key[1:] == key[:-1]
+        keep = np.append(held_shared, same) | np.append(same, False)
+        yield pa.RecordBatch.from_arrays([pa.array(c[:-1][keep[:-1]]) for c in (key, of, surplus)], ["slice_key", "set_id", "surplus"])
+        held, held_shared = [key[-1:], of[-1:], surplus[-1:]], keep[-1]
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], ["slice_key", "set_id", "surplus"])
+
+
 def neighbourhoods(keys: DataFrame) -> DataFrame:
     """(set_id, region): sets connected by slices that are rare for both."""
-    shared = keys.groupBy("slice_key").agg(F.count("*").alias("n")).where("n > 1")
-    common = keys.join(shared, "slice_key").distinct()
+    # One shuffle of all slices; ranges over (slice, set) also cut through a common slice.
+    ranges = keys.repartitionByRange("slice_key", "set_id").sortWithinPartitions("slice_key", "set_id")
+    met = stored(ranges.mapInArrow(_shared_slices, keys.schema), run_dir(keys.sparkSession, "shared_slices"))
+    shared = met.groupBy("slice_key").agg(F.count("*").alias("n")).where("n > 1")
+    common = met.join(shared, "slice_key")
     # Of all slices of a set, the most frequent ones up to the surplus are left out.
     rank = F.row_number().over(Window.partitionBy("set_id", "surplus").orderBy(F.desc("n"), "slice_key"))
     rare = common.withColumn("rank", rank).where("rank > surplus").select("slice_key", "set_id")
