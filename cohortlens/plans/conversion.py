@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.plans.analysis import output_dir
-from cohortlens.session import read_table, spread
+from cohortlens.session import read_table, run_dir, spread
 from cohortlens.sources import documents as D
 from cohortlens.sources import sinks
 
@@ -64,7 +65,9 @@ def conversion_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def stem_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Uploads sharing folder and stem, with the format the corpus keeps."""
-    return D.stem_conflicts(_converted(spark, base))
+    uploads = _uploads(spark, base)
+    shared = D.shared_stems(uploads)
+    return D.stem_conflicts(D.convert_documents(D.decode_documents(uploads.join(shared, "path", "left_semi"))))
 
 
 def run_conversion(spark: SparkSession, uploads: DataFrame, out: str) -> dict[str, str]:
@@ -109,34 +112,36 @@ def incremental_convert(
     State lives in ``state_dir/batches/batch=<n>``: each batch is one Spark
     write, so it is either committed whole or absent.  A file is pending when
     its (path, modification_time) is not recorded; a newer version of a known
-    path is converted again and replaces the older rows.  ``max_batches``
-    stops early, as a crash after a committed batch would.
+    path is converted again and replaces the older rows.  Contents of pending
+    files are read from ``uploads`` once, dealt into batches in the shared work
+    folder.  ``max_batches`` stops early, as a crash after a committed batch would.
     """
-    listing = D.scan_documents(uploads).select("path", "modification_time")
     batches_dir = f"{state_dir}/batches"
+    version = ["path", "modification_time"]
+    pending = D.scan_documents(uploads).select(*version)
     try:
-        done = spark.read.parquet(batches_dir).select("path", "modification_time", "batch")
-        next_batch = (done.agg(F.max("batch")).first()[0] or 0) + 1
-    except Exception as exc:  # no committed batch yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER" not in str(exc):
+        done = spark.read.parquet(batches_dir)
+    except AnalysisException as exc:  # no committed batch yet
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        done = None
-        next_batch = 0
-    pending = listing if done is None else listing.join(
-        done.select("path", "modification_time"), ["path", "modification_time"], "left_anti"
-    )
-    n_pending = pending.count()
-    n_batches = max(1, math.ceil(n_pending / batch_files)) if n_pending else 0
-    bucket = F.pmod(F.xxhash64("path"), F.lit(n_batches)) if n_batches else F.lit(0)
-    pending = pending.withColumn("_bucket", bucket)
-    limit = n_batches if max_batches is None else min(n_batches, max_batches)
-    for i in range(limit):
-        todo = pending.where(F.col("_bucket") == i).select("path", "modification_time")
-        files = uploads.join(todo, ["path", "modification_time"], "left_semi")
-        rows = D.convert_documents(D.decode_documents(files)).select(*STATUS_COLUMNS, "modification_time")
-        rows.withColumn("batch", F.lit(next_batch + i)).write.mode("overwrite").parquet(
-            f"{batches_dir}/batch={next_batch + i}"
-        )
+        first_batch = 0
+    else:
+        first_batch = done.agg(F.max("batch")).first()[0] + 1 if not done.isEmpty() else 1
+        pending = pending.join(done.select(*version), version, "left_anti")
+    n_batches = math.ceil(pending.count() / batch_files)
+    if not first_batch:
+        n_batches = max(n_batches, 1)  # without uploads, one batch without rows
+    if not n_batches:
+        return incremental_status(spark, state_dir)
+    staged = f"{run_dir(spark, 'pending_uploads')}/files"
+    bucket = F.pmod(F.xxhash64("path"), F.lit(n_batches)).alias("bucket")
+    files = uploads.join(pending, version, "left_semi").select("*", bucket)
+    files.write.partitionBy("bucket").parquet(staged)
+    files = spark.read.schema(files.schema).parquet(staged)
+    for i in range(n_batches if max_batches is None else min(n_batches, max_batches)):
+        todo = files.where(F.col("bucket") == i).drop("bucket")
+        rows = D.convert_documents(D.decode_documents(todo)).select(*STATUS_COLUMNS, "modification_time")
+        rows.write.mode("overwrite").parquet(f"{batches_dir}/batch={first_batch + i}")
     return incremental_status(spark, state_dir)
 
 

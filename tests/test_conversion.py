@@ -1,16 +1,19 @@
 """Conversion statuses, corpus choice, restartable conversion and the text stream.
 
 Every document here is made up for the test: tiny DOCX archives and
-hand-written PDFs, plus deliberately corrupt and empty files.
+stand-ins for PDFs, plus deliberately corrupt and empty files.
 """
 
 import datetime
 import io
 import os
+import sys
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.functions.decoders import default_pdf_pages
 from cohortlens.plans import conversion, splitting, streams
 from cohortlens.sources import documents as D
 
@@ -32,17 +35,19 @@ def docx(*paragraphs):
 
 
 def pdf(pages):
-    objs = [b"<< /Type /Catalog /Pages 2 0 R >>"]
-    kids = " ".join(f"{3 + 2 * i} 0 R" for i in range(len(pages)))
-    objs.append(f"<< /Type /Pages /Kids [{kids}] /Count {len(pages)} >>".encode())
-    for i, text in enumerate(pages):
-        stream = f"BT /F1 12 Tf 72 712 Td ({text}) Tj ET".encode() if text else b""
-        objs.append(f"<< /Type /Page /Parent 2 0 R /Contents {4 + 2 * i} 0 R >>".encode())
-        objs.append(b"<< /Length %d >>\nstream\n" % len(stream) + stream + b"\nendstream")
-    out = b"%PDF-1.4\n"
-    for n, body in enumerate(objs, start=1):
-        out += b"%d 0 obj\n" % n + body + b"\nendobj\n"
-    return out + b"trailer\n<< /Root 1 0 R >>\n%%EOF\n"
+    return ("%PDF" + "\f".join(pages) + "%%EOF").encode()
+
+
+def pdf_reader():
+    """Stands in for a PDF reader: gives the pages of the files that ``pdf`` makes."""
+
+    def pages(data):
+        text = data.decode()
+        if not text.endswith("%%EOF"):
+            raise ValueError("truncated file")
+        return text[4:-5].split("\f")
+
+    return pages
 
 
 FILES = {
@@ -71,7 +76,7 @@ def uploads(spark, files=FILES, when=T0):
 
 
 def test_statuses(spark):
-    conv = D.convert_documents(D.decode_documents(uploads(spark)))
+    conv = D.convert_documents(D.decode_documents(uploads(spark), pdf_reader()))
     got = {r.path.split("/")[-1]: r for r in conv.collect()}
     assert set(got) == {p.split("/")[-1] for p in FILES if p.count("/") == 2 and not p.endswith(".txt")}
     status = {k: r.status for k, r in got.items()}
@@ -89,7 +94,7 @@ def test_statuses(spark):
 
 
 def test_corpus_keeps_docx_unless_it_failed(spark):
-    conv = D.convert_documents(D.decode_documents(uploads(spark)))
+    conv = D.convert_documents(D.decode_documents(uploads(spark), pdf_reader()))
     corpus = {r.student_file: r for r in D.corpus_choice(conv).collect()}
     assert corpus["a"].format == "docx" and corpus["a"].text == "from the docx version of a"
     assert corpus["b"].format == "pdf"
@@ -100,7 +105,7 @@ def test_corpus_keeps_docx_unless_it_failed(spark):
 
 
 def test_summary_counts(spark):
-    conv = D.convert_documents(D.decode_documents(uploads(spark)))
+    conv = D.convert_documents(D.decode_documents(uploads(spark), pdf_reader()))
     rows = {(r.format, r.status): (r.n, r.files) for r in D.conversion_summary(conv).collect()}
     assert rows[("docx", "failed")] == (2, ["b.docx", "bad.docx"])
     assert rows[("docx", "warned")] == (1, ["s1_exam.docx"])
@@ -131,6 +136,24 @@ def test_incremental_conversion_resumes_and_replaces(spark, scratch):
     assert len(final) == len(full)
 
 
+def test_incremental_conversion_without_uploads(spark, scratch):
+    state = os.path.join(scratch, "state")
+    assert conversion.incremental_convert(spark, uploads(spark).limit(0), state).collect() == []
+    assert conversion.incremental_convert(spark, uploads(spark).limit(0), state).collect() == []
+    assert conversion.incremental_convert(spark, uploads(spark), state).count() == 14
+
+
+def test_pdf_without_a_reader_fails_with_its_name(spark, monkeypatch):
+    monkeypatch.setitem(sys.modules, "pypdf", None)
+    read = default_pdf_pages()
+    with pytest.raises(ImportError, match="pypdf"):
+        read(pdf(["text"]))
+
+
+def test_shared_stems(spark):
+    assert {r.path.rsplit("/")[-1] for r in D.shared_stems(uploads(spark)).collect()} == {"a.pdf", "a.docx", "b.pdf", "b.docx"}
+
+
 def test_text_stream_equals_batch_split(spark, sf001):
     streamed = streams.stream_text_splitting(spark, sf001).collect()
     batch = splitting.answers(spark, sf001).collect()
