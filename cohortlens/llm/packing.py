@@ -77,7 +77,8 @@ class WordEncoder:
             new = set(words).difference(self.known)
             if new:
                 if len(self.known) + len(new) > CACHED_WORDS:
-                    self.known, new = {"": b""}, set(words)
+                    self.known = {"": b""}
+                    new = set(words).difference(self.known)
                 self._learn(new)
             yield b"".join(map(self.known.__getitem__, words))
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from cohortlens.llm import packing
 from cohortlens.llm.packing import WordEncoder, pack_documents, plan_sequences
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -44,6 +45,14 @@ def test_words_are_encoded_as_in_the_whole_text():
             assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_full_cache_starts_anew(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 8)
+    texts = ["one two\n\nthree", "four  five, six.\n", "\n\n", "one seven  eight nine\n"]
+    whole = Tokenizer.from_file(PATH)
+    for text, ids in zip(texts, WordEncoder(PATH).encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_and_places(spark):
     rng = random.Random(4)
     texts = [None, "", "word", "long " * 1000] + [" ".join(rng.choices(["alpha", "beta", "x"], k=rng.randint(0, 90))) for _ in range(300)]
