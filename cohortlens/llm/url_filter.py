@@ -2,9 +2,8 @@
 
 Site rules decide first.  Addresses without a rule are searched for vocabulary
 terms with one Aho-Corasick automaton; a term counts where it stands between
-characters that are not letters or digits.  One strict term, or soft terms
-whose weights together reach the limit, block the page; a soft term counts
-once however often it occurs.
+characters that are not letters or digits.  One strict term or several distinct
+soft terms block the page; a soft term counts once however often it occurs.
 """
 
 from __future__ import annotations
@@ -20,13 +19,12 @@ STRICT_TERMS = (
     "porn", "porno", "xxx", "hentai", "camgirls", "sexcam", "milf", "escorts", "onlinecasino", "warez",
     "keygen", "cracked-apk", "buy-followers", "fake-id", "payday-loans", "buy-viagra", "free-viagra",
 )
-# Terms that are harmless alone, with their weights.
-SOFT_TERMS = {
-    "adult": 1.0, "sex": 1.0, "sexy": 1.0, "nude": 1.0, "erotic": 1.0, "dating": 0.5, "casino": 1.0, "poker": 0.5,
-    "betting": 0.5, "jackpot": 0.5, "slots": 0.5, "gambling": 0.5, "viagra": 1.0, "cialis": 1.0, "pills": 0.5,
-    "pharmacy": 0.5, "torrent": 0.5, "crack": 0.5, "serial": 0.5, "hack": 0.5, "cheats": 0.5, "loans": 0.5,
-    "cheap": 0.5, "free": 0.5, "coupon": 0.5, "replica": 0.5, "followers": 0.5, "clickbait": 1.0, "spam": 1.0,
-}
+# Terms that are harmless alone.
+SOFT_TERMS = (
+    "adult", "sex", "sexy", "nude", "erotic", "dating", "casino", "poker", "betting", "jackpot", "slots", "gambling",
+    "viagra", "cialis", "pills", "pharmacy", "torrent", "crack", "serial", "hack", "cheats", "loans", "cheap", "free",
+    "coupon", "replica", "followers", "clickbait", "spam",
+)
 
 _FOLD = {c: c + 32 for c in range(65, 91)}
 
@@ -63,22 +61,22 @@ def _automaton(strict, soft):
     import ahocorasick
 
     terms = ahocorasick.Automaton()
-    for term, weight in {**soft, **dict.fromkeys(strict, None)}.items():
-        terms.add_word(term, (term, weight))
+    for term, is_strict in {**dict.fromkeys(soft, False), **dict.fromkeys(strict, True)}.items():
+        terms.add_word(term, (term, is_strict))
     terms.make_automaton()
     return terms
 
 
-def is_rejected(url: str, terms, limit: float) -> bool:
-    text, soft = url.translate(_FOLD), {}
-    for end, (term, weight) in terms.iter(text):
+def is_rejected(url: str, terms, limit: int) -> bool:
+    text, soft = url.translate(_FOLD), set()
+    for end, (term, is_strict) in terms.iter(text):
         start = end - len(term) + 1
         if (start and text[start - 1].isalnum()) or text[end + 1 : end + 2].isalnum():
             continue
-        if weight is None:
+        if is_strict:
             return True
-        soft[term] = weight
-    return sum(soft.values()) >= limit
+        soft.add(term)
+    return len(soft) >= limit
 
 
 def judge_urls(
@@ -86,16 +84,15 @@ def judge_urls(
     rules: list[SiteRule],
     strict=STRICT_TERMS,
     soft=SOFT_TERMS,
-    limit: float = 1.5,
+    limit: int = 2,
     id_col: str = "page_id",
     url_col: str = "url",
 ) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every row; ``verdict`` is allow or block.
 
     ``rule`` is null where the vocabulary decided.  A null address is allowed
-    and has an empty host and path.  ``soft`` maps terms to weights; ``limit``
-    above every weight asks for several distinct terms.  Other columns are not
-    read.
+    and has an empty host and path.  ``limit`` distinct terms of ``soft`` block a
+    page.  Other columns are not read.
     """
     by_host: dict[str, list[tuple[str, SiteRule]]] = {}
     for rule in rules:

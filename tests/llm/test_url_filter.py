@@ -15,6 +15,8 @@ CASES = {
     "http://essex.example.org/adults": ("essex.example.org", "/adults", None, "allow"),
     "http://a.org/sex/sex/sex": ("a.org", "/sex/sex/sex", None, "allow"),
     "http://a.org/sex/casino": ("a.org", "/sex/casino", None, "block"),
+    "http://cheap-pills.example.com/": ("cheap-pills.example.com", "/", None, "block"),
+    "http://cheap.example.com/cheap": ("cheap.example.com", "/cheap", None, "allow"),
     "ftp://a.org/x#y://z": ("a.org", "/x", None, "allow"),
 }
 
