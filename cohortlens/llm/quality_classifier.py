@@ -8,6 +8,7 @@ log-odds are averaged to score every document.
 
 from __future__ import annotations
 
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from cohortlens.llm.graphs import stored
 from cohortlens.llm.words import ALPHANUMERIC, Texts, hash_words, mix, row_blocks
 from cohortlens.session import run_dir
 
-WORD_BUCKETS, META_BUCKETS = 256, 64
+WORD_BUCKETS, META_BUCKETS = 256, 512
 # Bytes by what they are: letters, capitals, digits, white space, line breaks, stops, other ASCII, non-ASCII.
 _CLASSES = np.full(256, 6, np.int64)
 _CLASSES[97:123], _CLASSES[65:91], _CLASSES[48:58], _CLASSES[[9, 11, 12, 13, 32]] = 0, 1, 2, 3
@@ -53,7 +54,7 @@ def metadata_features(lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> np
     length = np.log1p(np.maximum(np.nan_to_num(n_chars.cast(pa.float64()).to_numpy(zero_copy_only=False)), 0)).astype(int)
     for row, (a, b, c) in enumerate(zip(lang.to_pylist(), source.to_pylist(), length.tolist())):
         for value in (f"lang {a}", f"source {b}", f"length {c}", f"both {a} {b}"):
-            out[row, int.from_bytes(value.encode()[-8:], "little") * 2654435761 % (1 << 32) * META_BUCKETS >> 32] = 1
+            out[row, zlib.crc32(value.encode()) * META_BUCKETS >> 32] = 1
     return out
 
 

@@ -1,6 +1,8 @@
 import random
 
-from cohortlens.llm.quality_classifier import score_quality, train_on
+import pyarrow as pa
+
+from cohortlens.llm.quality_classifier import metadata_features, score_quality, train_on
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -29,6 +31,14 @@ def test_held_out_accuracy(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_metadata_tells_values_of_equal_length_apart():
+    same = lambda value: pa.array([value] * 10)
+    numbered = pa.array([f"src{i}" for i in range(10)])
+    languages = pa.array(["en", "de", "fr", "es", "it", "pt", "nl", "sv", "pl", "cs"])
+    for columns in ((same("en"), numbered, same(50)), (languages, same("web"), same(50)), (same("en"), same("web"), pa.array([4**i for i in range(10)]))):
+        assert len({row.tobytes() for row in metadata_features(*columns)}) == 10
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None, None), (None, "", "en", "s", -5), (3, "x" * 3_000_000, "en", "s", 1)], SCHEMA)
     none = spark.createDataFrame([], "doc_id long, quality int")
