@@ -2,7 +2,8 @@
 
 Patterns find the well-known forms, which are always reported.  Every other
 token that could be a secret (long, with a digit) goes with its surroundings
-through a one-layer convolutional network.  The network is trained on labelled
+through a one-layer convolutional network, which slides over the whole token;
+its highest score counts.  The network is trained on labelled
 findings: the pattern findings of the corpus against ordinary long tokens.  Its
 scores are calibrated on held-out findings, and the threshold is the highest
 one that still recalls the wanted share of the held-out secrets.
@@ -11,6 +12,7 @@ one that still recalls the wanted share of the held-out secrets.
 from __future__ import annotations
 
 import re
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -31,8 +33,11 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 # A token with a digit among its first characters or later, and at least 16 in all.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
 
-# The network reads this many characters before the token and of the token.
-CONTEXT, TOKEN = 16, 32
+# At each place the network reads this many characters of the token and on either side.
+TOKEN, CONTEXT = 32, 16
+READ = TOKEN + 2 * CONTEXT
+# Places that are scored together, and characters of a finding that training may hold.
+PLACES, LEARNT = 4096, 512
 ALPHABET, WIDTH, FILTERS = 128, 5, 24
 
 
@@ -65,15 +70,16 @@ def other_candidates(text: str, known: list[Span]) -> list[Span]:
     return [s for s, k in zip(found, before) if k < 0 or reach[k] <= s.start]
 
 
-def window(text: str, span: Span) -> str:
-    """The fixed number of characters that the network reads."""
-    return text[max(0, span.value - CONTEXT) : span.value].rjust(CONTEXT) + text[span.value : span.end][:TOKEN].ljust(TOKEN)
+def passage(text: str, span: Span) -> str:
+    """The whole token between its surroundings, filled up so that the last place begins within the token's end."""
+    before, after = text[max(0, span.value - CONTEXT) : span.value], text[span.end : span.end + CONTEXT]
+    return (before.rjust(CONTEXT) + text[span.value : span.end] + after.ljust(2 * CONTEXT)).ljust(READ)
 
 
-def _codes(windows: list[str]) -> np.ndarray:
-    """Character codes, with one code for everything outside ASCII."""
-    codes = np.array([[min(ord(c), ALPHABET - 1) for c in w] for w in windows], dtype=np.int64)
-    return codes.reshape(-1, CONTEXT + TOKEN)
+def _codes(passages: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Character codes of all passages in a row, with one code for everything outside ASCII, and where each ends."""
+    codes = np.frombuffer("".join(passages).encode("utf-32-le"), "<u4")
+    return np.minimum(codes, ALPHABET - 1).astype(np.uint8), np.cumsum([len(p) for p in passages])
 
 
 class Network(NamedTuple):
@@ -91,33 +97,54 @@ class Network(NamedTuple):
     shift: float = 0.0
     threshold: float = 0.5
 
+    def _convolved(self, codes):
+        places = codes.shape[-1] - WIDTH + 1
+        return sum(self.filters[k][codes[..., k : k + places]] for k in range(WIDTH)) + self.bias
+
     def _maxima(self, codes):
-        places = codes.shape[1] - WIDTH + 1
-        total = sum(self.filters[k][codes[:, k : k + places]] for k in range(WIDTH)) + self.bias
+        total = self._convolved(codes)
         best = total.argmax(axis=1)
         return np.maximum(np.take_along_axis(total, best[:, None], axis=1)[:, 0], 0), best
 
-    def output(self, codes: np.ndarray) -> np.ndarray:
-        return np.concatenate([self._maxima(c)[0] @ self.weights + self.offset for c in np.array_split(codes, len(codes) // 512 + 1)])
-
-    def probability(self, windows: list[str]) -> np.ndarray:
-        return _logistic(self.scale * self.output(_codes(windows)) + self.shift) if windows else np.empty(0)
+    def output(self, passages: list[str]) -> np.ndarray:
+        """The highest output over all places of each passage."""
+        codes, ends = _codes(passages)
+        highest = np.full(len(passages), -np.inf)
+        for first in range(0, len(codes) - READ + 1, PLACES):
+            top, width = self._convolved(codes[first : first + PLACES + READ - 1]), 1
+            while width < READ - WIDTH + 1:  # maxima over ever more places, up to those read at once
+                step = min(width, READ - WIDTH + 1 - width)
+                top, width = np.maximum(top[:-step], top[step:]), width + step
+            place = np.arange(first, first + len(top))
+            of = np.searchsorted(ends, place, side="right")
+            within = place + READ <= ends[of]
+            np.maximum.at(highest, of[within], np.maximum(top[within], 0) @ self.weights + self.offset)
+        return highest
+
+    def probability(self, passages: list[str]) -> np.ndarray:
+        return _logistic(self.scale * self.output(passages) + self.shift)
 
 
 def _logistic(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(windows: list[str], secret: list[bool], recall: float = 0.98, epochs: int = 8, seed: int = 7) -> Network | None:
+def train(passages: list[str], secret: list[bool], recall: float = 0.98, epochs: int = 8, seed: int = 7) -> Network | None:
     """Fit on four fifths of the findings, calibrate and set the threshold on the rest.
 
+    Each epoch reads long findings at another place, chosen at random.  Every
+    secret also comes behind an ordinary token, as at the end of a path.
     Without at least ten findings of either label there is no network.
     """
     labels = np.array(secret, dtype=float)
     if min(labels.sum(), len(labels) - labels.sum()) < 10:
         return None
     rng = np.random.default_rng(seed)
-    codes, order = _codes(windows), rng.permutation(len(labels))
+    ordinary = [p[: -2 * CONTEXT][1 - TOKEN :] for p, y in zip(passages, secret) if not y]
+    passages = passages + [str(rng.choice(ordinary)) + rng.choice(list("/=_-")) + p[CONTEXT:] for p, y in zip(passages, secret) if y]
+    labels = np.append(labels, np.ones(len(passages) - len(labels)))
+    (codes, ends), order = _codes(passages), rng.permutation(len(labels))
+    sizes = np.diff(ends, prepend=0)
     held, fit = order[: len(order) // 5], order[len(order) // 5 :]
     filters = rng.normal(0, 0.1, (WIDTH, ALPHABET, FILTERS))
     bias, weights, offset = np.zeros(FILTERS), rng.normal(0, 0.3, FILTERS), 0.0
@@ -125,15 +152,16 @@ def train(windows: list[str], secret: list[bool], recall: float = 0.98, epochs:
         rate = 0.5 / (1 + epoch)
         for rows in np.array_split(rng.permutation(fit), len(fit) // 32 + 1):
             net = Network(filters, bias, weights, offset)
-            top, best = net._maxima(codes[rows])
+            read = codes[(ends[rows] - rng.integers(READ, sizes[rows] + 1))[:, None] + np.arange(READ)]
+            top, best = net._maxima(read)
             error = (_logistic(top @ weights + offset) - labels[rows]) / len(rows)
             back = error[:, None] * weights * (top > 0)
             weights, offset = weights - rate * (top.T @ error), offset - rate * error.sum()
             bias = bias - rate * back.sum(axis=0)
             for k in range(WIDTH):
-                np.add.at(filters[k], (np.take_along_axis(codes[rows], best + k, axis=1), np.arange(FILTERS)), -rate * back)
+                np.add.at(filters[k], (np.take_along_axis(read, best + k, axis=1), np.arange(FILTERS)), -rate * back)
     net = Network(filters, bias, weights, offset)
-    raw, truth, scale, shift = net.output(codes[held]), labels[held], 1.0, 0.0
+    raw, truth, scale, shift = net.output([passages[i] for i in held]), labels[held], 1.0, 0.0
     for _ in range(200):
         error = _logistic(scale * raw + shift) - truth
         scale, shift = scale - 0.1 * (error * raw).mean() - 0.001 * scale, shift - 0.1 * error.mean()
@@ -143,8 +171,15 @@ def train(windows: list[str], secret: list[bool], recall: float = 0.98, epochs:
     return net._replace(threshold=max(0.5, float(lowest)))
 
 
+def _learnt(text: str, span: Span) -> str:
+    """A finding's passage; of a very long one, a stretch at a place chosen by hash."""
+    whole = passage(text, span)
+    first = zlib.crc32(whole.encode()) % max(1, len(whole) - LEARNT + 1)
+    return whole[first : first + LEARNT]
+
+
 def labelled_findings(docs: DataFrame, rows: int, text_col: str = "text") -> tuple[list[str], list[bool]]:
-    """At most ``rows`` network windows of either label, chosen by hash from all texts.
+    """At most ``rows`` passages of either label, chosen by hash from all texts.
 
     Each finding also comes without its surroundings, so that the network does
     not rest on the words that the patterns look for.
@@ -155,10 +190,12 @@ def labelled_findings(docs: DataFrame, rows: int, text_col: str = "text") -> tup
             out = set()
             for text in batch.column(0).to_pylist():
                 known = pattern_spans(text)
-                out |= {(window(text, s), True) for s in known}
-                out |= {(window(text, s), False) for s in other_candidates(text, known)}
-            out = sorted(out | {(" " * CONTEXT + w[CONTEXT:], secret) for w, secret in out})
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in out], pa.string()), pa.array([y for _, y in out], pa.bool_())], ["text", "secret"])
+                for secret, spans in ((True, known), (False, other_candidates(text, known))):
+                    for s in spans:
+                        alone = text[s.value : s.end]
+                        out |= {(_learnt(text, s), secret), (_learnt(alone, Span(0, len(alone), s.kind, 0)), secret)}
+            out = sorted(out)
+            yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in out], pa.string()), pa.array([y for _, y in out], pa.bool_())], ["text", "secret"])
 
     found = docs.where(F.col(text_col).rlike("[0-9]")).select(F.col(text_col).alias("text")).mapInArrow(run, "text string, secret boolean")
     found = stored(found, run_dir(docs.sparkSession, "secret_findings"))
@@ -177,7 +214,7 @@ def scan_secrets(docs: DataFrame, network: Network | None, id_col: str = "doc_id
 
     def run(batches):
         for batch in batches:
-            spans, asked, windows = [], [], []
+            spans, asked, passages = [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 text = text or ""
                 known = pattern_spans(text)
@@ -185,9 +222,9 @@ def scan_secrets(docs: DataFrame, network: Network | None, id_col: str = "doc_id
                 if network:
                     for span in other_candidates(text, known):
                         asked.append((row, span))
-                        windows.append(window(text, span))
-            if windows:
-                for (row, span), p in zip(asked, network.probability(windows)):
+                        passages.append(passage(text, span))
+            if passages:
+                for (row, span), p in zip(asked, network.probability(passages)):
                     if p >= network.threshold:
                         spans[row].append(span)
             out = [[{"kind": s.kind, "start": s.start, "end": s.end} for s in sorted(row, key=lambda s: (s.start, KINDS.index(s.kind)))] for row in spans]
