@@ -1,5 +1,6 @@
 """Lines that stand, equal or with a few edits, earlier in the corpus are removed.
 
+Short lines, such as headers and footers, are removed where they are equal.
 Two lines within ``max_edits`` byte edits have one of ``max_edits + 1`` segments
 in common, at nearly the same place.  Each distinct line is cut into segments
 and looked up at the places where the segment of a line of its own or a smaller
@@ -42,6 +43,12 @@ def _lines(texts: Texts, first: int, last: int, min_bytes: int):
     return data, row[long], number[long], starts[long], ends[long]
 
 
+def _filled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether lines hold more than white space."""
+    seen = np.append(0, np.cumsum(data > 32))
+    return seen[ends] > seen[starts]
+
+
 def _segment(length, segments: int, i: int):
     """Start and length of segment ``i`` of a line of ``length`` bytes."""
     short, longer = length // segments, length % segments
@@ -244,9 +251,11 @@ def remove_repeated_lines(
 
     A line of at least ``min_bytes`` UTF-8 bytes is removed if an equal line, or
     one within ``max_edits`` byte edits, stands earlier: in a document with a
-    smaller id, or before it in the same one.  Shorter lines always stay.  Every
-    row stays, its text possibly empty; null texts stay null.  Rows without an
-    id come last; equal rows are one document.  Other columns are kept.
+    smaller id, or before it in the same one.  A shorter line is removed if an
+    equal one stands in an earlier document; repeats within one document, such
+    as refrains and brackets, are its own text.  Blank ones stay.  Every row
+    stays, its text possibly empty; null texts stay null.  Rows without an id
+    come last; equal rows are one document.  Other columns are kept.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "repeated_lines")
@@ -259,21 +268,28 @@ def remove_repeated_lines(
         for batch in batches:
             column = Texts.of(batch.column(2))
             for rows in row_blocks(column):
-                data, row, number, starts, ends = _lines(column, *rows, min_bytes)
-                at = pa.array(row + rows[0])
+                data, row, at, starts, ends = _lines(column, *rows, 1)
+                long = ends - starts >= min_bytes
+                counts = long | _filled(data, starts, ends)
+                row, at, starts, ends, long = row[counts], at[counts], starts[counts], ends[counts], long[counts]
+                ids = substring_hasher(data)(starts, ends)
+                # Equal short lines of one document share the place of the first, so they stay or go together.
+                _, first, same = np.unique(ids + mix(row.astype(np.uint64)), return_index=True, return_inverse=True)
+                number = np.where(long, at, at[first[same]])
+                of = pa.array(row + rows[0])
                 yield pa.RecordBatch.from_arrays(
-                    [signed(substring_hasher(data)(starts, ends)), batch.column(0).take(at), pa.array(number.astype(np.int32)), batch.column(1).take(at)],
-                    ["line_id", "doc", "number", "row_id"],
+                    [signed(ids), batch.column(0).take(of), pa.array(number.astype(np.int32)), batch.column(1).take(of), pa.array(at.astype(np.int32))],
+                    ["line_id", "doc", "number", "row_id", "at"],
                 )
 
-    found = stored(texts.mapInArrow(places, "line_id long, doc long, number int, row_id long"), f"{folder}/places")
+    found = stored(texts.mapInArrow(places, "line_id long, doc long, number int, row_id long, at int"), f"{folder}/places")
     first = found.groupBy("line_id").agg(F.min(F.struct("doc", "number", "row_id")).alias("first")).select("line_id", "first.*")
     first = stored(first, f"{folder}/first")
     close = near_repeats(texts, first, max_edits, min_bytes).withColumn("close", F.lit(True))
     keep = first.join(close, "line_id", "left").where("close is null").drop("close")
     keep = keep.withColumn("keep", F.lit(True))
     repeated = found.join(keep, ["line_id", "doc", "number", "row_id"], "left").where("keep is null")
-    repeated = stored(repeated.groupBy("row_id").agg(F.collect_set("number").alias("_repeated_lines")), f"{folder}/repeated")
+    repeated = stored(repeated.groupBy("row_id").agg(F.collect_set("at").alias("_repeated_lines")), f"{folder}/repeated")
     # Names of the caller's columns stay out of the join.
     whole = docs.select(row_id.alias("_row_id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
     joined = whole.join(repeated.withColumnRenamed("row_id", "_row_id"), "_row_id", "left")

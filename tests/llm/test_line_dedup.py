@@ -34,9 +34,9 @@ def test_banded_distance(max_edits):
 
 
 def brute_force(rows, max_edits, min_bytes):
-    lines = [(doc, n, line.encode()) for doc, text in rows if text for n, line in enumerate(text.split("\n")) if len(line.encode()) >= min_bytes]
-    lines.sort(key=lambda x: x[:2])
-    gone = set()
+    every = sorted((doc, n, line.encode()) for doc, text in rows if text for n, line in enumerate(text.split("\n")))
+    lines = [x for x in every if len(x[2]) >= min_bytes]
+    gone = {(doc, n) for doc, n, line in every if len(line) < min_bytes and line.strip() and any(o == line and d < doc for d, _, o in every)}
     for i, (doc, n, line) in enumerate(lines):
         if any(abs(len(line) - len(o)) <= max_edits and distance(line, o) <= max_edits for _, _, o in lines[:i]):
             gone.add((doc, n))
@@ -54,6 +54,14 @@ def test_equals_brute_force(spark):
     assert got == brute_force(rows, 2, 12)
 
 
+def test_short_lines_of_earlier_documents_go(spark):
+    footer = "All rights reserved."
+    texts = [f"{footer}\n}}\n}}\n \n\nfirst", f"second\n \n\n}}\n{footer}\n{footer}", f"Second\n{footer}", "first\n}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("second\n \n", 3), 2: ("Second", 1), 3: ("", 2)}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     line = "the same long line in every document, more or less"
     rows = [(1, line, 5, "k"), (1, line, 5, "k"), (None, line, 6, None), (2, line + "\nshort\nshort", None, "z")]
