@@ -133,19 +133,26 @@ def train(passages: list[str], secret: list[bool], recall: float = 0.98, epochs:
     """Fit on four fifths of the findings, calibrate and set the threshold on the rest.
 
     Each epoch reads long findings at another place, chosen at random.  Every
-    secret also comes behind an ordinary token, as at the end of a path.
+    secret also comes in the surroundings of an ordinary token, and behind one as
+    at the end of a path.
     Without at least ten findings of either label there is no network.
     """
     labels = np.array(secret, dtype=float)
     if min(labels.sum(), len(labels) - labels.sum()) < 10:
         return None
     rng = np.random.default_rng(seed)
-    ordinary = [p[: -2 * CONTEXT][1 - TOKEN :] for p, y in zip(passages, secret) if not y]
-    passages = passages + [str(rng.choice(ordinary)) + rng.choice(list("/=_-")) + p[CONTEXT:] for p, y in zip(passages, secret) if y]
+    ordinary = [p for p, y in zip(passages, secret) if not y]
+    secrets = [p[CONTEXT:] for p, y in zip(passages, secret) if y]
+    other = lambda: ordinary[rng.integers(len(ordinary))]
+    passages = passages + [other()[:CONTEXT] + p for p in secrets]
+    passages += [other()[: -2 * CONTEXT][1 - TOKEN :] + "/=_-"[rng.integers(4)] + p for p in secrets]
     labels = np.append(labels, np.ones(len(passages) - len(labels)))
-    (codes, ends), order = _codes(passages), rng.permutation(len(labels))
+    # All passages of one token are on the same side, so that held-out secrets are new to the network.
+    _, token = np.unique([p[CONTEXT : 2 * CONTEXT] for p in passages[: len(secret)]] + 2 * [p[:CONTEXT] for p in secrets], return_inverse=True)
+    part = rng.permutation(token.max() + 1)[token] * 5 <= token.max()
+    held, fit = np.flatnonzero(part), np.flatnonzero(~part)
+    codes, ends = _codes(passages)
     sizes = np.diff(ends, prepend=0)
-    held, fit = order[: len(order) // 5], order[len(order) // 5 :]
     filters = rng.normal(0, 0.1, (WIDTH, ALPHABET, FILTERS))
     bias, weights, offset = np.zeros(FILTERS), rng.normal(0, 0.3, FILTERS), 0.0
     for epoch in range(epochs):
@@ -166,9 +173,11 @@ def train(passages: list[str], secret: list[bool], recall: float = 0.98, epochs:
         error = _logistic(scale * raw + shift) - truth
         scale, shift = scale - 0.1 * (error * raw).mean() - 0.001 * scale, shift - 0.1 * error.mean()
     net = net._replace(scale=max(scale, 1e-3), shift=shift)
-    known = np.sort(_logistic(net.scale * raw[truth == 1] + net.shift))
-    lowest = known[int((1 - recall) * len(known))] if len(known) else 0.5
-    return net._replace(threshold=max(0.5, float(lowest)))
+    # The share is recalled of secrets as found, in other surroundings and behind other tokens.
+    way = np.repeat([0, 1, 2], [len(secret), len(secrets), len(secrets)])[held]
+    known = [np.sort(_logistic(net.scale * raw[(truth == 1) & (way == k)] + net.shift)) for k in range(3)]
+    lowest = min((scores[int((1 - recall) * len(scores))] for scores in known if len(scores)), default=0.5)
+    return net._replace(threshold=float(lowest))
 
 
 def _learnt(text: str, span: Span) -> str:
