@@ -33,7 +33,7 @@ RULES = (
     Rule("symbols_per_word", slack=0.1),
     Rule("capitals_per_char", slack=0.2),
     Rule("repeated_lines", slack=0.4),
-    Rule("repeated_words", slack=0.2),
+    Rule("repeated_words", slack=0.1),  # half the share that fails everywhere; spares one chance repeat
     Rule("chars_per_word", slack=6.0),
 )
 MEASURES = tuple(rule.measure for rule in RULES)

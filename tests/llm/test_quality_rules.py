@@ -54,6 +54,18 @@ def test_thresholds_follow_each_source(spark):
     assert sorted(i for i, keep in kept.items() if not keep) == [i for i in range(900) if i % 3 and i % 50 == 1]
 
 
+def test_repeated_words_are_judged_by_source(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(600):
+        words, form = prose(rng, 60), i % 2 == 0  # forms repeat a phrase, prose seldom does
+        phrase = " ".join(words.split(" ")[:5])
+        rows.append((i, f"{words} {phrase}" if form or i % 50 == 1 else words, "en", "forms" if form else "prose"))
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in judged)
+    assert sorted(r.doc_id for r in judged if not r.kept) == list(range(1, 600, 50))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert judge_quality(docs).collect() == []
