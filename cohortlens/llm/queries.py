@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,10 @@ from cohortlens.llm.secret_scan import labelled_findings, scan_secrets, train
 from cohortlens.llm.similar_documents import Threshold, link_documents
 from cohortlens.llm.token_counts import count_tokens
 from cohortlens.llm.url_filter import SiteRule, judge_urls
-from cohortlens.session import read_table
+from cohortlens.llm.vector_codes import compress_vectors
+from cohortlens.llm.vector_links import link_vectors
+from cohortlens.operators.ranking import null_safe_join
+from cohortlens.session import broadcast_if_small, read_table
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,3 +106,18 @@ def learnt_quality(spark: SparkSession, base_dir: str, label_rows: int = 6000, p
 def packed_sequences(spark: SparkSession, base_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], tokenizer))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings as codes of eight bytes, with their error and that of all vectors of the same label."""
+    coded, books = compress_vectors(read_table(spark, base_dir, "embeddings"), keep=("label",))
+    listed = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    errors = broadcast_if_small(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return null_safe_join(coded, errors, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256")
+    )
+
+
+def near_equal_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings of the same label with a cosine of at least 0.98."""
+    return link_vectors(read_table(spark, base_dir, "embeddings"), cosine=0.98)
