@@ -11,11 +11,12 @@ node is finished where it was found.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from cohortlens.llm.graphs import stored
 from cohortlens.llm.words import mix
@@ -213,7 +214,8 @@ def conversation_tree(
     folder = run_dir(turns.sparkSession, "conversation_tree")
     whole = stored(conversation_turns(turns, conversations, id_col, order_col, role_col, text_col), f"{folder}/sequences")
     distinct = whole.groupBy("turns", "sizes", "sequence").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-    laid = distinct.repartitionByRange("turns").sortWithinPartitions("turns").withColumn("part", F.spark_partition_id().cast("long"))
+    # A number of its own, as few bytes take long here.
+    laid = distinct.repartitionByRange(max(1, math.ceil(whole.count() / shard_rows)), "turns").sortWithinPartitions("turns").withColumn("part", F.spark_partition_id().cast("long"))
 
     def nodes(batches):
         number = 0

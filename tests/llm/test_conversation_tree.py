@@ -34,8 +34,8 @@ def with_members(nodes, whole):
     return {(*tuple(r)[:-1], tuple(sorted(convs[r.sequence])) if r.sequence is not None else ()) for r in nodes.collect()}
 
 
-@pytest.mark.parametrize(("shard_rows", "partitions"), [(10_000, 8), (1, 8), (3, 2), (7, 30)])
-def test_nodes_equal_brute_force(spark, shard_rows, partitions):
+@pytest.mark.parametrize("shard_rows", [10_000, 1, 3, 17])
+def test_nodes_equal_brute_force(spark, shard_rows):
     rng = random.Random(shard_rows)
     # Made-up turns: few different ones, so that many conversations begin alike.
     say = lambda: (rng.choice(["user", "assistant"]), rng.choice(["", "yes", "no", "é" * 5, "why?"]))
@@ -46,15 +46,9 @@ def test_nodes_equal_brute_force(spark, shard_rows, partitions):
     rows = [(conv, at, *turn) for conv, turns in conversations.items() for at, turn in enumerate(turns)]
     rng.shuffle(rows)
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", partitions)
-    try:
-        nodes, whole = conversation_tree(turns, spark.range(160).toDF("conv_id"), shard_rows=shard_rows)
-        found = nodes.count()
-        assert with_members(nodes, whole) == brute_force(conversations)
-        assert found == len(brute_force(conversations))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+    nodes, whole = conversation_tree(turns, spark.range(160).toDF("conv_id"), shard_rows=shard_rows)
+    want = brute_force(conversations)
+    assert with_members(nodes, whole) == want and nodes.count() == len(want)
 
 
 def test_double_array_finds_all_children_and_no_others():
