@@ -1,7 +1,7 @@
 """Lines that stand, equal or with a few edits, earlier in the corpus are removed.
 
-Short lines, such as headers and footers, are removed where they are equal.
-Two lines within ``max_edits`` byte edits have one of ``max_edits + 1`` segments
+Short lines are removed only as headers and footers: sentences that many
+documents begin or end with.  Brackets, keywords and refrains stay.  Two lines within ``max_edits`` byte edits have one of ``max_edits + 1`` segments
 in common, at nearly the same place.  Each distinct line is cut into segments
 and looked up at the places where the segment of a line of its own or a smaller
 length could stand.  Lines that meet in a segment are compared by a banded
@@ -10,12 +10,16 @@ bit-parallel edit distance, many pairs at a time.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from cohortlens.llm.graphs import stored
+from cohortlens.llm.graphs import free_name, stored
 from cohortlens.llm.words import Texts, mix, row_blocks, signed, substring_hasher
 from cohortlens.session import run_dir
 
@@ -24,6 +28,9 @@ COMPARED_BYTES = 1 << 24
 # Size of the bit table that tells which lines' texts are needed: 8 MB for any
 # corpus.  A fuller table lets more lines through, to be dropped in a join.
 WANTED_BITS = 1 << 26
+# A header or footer is a sentence: at least three words, or letters of a script
+# without spaces, then a mark that ends it.  Signs of code do not occur.
+SENTENCE = re.compile(r"[^={}<>;()\[\]_#$\\]*(\w\W+\w+\W+\w|[^\W\x00-\u2fff]{4})[^={}<>;()\[\]_#$\\]*[.!?。！？]\s*")
 
 
 def _lines(texts: Texts, first: int, last: int, min_bytes: int):
@@ -49,6 +56,31 @@ def _filled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return seen[ends] > seen[starts]
 
 
+def _headers_and_footers(data: np.ndarray, row: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Whether lines are short sentences and the first or last of their row, blank lines aside."""
+    filled = np.flatnonzero(_filled(data, starts, ends))
+    change = row[filled][1:] != row[filled][:-1]
+    found = np.zeros(len(row), dtype=bool)
+    if len(filled):
+        for k in np.union1d(filled[np.append(True, change)], filled[np.append(change, True)]):
+            if ends[k] - starts[k] < min_bytes:
+                found[k] = bool(SENTENCE.fullmatch(data[starts[k] : ends[k]].tobytes().decode("utf-8", "replace")))
+    return found
+
+
+@F.pandas_udf(StringType())
+def _without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
+    """Texts without the lines of these numbers; null stays null."""
+
+    def left(text, lines):
+        if text is None or lines is None:
+            return text
+        gone = set(lines.tolist())
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+
+    return pd.Series([left(*row) for row in zip(text, lines)], dtype=object)
+
+
 def _segment(length, segments: int, i: int):
     """Start and length of segment ``i`` of a line of ``length`` bytes."""
     short, longer = length // segments, length % segments
@@ -244,16 +276,20 @@ def remove_repeated_lines(
     docs: DataFrame,
     max_edits: int = 2,
     min_bytes: int = 40,
+    min_documents: int = 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``docs`` with repeated lines taken out of the text column, and the new column ``removed_lines``.
+    """``docs`` with repeated lines taken out of the text column, and their number as the last column.
+
+    That column is ``removed_lines``, with underscores added if ``docs`` has one
+    of that name.
 
     A line of at least ``min_bytes`` UTF-8 bytes is removed if an equal line, or
     one within ``max_edits`` byte edits, stands earlier: in a document with a
-    smaller id, or before it in the same one.  A shorter line is removed if an
-    equal one stands in an earlier document; repeats within one document, such
-    as refrains and brackets, are its own text.  Blank ones stay.  Every row
+    smaller id, or before it in the same one.  A shorter line is removed only as
+    a header or footer: a sentence that at least ``min_documents`` documents
+    have as their first or last line; the earliest of them keeps it.  Every row
     stays, its text possibly empty; null texts stay null.  Rows without an id
     come last; equal rows are one document.  Other columns are kept.
     """
@@ -270,19 +306,25 @@ def remove_repeated_lines(
             for rows in row_blocks(column):
                 data, row, at, starts, ends = _lines(column, *rows, 1)
                 long = ends - starts >= min_bytes
-                counts = long | _filled(data, starts, ends)
+                counts = long | _headers_and_footers(data, row, starts, ends, min_bytes)
                 row, at, starts, ends, long = row[counts], at[counts], starts[counts], ends[counts], long[counts]
                 ids = substring_hasher(data)(starts, ends)
-                # Equal short lines of one document share the place of the first, so they stay or go together.
+                # A header that is the footer too has the place of the first, so both stay or go.
                 _, first, same = np.unique(ids + mix(row.astype(np.uint64)), return_index=True, return_inverse=True)
-                number = np.where(long, at, at[first[same]])
+                number, header = np.where(long, at, at[first[same]]), np.zeros(len(row), bool)
+                header[first] = ~long[first]
                 of = pa.array(row + rows[0])
                 yield pa.RecordBatch.from_arrays(
-                    [signed(ids), batch.column(0).take(of), pa.array(number.astype(np.int32)), batch.column(1).take(of), pa.array(at.astype(np.int32))],
-                    ["line_id", "doc", "number", "row_id", "at"],
+                    [signed(ids), batch.column(0).take(of), pa.array(number.astype(np.int32)), batch.column(1).take(of)]
+                    + [pa.array(at.astype(np.int32)), pa.array(long), pa.array(header.astype(np.int32))],
+                    ["line_id", "doc", "number", "row_id", "at", "long", "header"],
                 )
 
-    found = stored(texts.mapInArrow(places, "line_id long, doc long, number int, row_id long, at int"), f"{folder}/places")
+    schema = "line_id long, doc long, number int, row_id long, at int, long boolean, header int"
+    found = stored(texts.mapInArrow(places, schema), f"{folder}/places")
+    short = found.where("not long")
+    shared = short.groupBy("line_id").agg(F.sum("header").alias("n")).where(F.col("n") >= min_documents)
+    found = found.where("long").union(short.join(shared, "line_id", "left_semi"))
     first = found.groupBy("line_id").agg(F.min(F.struct("doc", "number", "row_id")).alias("first")).select("line_id", "first.*")
     first = stored(first, f"{folder}/first")
     close = near_repeats(texts, first, max_edits, min_bytes).withColumn("close", F.lit(True))
@@ -293,8 +335,7 @@ def remove_repeated_lines(
     # Names of the caller's columns stay out of the join.
     whole = docs.select(row_id.alias("_row_id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
     joined = whole.join(repeated.withColumnRenamed("row_id", "_row_id"), "_row_id", "left")
-    text = F.col("_row")[text_col]
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_repeated_lines", i)), "\n")
-    new_text = F.when(F.col("_repeated_lines").isNull(), text).otherwise(left)
+    text, gone = F.col("_row")[text_col], F.col("_repeated_lines")
+    new_text = F.when(gone.isNull(), text).otherwise(_without_lines(F.when(gone.isNotNull(), text), gone))
     columns = [new_text.alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns]
-    return joined.select(*columns, F.coalesce(F.size("_repeated_lines"), F.lit(0)).alias("removed_lines"))
+    return joined.select(*columns, F.coalesce(F.size(gone), F.lit(0)).alias(free_name(docs, "removed_lines")))

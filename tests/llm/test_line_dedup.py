@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,7 @@ def test_banded_distance(max_edits):
 
 def brute_force(rows, max_edits, min_bytes):
     every = sorted((doc, n, line.encode()) for doc, text in rows if text for n, line in enumerate(text.split("\n")))
-    lines = [x for x in every if len(x[2]) >= min_bytes]
-    gone = {(doc, n) for doc, n, line in every if len(line) < min_bytes and line.strip() and any(o == line and d < doc for d, _, o in every)}
+    lines, gone = [x for x in every if len(x[2]) >= min_bytes], set()
     for i, (doc, n, line) in enumerate(lines):
         if any(abs(len(line) - len(o)) <= max_edits and distance(line, o) <= max_edits for _, _, o in lines[:i]):
             gone.add((doc, n))
@@ -54,20 +54,38 @@ def test_equals_brute_force(spark):
     assert got == brute_force(rows, 2, 12)
 
 
-def test_short_lines_of_earlier_documents_go(spark):
-    footer = "All rights reserved."
-    texts = [f"{footer}\n}}\n}}\n \n\nfirst", f"second\n \n\n}}\n{footer}\n{footer}", f"Second\n{footer}", "first\n}"]
+def test_headers_and_footers_of_many_documents_go(spark):
+    footer, few = "All rights reserved.", "Only two have this line."
+    texts = [f"text {i}\n\n{footer}\n " for i in range(5)] + [f"{footer}\n{footer}\nlast {footer}", f"in\n{footer}\nbetween", f"{few}\na", f"{few}\nb", "版权所有。\nc"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(docs).collect()}
-    assert got == {0: (texts[0], 0), 1: ("second\n \n", 3), 2: ("Second", 1), 3: ("", 2)}
+    got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(docs, min_documents=6).collect()}
+    want = {i: (t, 0) for i, t in enumerate(texts)} | {i: (f"text {i}\n\n ", 1) for i in range(1, 5)}
+    assert got == want | {5: (f"{footer}\nlast {footer}", 1)}
+    assert all(r.removed_lines == 0 for r in remove_repeated_lines(docs, min_documents=7).collect())
+
+
+def test_code_keeps_its_short_lines(spark):
+    python = "from typing import Any\n\ndef f{0}(x):\n    if x:\n        return 1\n    else:\n        return 0"
+    c = "#include <stdio.h>\nint f{0}(void) {{\n    for (;;) {{\n        break;\n    }}\n    return 1;\n}}"
+    texts = [code.format(i) for i in range(40) for code in (python, c)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == dict(enumerate(texts))
+
+
+def test_long_text_of_repeated_lines(spark):
+    line = "GET /index.html 200, again and again and again"
+    docs = spark.createDataFrame([(1, line), (2, "\n".join(["start", *[line] * 200_000, "end"]))], "doc_id long, text string")
+    started = time.monotonic()
+    assert {tuple(r) for r in remove_repeated_lines(docs).collect()} == {(1, line, 0), (2, "start\nend", 200_000)}
+    assert time.monotonic() - started < 60
 
 
 def test_odd_rows_and_clashing_columns(spark):
     line = "the same long line in every document, more or less"
     rows = [(1, line, 5, "k"), (1, line, 5, "k"), (None, line, 6, None), (2, line + "\nshort\nshort", None, "z")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, row_id long, key string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_id long, removed_lines string")
     got = remove_repeated_lines(docs)
-    assert got.columns == [*docs.columns, "removed_lines"]
+    assert got.columns == [*docs.columns, "removed_lines_"]
     assert sorted(map(str, got.collect())) == sorted(
         map(str, spark.createDataFrame([(1, line, 5, "k", 0)] * 2 + [(None, "", 6, None, 1), (2, "short\nshort", None, "z", 1)], got.schema).collect())
     )

@@ -4,6 +4,8 @@ import random
 import corpus_pipeline
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+# Names that the stages use for columns of their own.
+MORE = ", removed_lines int, row_key string, kept boolean, component_id long"
 
 
 def test_stages_take_out_what_they_should(spark, scratch):
@@ -19,7 +21,8 @@ def test_stages_take_out_what_they_should(spark, scratch):
     docs[54] = text(40) + "\n" + text(3000)  # longer than a sequence
     rows = [(i, t, "en", "web", len(t or "")) for i, t in docs.items()]
     rows += [rows[5], (None, text(70), None, None, None)]
-    spark.createDataFrame(rows, DOCUMENTS).repartition(3).write.parquet(os.path.join(scratch, "documents.parquet"))
+    rows = [(*row, 7, "k", False, 1) for row in rows]
+    spark.createDataFrame(rows, DOCUMENTS + MORE).repartition(3).write.parquet(os.path.join(scratch, "documents.parquet"))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
 
     placed = corpus_pipeline.run(spark, scratch).collect()
