@@ -36,3 +36,13 @@ def test_empty_tables(spark, scratch):
     spark.createDataFrame([], DOCUMENTS).write.parquet(os.path.join(scratch, "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
     assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+def test_only_the_result_stays_on_disk(spark, scratch):
+    folder = os.path.join(spark.conf.get("spark.checkpoint.dir").replace("file:", ""), "cohortlens")
+    stored = lambda: {os.path.join(d, f) for d, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
+    spark.createDataFrame([(i, f"{i} " + "one two three four " * 9, "en", "web", 9) for i in range(4)], DOCUMENTS).write.parquet(os.path.join(scratch, "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    before = stored()
+    result = corpus_pipeline.run(spark, scratch)
+    assert {f"file://{f}" for f in stored() - before} == {f.replace("file:/", "file:///", 1) if not f.startswith("file:///") else f for f in result.inputFiles()}
