@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,9 @@ TABLES = (
     "word_categories",
 )
 
+# Folders that run_dir has named and that go at the end of a temporary_run_dirs block.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_run_dirs", default=None)
+
 # Largest row count a side may have to be broadcast by an explicit hint.
 BROADCAST_MAX_ROWS = 200_000
 
@@ -90,7 +96,27 @@ def work_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the work folder for one run of ``job``."""
-    return f"{work_dir(spark)}/cohortlens/{job}/{uuid.uuid4().hex}"
+    folder = f"{work_dir(spark)}/cohortlens/{job}/{uuid.uuid4().hex}"
+    if (named := _temporary.get()) is not None:
+        named.append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_run_dirs(spark: SparkSession) -> Iterator[list[str]]:
+    """Delete the folders that :func:`run_dir` names within this block, at its end.
+
+    Gives the list of them; a folder taken from the list stays.
+    """
+    named: list[str] = []
+    outer = _temporary.set(named)
+    try:
+        yield named
+    finally:
+        _temporary.reset(outer)
+        for folder in named:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Every stage takes (spark, docs, base_dir) and returns a DataFrame; ``run``
 stores each result as Parquet in the shared work folder and hands it on.  All
-stages but the last return the columns of the documents table.
+stages but the last return the columns of the documents table.  Null and empty
+texts fail the quality rules; of repeated rows one is left after the near
+duplicates.  Rows without an id pass every stage, as nothing tells them apart.
 """
 
 from __future__ import annotations
@@ -13,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.benchmark_overlap import contamination
-from cohortlens.llm.graphs import stored
+from cohortlens.llm.graphs import free_name, stored
 from cohortlens.llm.line_dedup import remove_repeated_lines
 from cohortlens.llm.packing import pack_documents
 from cohortlens.llm.quality_rules import judge_quality
 from cohortlens.llm.similar_documents import Threshold, link_documents
-from cohortlens.session import read_table, run_dir
+from cohortlens.session import read_table, run_dir, temporary_run_dirs
 
 
 def _without_rejected(docs: DataFrame, judged: DataFrame, keep: Column) -> DataFrame:
@@ -33,11 +35,11 @@ def _without_rejected(docs: DataFrame, judged: DataFrame, keep: Column) -> DataF
 
 def _once(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of those that have the same id and text."""
-    key = F.xxhash64("doc_id", "text").alias("_row_key")
-    repeated = stored(docs.groupBy(key).count().where("count > 1").select("_row_key"), run_dir(docs.sparkSession, "repeated_rows"))
-    keyed = docs.select("*", key)
-    single = keyed.join(repeated, "_row_key", "left_anti")
-    return single.unionByName(keyed.join(repeated, "_row_key", "left_semi").dropDuplicates(["_row_key"])).drop("_row_key")
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    repeated = stored(keyed.groupBy(key).count().where("count > 1").select(key), run_dir(docs.sparkSession, "repeated_rows"))
+    single = keyed.join(repeated, key, "left_anti")
+    return single.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key])).drop(key)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -47,7 +49,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without lines that stand earlier in the corpus; those with nothing left go."""
-    left = remove_repeated_lines(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S")).drop("removed_lines")
+    left = remove_repeated_lines(docs)
+    left = left.where((F.col(left.columns[-1]) == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -78,8 +81,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All stages over the documents table of ``base_dir``."""
-    docs, folder = read_table(spark, base_dir, "documents"), run_dir(spark, "corpus_pipeline")
-    for number, (_, stage) in enumerate(STAGES):
-        docs = stored(stage(spark, docs, base_dir), f"{folder}/{number}")
+    """All stages over the documents table of ``base_dir``.
+
+    What a stage has stored is deleted once the next one's result is there.
+    """
+    docs, before = read_table(spark, base_dir, "documents"), []
+    for _, stage in STAGES:
+        with temporary_run_dirs(spark) as folders:
+            result = stage(spark, docs, base_dir)
+            kept = run_dir(spark, "corpus_pipeline")
+            docs = stored(result, kept)
+            folders.remove(kept)
+            folders += before
+            before = [kept]
     return docs
