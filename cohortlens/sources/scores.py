@@ -1,23 +1,28 @@
 """Score exports (CSV files written by the scoring program) to typed score rows.
 
-Exports of different assignments may order or name their columns
-differently, and one CSV read over several files aligns columns by position.
-So the reader groups files by their header line, reads each layout once with
-every column as a string, cleans the header names, turns the null tokens into
-NULL, types each column (integer when every value is whole, else double, else
-string) and unions the layouts by name.  The driver only sees header lines
-and one row of type flags per layout; the rows stay distributed.
+Exports of different assignments may order or name their columns differently.
+One pass over the files finds every header, executors clean the names, and the
+driver sees only the distinct column names.  A second pass reads all files with
+columns by position and picks each row's values by its own file's header, so any
+number of layouts is one plan.  Null tokens become NULL, and a column is typed
+by all its values: integer when every value is whole, else double, else string.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import csv
+import re
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from cohortlens.functions.naming import clean_names
+from cohortlens.functions import naming
+from cohortlens.functions.text import base_name
+from cohortlens.operators.scores import COHORT
+from cohortlens.session import broadcast_if_small, materialize
+from cohortlens.sources.texts import relative_to
 
 # Field values read as missing: empty, '.', 'NA' and 'NaN'.
 NULL_TOKENS = ("", ".", "NA", "NaN")
@@ -25,54 +30,62 @@ NULL_TOKENS = ("", ".", "NA", "NaN")
 # Columns that keep their text even when every value looks numeric.
 TEXT_COLUMNS = ("filename",)
 
+# Ship the name rules with the UDF itself, so executors need no installed package.
+cloudpickle.register_pickle_by_value(naming)
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    """Column names in the first line of a CSV file (parsed as CSV, so quotes work)."""
-    first = spark.read.option("header", "false").csv(path).limit(1).collect()
-    return [] if not first else [("" if v is None else v) for v in first[0]]
+
+def list_exports(spark: SparkSession, folder: str, assignments: DataFrame) -> DataFrame:
+    """Files in the folders '<course_code>_<term>' of the catalogue's cohorts, without reading them.
+
+    Output: path relative to ``folder``, modification_time, length, course_code
+    and term.  Only the catalogue tells where a course code ends, so folders of
+    other cohorts are left out.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    listed = files.select(relative_to(F.col("path"), folder).alias("path"), F.col("modificationTime").alias("modification_time"), "length")
+    cohorts = assignments.select(*COHORT, F.concat_ws("_", *COHORT).alias("_folder")).distinct()
+    name = F.element_at(F.split("path", "/"), -2)
+    return listed.where(F.contains("path", F.lit("/"))).withColumn("_folder", name).join(broadcast_if_small(cohorts), "_folder").drop("_folder")
+
+
+def export_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(source_path, names): the cleaned column names in each file's first line; files without one are left out."""
+
+    def names(header: pd.Series) -> pd.Series:
+        return header.map(lambda line: naming.clean_names(next(csv.reader([line]), [])))
+
+    lines = spark.read.text(paths).select(
+        "value", F.monotonically_increasing_id().alias("at"), F.col("_metadata.file_path").alias("source_path"), F.col("_metadata.file_block_start").alias("start")
+    )
+    first = lines.where("start = 0").groupBy("source_path").agg(F.min_by("value", "at").alias("header"))
+    return first.select("source_path", F.pandas_udf(names, "array<string>")("header").alias("names"))
 
 
 def _nulled(c: Column) -> Column:
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
-def _read_layout(spark: SparkSession, paths: list[str], header: list[str]) -> DataFrame:
-    names = clean_names(header)
-    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(len(header))])
-    raw = (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(paths)
-    )
-    rows = raw.select(
-        F.col("_metadata.file_path").alias("source_path"),
-        *[_nulled(F.col(f"_c{i}")).alias(n) for i, n in enumerate(names)],
-    )
+def _typed(rows: DataFrame, names: list[str]) -> list[Column]:
+    """Each column with the narrowest type that holds all its values; one aggregation judges all."""
     flags = []
     for n in names:
-        if n in TEXT_COLUMNS:
-            continue
-        as_double = F.col(n).try_cast("double")
+        value = F.col(n).try_cast("double")
         flags += [
-            F.max(F.col(n).isNotNull() & as_double.isNull()).alias(f"{n}__text"),
-            F.max(as_double.isNotNull() & (as_double != F.floor(as_double))).alias(f"{n}__frac"),
+            F.max(F.col(n).isNotNull() & value.isNull()).alias(f"{n}__text"),
+            F.max(value.isNotNull() & (value != F.floor(value))).alias(f"{n}__frac"),
             F.max(F.col(n).isNotNull()).alias(f"{n}__any"),
         ]
-    kinds = rows.agg(*flags).first() if flags else None
+    kinds = rows.agg(*flags).first() if flags else {}
     out = []
     for n in names:
-        if n in TEXT_COLUMNS or kinds is None or kinds[f"{n}__text"]:
+        value = F.col(n).try_cast("double")
+        if n in TEXT_COLUMNS or kinds[f"{n}__text"]:
             out.append(F.col(n))
         elif kinds[f"{n}__any"] and not kinds[f"{n}__frac"]:
-            out.append(F.col(n).try_cast("double").cast("long").alias(n))
+            out.append(value.cast("long").alias(n))
         else:
-            value = F.col(n).try_cast("double")
             out.append(F.nanvl(value, F.lit(None).cast("double")).alias(n))
-    return rows.select("source_path", *out)
+    return out
 
 
 def read_score_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -81,12 +94,34 @@ def read_score_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
     Columns are the cleaned header names (``Filename`` to ``filename``, ``WC``
     to ``wc``, ``BigWords`` to ``big_words``) plus ``source_path``; a column
     one export lacks is NULL for its rows.  ``segment`` and ``wc`` become
-    integers when all their values are whole, and NaN never survives.
+    integers when all their values are whole, and NaN never survives.  A field
+    may hold commas and quotes, but no line break, so large files are split.
     """
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        layouts.setdefault(tuple(_header(spark, p)), []).append(p)
-    frames = [_read_layout(spark, ps, list(h)) for h, ps in layouts.items() if h]
-    if not frames:
+    literal = [re.sub(r"([\[\]{}*?\\])", r"\\\1", p) for p in paths]  # names are no patterns
+    headers = materialize(export_headers(spark, literal)) if paths else None
+    found = [] if headers is None else headers.select(F.posexplode("names")).groupBy("col").agg(F.min("pos").alias("pos")).collect()
+    if not found:
         raise ValueError("no score export with a header line was given")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    names = [r["col"] for r in sorted(found, key=lambda r: (r["pos"], r["col"]))]
+    width = headers.agg(F.max(F.size("names"))).first()[0]
+    raw = (
+        spark.read.schema(", ".join(f"_c{i} string" for i in range(width)))
+        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(literal)
+        .select(F.col("_metadata.file_path").alias("source_path"), F.array(*(F.col(f"_c{i}") for i in range(width))).alias("_values"))
+    )
+    placed = raw.join(broadcast_if_small(headers), "source_path")
+    place = lambda name: F.nullif(F.array_position("names", F.lit(name)), F.lit(0)).cast("int")
+    rows = placed.select("source_path", *(_nulled(F.try_element_at("_values", place(n))).alias(n) for n in names))
+    return rows.select("source_path", *_typed(rows, names))
+
+
+def chosen_export_rows(spark: SparkSession, folder: str, matches: DataFrame) -> DataFrame:
+    """Score rows of the exports that ``matches`` chose from the listing of ``folder``; other files are not read."""
+    chosen = [r.path for r in matches.where("path is not null").select("path").distinct().collect()]  # at most one per assignment
+    if not chosen:
+        raise ValueError("no score rows found for any assignment")
+    rows = read_score_exports(spark, [f"{folder.rstrip('/')}/{path}" for path in chosen])
+    # Names that only the catalogue may give.
+    rows = rows.drop(*(c for c in matches.columns if c != "path"), "source_file", "segment_count")
+    return rows.withColumn("source_path", relative_to(F.col("source_path"), folder))

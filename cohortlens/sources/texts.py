@@ -40,6 +40,13 @@ def scan_text_corpus(files: DataFrame) -> DataFrame:
     )
 
 
+def relative_to(path, folder: str):
+    """``path`` without the leading ``folder``, whatever scheme and authority either has."""
+    root = urlparse(folder.rstrip("/")).path
+    # Optional scheme and authority, then the folder's own path, quoted.
+    return F.regexp_replace(path, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?\Q" + root + r"/\E", "")
+
+
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file under ``folder`` as ``path, modification_time, length, content``.
 
@@ -47,12 +54,9 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     ``texts/<course>/<name>.txt``), so the course-folder rules apply.
     ``binaryFile`` skips files whose names start with '_' or '.'.
     """
-    root = urlparse(folder.rstrip("/")).path
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    # Optional scheme and authority, then the folder's own path, quoted.
-    prefix = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?\Q" + root + r"/\E"
     return files.select(
-        F.regexp_replace(F.col("path"), prefix, "").alias("path"),
+        relative_to(F.col("path"), folder).alias("path"),
         F.col("modificationTime").alias("modification_time"),
         "length",
         "content",
