@@ -294,10 +294,10 @@ def accumulated_table(tagged: DataFrame) -> DataFrame:
     return submissions_table(accumulate_segments(tagged))
 
 
-def submissions_table(acc: DataFrame) -> DataFrame:
+def submissions_table(acc: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Table 01: accumulated, pseudonymised submissions with composites, ids removed."""
     named = pseudonymize(acc)
-    metrics = [m for m in SCORE_METRICS if m in acc.columns]
+    metrics = metrics if metrics is not None else [m for m in SCORE_METRICS if m in acc.columns]
     return add_composites(drop_identifiers(named)).select(
         *TAG_COLUMNS[:3],
         "assignment_name",

@@ -239,6 +239,42 @@ def questions_found(docs: DataFrame, first: int = 1, last: int = 7) -> DataFrame
     )
 
 
+def explain_stops(corpus: DataFrame, text_col: str = "text", first: int = 1, last: int = 7) -> DataFrame:
+    """For each document whose answers end before question ``last``, the line that probably explains it.
+
+    Output: path, student_file, last_question (0 if none), reason, line_no and
+    line.  Only lines after the last answer's marker are searched.  Reasons, the
+    first that holds: 'rejected_marker', a line starts with the expected number
+    but not as a marker does; 'skipped_number', a marker has a later number;
+    'text_ends', neither, which has no line.
+    """
+    expected, nothing = F.col("_last") + 1, F.lit(None).cast("struct<line_no:int,line:string>")
+    rest = F.filter("_lines", lambda x: x.keep & (x.line_no > F.col("_from")))
+    # The number at the start, perhaps after a zero; '' if none or a longer number stands there.
+    opening = lambda line: F.regexp_extract(line, rf"(?U)^{WS}*0?([0-9])(?![0-9])", 1)
+    plain = lambda x: F.struct(x.line_no.alias("line_no"), x.line.alias("line"))
+    rejected = F.filter(rest, lambda x: (opening(x.line) == expected.cast("string")) & marker(x.line).isNull())
+    later = F.filter("_candidates", lambda c: (c.line_no > F.col("_from")) & (c.number > expected) & (c.number <= last))
+    skipped = let(F.try_element_at(later, F.lit(1)), lambda c: F.when(c.isNotNull(), plain(F.element_at("_lines", c.line_no + 1))))
+
+    def explained(bad: Column) -> Column:
+        reason = lambda name, at: F.struct(F.lit(name).alias("reason"), at.line_no.alias("line_no"), at.line.alias("line"))
+        return F.when(bad.isNotNull(), reason("rejected_marker", bad)).otherwise(
+            let(skipped, lambda c: F.when(c.isNotNull(), reason("skipped_number", c)).otherwise(reason("text_ends", nothing)))
+        )
+
+    docs = (
+        corpus.withColumn("_lines", lines_array(F.col(text_col)))
+        .withColumn("_candidates", candidates(F.col("_lines")))
+        .withColumn("_end", F.try_element_at(boundaries(F.col("_candidates"), first, last), F.lit(-1)))
+        .withColumn("_last", F.coalesce("_end.number", F.lit(first - 1)))
+        .withColumn("_from", F.coalesce("_end.line_no", F.lit(-1)))
+    )
+    found = let(F.try_element_at(rejected, F.lit(1)), explained)
+    unfinished = F.when(F.col("_last") < last, F.array(found))
+    return inline_rows(docs, ["path", "student_file", F.col("_last").cast("int").alias("last_question")], unfinished, "reason")
+
+
 def question_sort_key(question: Column) -> Column:
     """First run of ASCII digits in a label as an integer; 9999 when there is none."""
     digits = F.regexp_substr(question, F.lit("[0-9]+"))

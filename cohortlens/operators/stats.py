@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.distributions import chi2_upper, normal_two_sided, t_two_sided
 from cohortlens.operators.ranking import exact_quantiles, midranks, null_safe_join, running_counts
 from cohortlens.operators.scores import ANALYSED_METRICS, BASE_METRICS, COMPOSITES, metric_label
+from cohortlens.session import materialize
 
 ASSIGNMENT = ["assignment_order", "assignment_name", "short_name", "due_date"]
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -57,6 +58,13 @@ def describe_metrics(long: DataFrame, by: list[str] | None = None, group: list[s
     )
 
 
+def assignment_means(long: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``mean`` per (by, assignment, metric), for profiles that need no other statistic."""
+    keys = (by or []) + ASSIGNMENT + ["metric"]
+    means = long.groupBy(*keys).agg(F.avg("value").alias("mean"))
+    return means.select(*keys, metric_label(F.col("metric")).alias("metric_label"), "mean")
+
+
 def approx_describe_metrics(long: DataFrame, by: list[str] | None = None, accuracy: int = 10_000) -> DataFrame:
     """``describe_metrics`` with approximate quartiles (rank error at most n / accuracy)."""
     keys = (by or []) + ASSIGNMENT + ["metric"]
@@ -83,7 +91,7 @@ def approx_describe_metrics(long: DataFrame, by: list[str] | None = None, accura
     )
 
 
-def zscore_profile(described: DataFrame, by: list[str] | None = None) -> DataFrame:
+def zscore_profile(means: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Add ``z_mean``: the assignment mean standardised within (by, metric) by the
     unweighted mean and sample SD of the means; NULL when that SD is NULL or 0.
 
@@ -92,7 +100,28 @@ def zscore_profile(described: DataFrame, by: list[str] | None = None) -> DataFra
     w = Window.partitionBy(*(by or []), "metric")
     m = F.avg("mean").over(w)
     s = F.stddev_samp("mean").over(w)
-    return described.withColumn("z_mean", F.when(s > 0, (F.col("mean") - m) / s))
+    return means.withColumn("z_mean", F.when(s > 0, (F.col("mean") - m) / s))
+
+
+def student_progress(long: DataFrame, by: list[str]) -> DataFrame:
+    """Per (by, student, metric): mean and trend of the student's values relative to the class.
+
+    A student's value for an assignment is the mean over their submissions; the
+    class mean of those values is taken off, as assignments differ in how they
+    score.  ``slope`` is by assignment order, NULL with fewer than 2 orders.
+    """
+    task = [*by, "assignment_order", "assignment_name", "metric"]
+    own = materialize(long.groupBy(*task, "anon_student_id").agg(F.avg("value").alias("value")))
+    classes = own.groupBy(*task).agg(F.avg("value").alias("class_mean"))
+    relative = null_safe_join(own, classes, task).withColumn("relative", F.col("value") - F.col("class_mean"))
+    order = F.col("assignment_order").cast("double")
+    progress = relative.groupBy(*by, "anon_student_id", "metric").agg(
+        F.count(F.lit(1)).alias("n_assignments"),
+        F.avg("relative").alias("mean_relative"),
+        F.regr_slope("relative", order).alias("slope"),
+        (F.min(order) < F.max(order)).alias("several"),
+    )
+    return progress.withColumn("slope", F.when(F.col("several"), F.col("slope"))).drop("several")
 
 
 def assignment_coverage(accumulated: DataFrame) -> DataFrame:
@@ -373,13 +402,13 @@ def correlation_matrix(wide: DataFrame, metrics: list[str] | None = None) -> Dat
     )
 
 
-def mean_profile(described: DataFrame, family: str = "both") -> DataFrame:
+def mean_profile(means: DataFrame, family: str = "both") -> DataFrame:
     """Assignment means per metric for the base family, the composites or both."""
     families = {"base": BASE_METRICS, "composite": list(COMPOSITES), "both": BASE_METRICS + list(COMPOSITES)}
     if family not in families:
         raise ValueError("family must be 'base', 'composite' or 'both'")
     fam = F.when(F.col("metric").isin(BASE_METRICS), "base").otherwise("composite")
-    return described.where(F.col("metric").isin(families[family])).select(
+    return means.where(F.col("metric").isin(families[family])).select(
         fam.alias("family"), "assignment_order", "short_name", "metric", "metric_label", "mean"
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import scores as S
 from cohortlens.operators import stats as T
 from cohortlens.session import materialize, read_table, work_dir
+from cohortlens.sources.scores import COUNT_COLUMNS, chosen_export_rows, list_exports
 
 
 # ---------------------------------------------------------------- building blocks
@@ -51,8 +52,9 @@ def _long(spark: SparkSession, base: str) -> DataFrame:
     return S.melt_metrics(_table01(spark, base))
 
 
-def _describe(spark: SparkSession, base: str) -> DataFrame:
-    return T.describe_metrics(_long(spark, base))
+def _unnamed(spark: SparkSession, base: str) -> DataFrame:
+    """Long rows without pseudonyms, for statistics that do not tell students apart."""
+    return S.melt_metrics(S.add_composites(_accumulated(spark, base)))
 
 
 # ---------------------------------------------------------------- file matching
@@ -225,7 +227,7 @@ def assignment_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def describe_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Table 02: descriptive statistics per assignment and metric, all cohorts together."""
-    return _describe(spark, base)
+    return T.describe_metrics(_long(spark, base))
 
 
 def describe_metrics_by_cohort(spark: SparkSession, base: str) -> DataFrame:
@@ -244,14 +246,13 @@ def approx_describe_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def zscore_profile(spark: SparkSession, base: str) -> DataFrame:
     """Table 06 columns: assignment means standardised within each metric."""
-    z = T.zscore_profile(_describe(spark, base))
+    z = T.zscore_profile(T.assignment_means(_unnamed(spark, base)))
     return z.select("assignment_order", "assignment_name", "metric", "mean", "z_mean")
 
 
 def zscore_profile_by_cohort(spark: SparkSession, base: str) -> DataFrame:
     """Assignment means standardised within each cohort and metric."""
-    d = T.describe_metrics(_long(spark, base), by=S.COHORT)
-    z = T.zscore_profile(d, by=S.COHORT)
+    z = T.zscore_profile(T.assignment_means(_unnamed(spark, base), by=S.COHORT), by=S.COHORT)
     return z.select(*S.COHORT, "assignment_order", "metric", "mean", "z_mean")
 
 
@@ -298,6 +299,11 @@ def pairwise_wilcoxon_by_cohort(spark: SparkSession, base: str) -> DataFrame:
     return T.pairwise_wilcoxon(_long(spark, base), by=S.COHORT)
 
 
+def student_progress(spark: SparkSession, base: str) -> DataFrame:
+    """Each student's mean and trend relative to the class, per metric."""
+    return T.student_progress(_long(spark, base), by=S.COHORT)
+
+
 def correlation_long_by_cohort(spark: SparkSession, base: str) -> DataFrame:
     """The metric correlation square of each cohort as long rows."""
     return T.correlation_long(_table01(spark, base), by=S.COHORT)
@@ -315,7 +321,7 @@ def correlation_long(spark: SparkSession, base: str) -> DataFrame:
 
 def mean_profile(spark: SparkSession, base: str, family: str = "both") -> DataFrame:
     """Assignment means per metric family, in order."""
-    return T.mean_profile(_describe(spark, base), family)
+    return T.mean_profile(T.assignment_means(_unnamed(spark, base)), family)
 
 
 def violin_density(spark: SparkSession, base: str) -> DataFrame:
@@ -367,7 +373,23 @@ def output_dir(spark: SparkSession, base: str, job: str) -> str:
 def run_analysis(
     spark: SparkSession, base: str, out: str, fmt: str = "parquet", strict: bool = False, workers: int = 4
 ) -> dict[str, str]:
-    """Run the analysis and write tables 00-07 under ``out``, replacing older outputs.
+    """Analyse the score tables of ``base`` (see :func:`write_analysis`)."""
+    return write_analysis(materialize(_matches(spark, base)), _segments(spark, base), out, fmt, strict, workers)
+
+
+def write_analysis(
+    matches: DataFrame,
+    segments: DataFrame,
+    out: str,
+    fmt: str = "parquet",
+    strict: bool = False,
+    workers: int = 4,
+    metrics: list[str] | None = None,
+) -> dict[str, str]:
+    """Analyse score rows and write tables 00-07 under ``out``, replacing older outputs.
+
+    ``metrics`` are the score columns that table 01 keeps and table 02
+    describes; by default the usual ones.
 
     Table 01 is written first and read back, so every statistic starts from
     the stored table instead of recomputing the accumulation.  Tables 02-05
@@ -377,13 +399,12 @@ def run_analysis(
     quarantine reason are kept out of the accumulation.  Neither they nor the
     id map are written; paths in table 00 are cut to base names.
     """
-    matches = materialize(_matches(spark, base))
+    spark = segments.sparkSession
     missing = S.missing_assignments(matches)
-    segments = _segments(spark, base)
     if strict:
         segments = S.quarantine(segments).where(F.col("reason").isNull()).drop("reason")
     tagged = S.validate_scores(S.tag_scores(segments, matches))
-    accumulated = materialize(S.accumulate_segments(tagged))
+    accumulated = materialize(S.accumulate_segments(tagged, metrics))
     paths: dict[str, str] = {}
 
     def save(no: str, name: str, df: DataFrame) -> DataFrame:
@@ -400,11 +421,12 @@ def run_analysis(
     lookup = matches.withColumn("path", F.col("file_name")).drop("file_name")
     save("00", "file_lookup", lookup)
     missing.write.mode("overwrite").parquet(f"{out}/missing_assignments")
-    table01 = save("01", "accumulated", S.submissions_table(accumulated))
+    table01 = save("01", "accumulated", S.submissions_table(accumulated, metrics))
     long = S.melt_metrics(table01)
+    every = long if metrics is None else S.melt_metrics(table01, [*metrics, *S.COMPOSITES])
 
     def descriptives_and_zscores() -> None:
-        described = save("02", "descriptives", T.describe_metrics(long).orderBy("metric", "assignment_order"))
+        described = save("02", "descriptives", T.describe_metrics(every).orderBy("metric", "assignment_order"))
         save("06", "zscores", T.zscore_profile(described))
 
     tasks = [
@@ -420,6 +442,24 @@ def run_analysis(
     return paths
 
 
+def analyse_export_folder(spark: SparkSession, folder: str, assignments: DataFrame, out: str) -> DataFrame:
+    """Analyse a folder of CSV score exports; returns each submission's value of every metric.
+
+    ``folder`` has one sub-folder '<course_code>_<term>' per cohort.  Every
+    numeric column of the chosen exports but segment and word count is a
+    metric.  Tables 00-07 go to ``out``, as well as the assignments without an
+    export; none of them names a student, a scored file or a full path.
+    """
+    matches = materialize(S.match_files(assignments, list_exports(spark, folder, assignments)))
+    rows = chosen_export_rows(spark, folder, matches)
+    metrics = [c for c, kind in rows.dtypes if kind == "double" and c not in COUNT_COLUMNS]
+    paths = write_analysis(matches, rows, out, metrics=metrics)
+    long = S.melt_metrics(spark.read.parquet(paths["01"]), [*metrics, *S.COMPOSITES])
+    return long.select(
+        *S.COHORT, "assignment_order", "assignment_name", "anon_student_id", "segment_count", "wc", "metric", "value"
+    )
+
+
 def analyse_cohort_scores(spark: SparkSession, base: str) -> DataFrame:
     """Whole analysis job; returns table 01 as written."""
     out = output_dir(spark, base, "analysis")

@@ -59,7 +59,7 @@ def flag_low_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def conversion_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Counts per format and status with the warned and failed file names."""
+    """Counts per format and status, and the reason for every warned or failed file."""
     return D.conversion_summary(_converted(spark, base))
 
 

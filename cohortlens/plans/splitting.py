@@ -98,6 +98,11 @@ def questions_found(spark: SparkSession, base: str) -> DataFrame:
     return G.questions_found(docs, FIRST_QUESTION, LAST_QUESTION)
 
 
+def explain_missing_questions(spark: SparkSession, base: str) -> DataFrame:
+    """Texts whose answers end before the last question, with the line that probably explains it."""
+    return G.explain_stops(normalized_corpus(_texts(spark, base)), "text", FIRST_QUESTION, LAST_QUESTION)
+
+
 def sort_questions(spark: SparkSession, base: str) -> DataFrame:
     """Answers in document order, then natural question order, with global positions."""
     rows = answers(spark, base).select(

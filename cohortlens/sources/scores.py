@@ -5,7 +5,7 @@ One pass over the files finds every header, executors clean the names, and the
 driver sees only the distinct column names.  A second pass reads all files with
 columns by position and picks each row's values by its own file's header, so any
 number of layouts is one plan.  Null tokens become NULL, and a column is typed
-by all its values: integer when every value is whole, else double, else string.
+by all its values: numbers when every value is one, else text.
 """
 
 from __future__ import annotations
@@ -19,16 +19,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import naming
-from cohortlens.functions.text import base_name
-from cohortlens.operators.scores import COHORT
+from cohortlens.operators.scores import COHORT, COMPOSITES
 from cohortlens.session import broadcast_if_small, materialize
 from cohortlens.sources.texts import relative_to
 
 # Field values read as missing: empty, '.', 'NA' and 'NaN'.
 NULL_TOKENS = ("", ".", "NA", "NaN")
 
-# Columns that keep their text even when every value looks numeric.
+# Columns that keep their text even when every value looks numeric, and those of whole numbers.
 TEXT_COLUMNS = ("filename",)
+COUNT_COLUMNS = ("segment", "wc")
+
+# Names that only the analysis itself may give to columns.
+DERIVED = ("source_file", "segment_count", "original_student_id", "anon_student_id", *COMPOSITES)
 
 # Ship the name rules with the UDF itself, so executors need no installed package.
 cloudpickle.register_pickle_by_value(naming)
@@ -48,6 +51,11 @@ def list_exports(spark: SparkSession, folder: str, assignments: DataFrame) -> Da
     return listed.where(F.contains("path", F.lit("/"))).withColumn("_folder", name).join(broadcast_if_small(cohorts), "_folder").drop("_folder")
 
 
+def _source_path() -> Column:
+    """Path of the file that a row comes from; Spark gives it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("source_path")
+
+
 def export_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     """(source_path, names): the cleaned column names in each file's first line; files without one are left out."""
 
@@ -55,7 +63,7 @@ def export_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
         return header.map(lambda line: naming.clean_names(next(csv.reader([line]), [])))
 
     lines = spark.read.text(paths).select(
-        "value", F.monotonically_increasing_id().alias("at"), F.col("_metadata.file_path").alias("source_path"), F.col("_metadata.file_block_start").alias("start")
+        "value", F.monotonically_increasing_id().alias("at"), _source_path(), F.col("_metadata.file_block_start").alias("start")
     )
     first = lines.where("start = 0").groupBy("source_path").agg(F.min_by("value", "at").alias("header"))
     return first.select("source_path", F.pandas_udf(names, "array<string>")("header").alias("names"))
@@ -66,25 +74,19 @@ def _nulled(c: Column) -> Column:
 
 
 def _typed(rows: DataFrame, names: list[str]) -> list[Column]:
-    """Each column with the narrowest type that holds all its values; one aggregation judges all."""
-    flags = []
-    for n in names:
-        value = F.col(n).try_cast("double")
-        flags += [
-            F.max(F.col(n).isNotNull() & value.isNull()).alias(f"{n}__text"),
-            F.max(value.isNotNull() & (value != F.floor(value))).alias(f"{n}__frac"),
-            F.max(F.col(n).isNotNull()).alias(f"{n}__any"),
-        ]
-    kinds = rows.agg(*flags).first() if flags else {}
+    """Each column as text, double or, for counts without fractions, integer; one aggregation judges all."""
+    numbers = {n: F.col(n).try_cast("double") for n in names if n not in TEXT_COLUMNS}
+    flags = [F.max(F.col(n).isNotNull() & x.isNull()).alias(f"{n}__text") for n, x in numbers.items()]
+    flags += [F.max(x != F.floor(x)).alias(f"{n}__fraction") for n, x in numbers.items() if n in COUNT_COLUMNS]
+    found = rows.agg(*flags).first() if flags else {}
     out = []
     for n in names:
-        value = F.col(n).try_cast("double")
-        if n in TEXT_COLUMNS or kinds[f"{n}__text"]:
+        if n not in numbers or found[f"{n}__text"]:
             out.append(F.col(n))
-        elif kinds[f"{n}__any"] and not kinds[f"{n}__frac"]:
-            out.append(value.cast("long").alias(n))
+        elif n in COUNT_COLUMNS and not found[f"{n}__fraction"]:
+            out.append(numbers[n].cast("long").alias(n))
         else:
-            out.append(F.nanvl(value, F.lit(None).cast("double")).alias(n))
+            out.append(F.nanvl(numbers[n], F.lit(None).cast("double")).alias(n))
     return out
 
 
@@ -94,7 +96,7 @@ def read_score_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
     Columns are the cleaned header names (``Filename`` to ``filename``, ``WC``
     to ``wc``, ``BigWords`` to ``big_words``) plus ``source_path``; a column
     one export lacks is NULL for its rows.  ``segment`` and ``wc`` become
-    integers when all their values are whole, and NaN never survives.  A field
+    integers when all their values are whole, other numbers double; NaN never survives.  A field
     may hold commas and quotes, but no line break, so large files are split.
     """
     literal = [re.sub(r"([\[\]{}*?\\])", r"\\\1", p) for p in paths]  # names are no patterns
@@ -108,7 +110,7 @@ def read_score_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
         spark.read.schema(", ".join(f"_c{i} string" for i in range(width)))
         .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(literal)
-        .select(F.col("_metadata.file_path").alias("source_path"), F.array(*(F.col(f"_c{i}") for i in range(width))).alias("_values"))
+        .select(_source_path(), F.array(*(F.col(f"_c{i}") for i in range(width))).alias("_values"))
     )
     placed = raw.join(broadcast_if_small(headers), "source_path")
     place = lambda name: F.nullif(F.array_position("names", F.lit(name)), F.lit(0)).cast("int")
@@ -122,6 +124,6 @@ def chosen_export_rows(spark: SparkSession, folder: str, matches: DataFrame) ->
     if not chosen:
         raise ValueError("no score rows found for any assignment")
     rows = read_score_exports(spark, [f"{folder.rstrip('/')}/{path}" for path in chosen])
-    # Names that only the catalogue may give.
-    rows = rows.drop(*(c for c in matches.columns if c != "path"), "source_file", "segment_count")
+    # The catalogue's names are taken, too.
+    rows = rows.drop(*(c for c in matches.columns if c != "path"), *DERIVED)
     return rows.withColumn("source_path", relative_to(F.col("source_path"), folder))

@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.operators import exam as X
 from cohortlens.operators import stats as T
+from cohortlens.operators.scores import SCORE_METRICS
 
 from test_stats import long_rows
 
@@ -142,3 +144,40 @@ def test_chart_by_cohort_equals_each_cohort_alone(spark, chart):
         for a, b in zip(mine, alone):
             assert a[:2] == b[:2]
             assert all(x == pytest.approx(y) for x, y in zip(a[2:], b[2:]))
+
+
+def test_exam_and_journal_categories_are_compared_by_student(spark):
+    """Made-up answers and journals of eight students; the eighth has no journal."""
+    exam_pct = {s: [10.0 * s, None, 10.0 * s + 4] for s in range(1, 9)}
+    scored = [(f"texts/C1_T1/s{s}_{i}.txt", 1, "tone", pct) for s, values in exam_pct.items() for i, pct in enumerate(values)]
+    scored += [("texts/C1_T1/sub/s1_x.txt", 1, "tone", 99.0), ("texts/C2_T1/s1_x.txt", 1, "tone", 99.0)]
+    journal = {s: [float((s * 5) % 7), float(s)] for s in range(1, 8)}
+    rows = [("C1", "T1", f"s{s}", name, value) for s, values in journal.items() for name, value in zip(("r1", "memo"), values)]
+    rows += [("C1", "T1", "s1", "other", 50.0), ("C1", "T1", "s2", "r1", None)]
+    metrics = [m for m in SCORE_METRICS if m != "tone"]
+    accumulated = spark.createDataFrame(rows, "course_code string, term string, original_student_id string, short_name string, tone double")
+    accumulated = accumulated.select("*", *(F.lit(None).cast("double").alias(m) for m in metrics))
+    sources = spark.createDataFrame([("C1", "T1", "Q1", "r1"), ("C1", "T1", "Q1", "memo"), ("C1", "T1", "Q2", "r1")], "course_code string, term string, question string, source string")
+    exam = X.exam_category_values(spark.createDataFrame(scored, "path string, question_no int, category string, pct double"), sources)
+    got = {(r.question, r.category): r for r in X.compare_categories(exam, X.journal_category_values(accumulated, sources), sources, ["tone", "cause"]).collect()}
+    assert set(got) == {(q, c) for q in ("Q1", "Q2") for c in ("tone", "cause")}
+    x = [10.0 * s + 2 for s in range(1, 8)]
+    y = [sum(journal[s]) / 2 for s in range(1, 8)]
+    assert got["Q1", "tone"].n == 7 and got["Q1", "tone"].r == pytest.approx(np.corrcoef(x, y)[0, 1])
+    assert 0 < got["Q1", "tone"].p < 1
+    assert tuple(got["Q2", "tone"])[4:] == (0, None, None) == tuple(got["Q1", "cause"])[4:]
+
+
+def test_spellings_of_a_student_are_one(spark):
+    schema = "course_code string, term string, id string"
+    sources = {
+        "n_texts": spark.createDataFrame([("C", "T", "Ána1"), ("C", "T", "Ána1"), ("C", "T", "bo")], schema),
+        "n_marks": spark.createDataFrame([("C", "T", " ána1\t"), ("D", "T", "ÁNA1")], schema),
+        "n_journals": spark.createDataFrame([("C", "T", "ÁNA1")], schema),
+    }
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in X.reconcile_ids(sources).collect()}
+    assert got == {
+        ("C", "T", "ána1"): (2, 1, 1, [" ána1\t", "ÁNA1", "Ána1"]),
+        ("C", "T", "bo"): (1, 0, 0, ["bo"]),
+        ("D", "T", "ána1"): (0, 1, 0, ["ÁNA1"]),
+    }

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.decoders import default_pdf_pages
 from cohortlens.plans import conversion, splitting, streams
+from cohortlens.plans.exam_batch import trace_uploads
 from cohortlens.sources import documents as D
 
 T0 = datetime.datetime(2024, 1, 1)
@@ -104,13 +105,44 @@ def test_corpus_keeps_docx_unless_it_failed(spark):
     assert conflicts == {"a": "docx", "b": "pdf"}
 
 
-def test_summary_counts(spark):
+def test_summary_counts_and_explains(spark):
     conv = D.convert_documents(D.decode_documents(uploads(spark), pdf_reader()))
-    rows = {(r.format, r.status): (r.n, r.files) for r in D.conversion_summary(conv).collect()}
-    assert rows[("docx", "failed")] == (2, ["b.docx", "bad.docx"])
-    assert rows[("docx", "warned")] == (1, ["s1_exam.docx"])
-    assert rows[("docx", "succeeded")][1] == []
-    assert sum(n for n, _ in rows.values()) == 14
+    rows = D.conversion_summary(conv).collect()
+    counts = {(r.format, r.status): r.n for r in rows if r.path is None}
+    details = [r for r in rows if r.path is not None]
+    assert counts[("docx", "failed")] == 2 and counts[("docx", "warned")] == 1 and sum(counts.values()) == 14
+    assert all(r.n == 1 and r.message for r in details)
+    for (fmt, status), n in counts.items():
+        assert sum((r.format, r.status) == (fmt, status) for r in details) == (0 if status == "succeeded" else n)
+    assert {r.path.split("/")[-1] for r in details if r.format == "docx"} == {"b.docx", "bad.docx", "s1_exam.docx"}
+
+
+def test_every_upload_has_an_outcome(spark, scratch):
+    all_seven = docx(*(f"Question {i}: answer number {i}" for i in range(1, 8)))
+    files = FILES | {
+        "submissions/c1/whole.docx": all_seven,
+        "submissions/c1/_whole.docx": all_seven,
+        "submissions/c1/.hidden": b"",
+        "submissions/c1/none": b"",
+        "submissions/c1/dot.": b"",
+        "submissions/top.docx": all_seven,
+    }
+    traced = trace_uploads(uploads(spark, files), os.path.join(scratch, "batch"), pdf_reader())
+    got = {r.path.removeprefix("submissions/c1/"): r for r in traced.collect()}
+    outcomes = {name: r.outcome for name, r in got.items()}
+    assert len(got) == len(files)
+    assert outcomes["sub/nested.docx"] == outcomes["submissions/top.docx"] == "subfolder"
+    assert outcomes["notes.txt"] == outcomes["none"] == outcomes["dot."] == outcomes[".hidden"] == "other_format"
+    assert (got["notes.txt"].format, got["none"].format, got["dot."].format, got[".hidden"].format) == ("txt", None, None, "hidden")
+    assert outcomes["bad.docx"] == outcomes["empty.pdf"] == outcomes["b.docx"] == "failed"
+    assert outcomes["a.pdf"] == "superseded" and outcomes["b.pdf"] == outcomes["a.docx"] == "no_answers"
+    assert got["text.pdf"].outcome == "incomplete" and got["text.pdf"].missing == [2, 3, 4, 5, 6, 7]
+    assert outcomes["whole.docx"] == outcomes["_whole.docx"] == "complete" and got["whole.docx"].missing == []
+    assert all(r.missing is None for r in got.values() if r.outcome in ("subfolder", "other_format", "failed", "superseded"))
+    assert all((r.status is None) == (r.outcome in ("subfolder", "other_format")) for r in got.values())
+    problems = spark.read.parquet(os.path.join(scratch, "batch", "problems")).collect()
+    assert {r.path for r in problems} == {r.path for r in got.values() if r.status in ("warned", "failed")}
+    assert all(r.message for r in problems)
 
 
 def test_incremental_conversion_resumes_and_replaces(spark, scratch):

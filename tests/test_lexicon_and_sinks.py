@@ -36,11 +36,13 @@ def test_score_with_lexicon_matches_brute_force(spark):
         3: "",
         4: "   \n\t ",
         5: "work working worker works; workshop",
+        6: "İstanbul is big",
     }
     entries = [
         ("animal", "cat"), ("animal", "cat*"), ("animal", "Cat"), ("animal", "cat"),
         ("misc", "the"), ("misc", "über"), ("misc", "can't"), ("misc", "42"),
-        ("work", "work*"), ("work", "worker"), ("all", "*"), ("empty", "zebra"),
+        ("work", "work*"), ("work", "worker"), ("all", "*"), ("all", "work*"), ("empty", "zebra"),
+        ("city", "i̇stan*"), ("city", "i̇stanb*"), ("city", "i̇stanbul"),
     ]
     df = spark.createDataFrame(list(texts.items()), "k int, text string")
     wl = spark.createDataFrame(entries, "category string, word string")

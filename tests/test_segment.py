@@ -244,3 +244,30 @@ def test_answers_of_composed_exams_are_recovered(spark):
         rows = G.explode_answers(G.split_documents(df, allow_skips=skips), ["path"]).collect()
         got = {(r.path, r.question_no): r.answer for r in rows}
         assert got == {(f"texts/c/doc{i}.txt", q): a for i, (_, answers) in enumerate(exams) for q, a in answers.items()}
+
+
+STOPS = [
+    ("Q1: a\nQ2: b\n3(a) c\n 4. d\n5 - e", (2, "rejected_marker", 2, "3(a) c")),
+    ("Q1: a\nQ3: b\nQ4: c\n  02 tail", (1, "rejected_marker", 3, "  02 tail")),
+    ("Q1: a\n2\nQ9: b\nQ5: c\nQ4: d", (1, "rejected_marker", 1, "2")),
+    ("Q1: a\n25 apples\nQ9: b\nQ5: c\nQ4: d", (1, "skipped_number", 3, "Q5: c")),
+    ("2 old\nQ1: a\n--- Page 2 ---\nno more", (1, "text_ends", None, None)),
+    ("1 first\nplain", (0, "rejected_marker", 0, "1 first")),
+    ("", (0, "text_ends", None, None)),
+    ("\n".join(f"Q{i}: x" for i in range(1, 8)) + "\n8 more", None),
+]
+
+
+def test_stops_are_explained(spark):
+    got = {r.student_file: tuple(r)[2:] for r in G.explain_stops(corpus(spark, [t for t, _ in STOPS])).collect()}
+    assert got == {f"doc{i}": want for i, (_, want) in enumerate(STOPS) if want}
+
+
+def test_explained_stops_agree_with_the_boundaries(spark, sf001):
+    ended = {r.path: r.n for r in splitting.split_strict(spark, sf001).groupBy("path").agg(F.max("question_no").alias("n")).collect()}
+    texts = {r.path for r in splitting.scan_text_corpus(spark, sf001).select("path").collect()}
+    got = {r.path: r for r in splitting.explain_missing_questions(spark, sf001).collect()}
+    assert {p: r.last_question for p, r in got.items()} == {p: ended.get(p, 0) for p in texts if ended.get(p, 0) < 7}
+    lines = {(r.path, r.line_no): r.line for r in splitting.text_lines(spark, sf001).collect()}
+    assert all(r.line == lines[r.path, r.line_no] for r in got.values() if r.line_no is not None)
+    assert len({r.reason for r in got.values()}) == 3

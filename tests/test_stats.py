@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import ranking as R
 from cohortlens.operators import scores as S
 from cohortlens.operators import stats as T
+from cohortlens.plans import analysis
 
 GROUPS = {"A": (1, [1, 2, 2, 4]), "B": (2, [2, 3, 5, 5]), "C": (3, [5, 6, 7, 9])}
 
@@ -269,3 +270,37 @@ def test_rank_tests_bear_millions_of_equal_values(spark):
     )
     assert T.kruskal_wallis(rows).first().kw_p == pytest.approx(1, abs=0.4)
     assert T.pairwise_wilcoxon(rows).first().p_fdr == pytest.approx(1, abs=0.4)
+
+
+def test_student_progress_against_plain_python(spark):
+    random.seed(3)
+    rows = [
+        ("C1", f"Student {s}", order, f"A{order}{'b' * (order == 3 and s % 2)}", metric, random.uniform(0, 9))
+        for s in range(6) for order in range(1, 5) for metric in ("tone", "cause") for _ in range(s % 3) if (s + order) % 4
+    ]
+    rows.append(("C2", "Student 1", 1, "A1", "tone", 4.0))
+    long = spark.createDataFrame(rows, "course string, anon_student_id string, assignment_order int, assignment_name string, metric string, value double")
+    own, classes, relative = {}, {}, {}
+    for course, student, order, name, metric, value in rows:
+        own.setdefault((course, order, name, metric, student), []).append(value)
+    for key, values in own.items():
+        classes.setdefault(key[:4], []).append(sum(values) / len(values))
+    for (course, order, name, metric, student), values in own.items():
+        mean = classes[course, order, name, metric]
+        relative.setdefault((course, student, metric), []).append((order, sum(values) / len(values) - sum(mean) / len(mean)))
+    got = {(r.course, r.anon_student_id, r.metric): r for r in T.student_progress(long, ["course"]).collect()}
+    assert set(got) == set(relative)
+    for key, points in relative.items():
+        x, y = zip(*points)
+        mx, my = sum(x) / len(x), sum(y) / len(y)
+        sxx = sum((a - mx) ** 2 for a in x)
+        assert got[key].n_assignments == len(points) and got[key].mean_relative == pytest.approx(my, abs=1e-9)
+        assert got[key].slope == (pytest.approx(sum((a - mx) * (b - my) for a, b in points) / sxx, abs=1e-9) if sxx else None)
+    assert got["C2", "Student 1", "tone"].mean_relative == 0
+
+
+def test_profiles_of_means_need_no_ranks(spark, sf001):
+    """Ranks and quantiles store an intermediate table, so plans without them read the submissions only."""
+    for profile in (analysis.zscore_profile, analysis.zscore_profile_by_cohort, analysis.mean_profile):
+        plan = profile(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "_range" not in plan and "cnt" not in plan
