@@ -14,6 +14,7 @@ P-values are computed after aggregation, on one row per test.
 from __future__ import annotations
 
 import itertools
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -227,50 +228,54 @@ def linear_trend(long: DataFrame, by: list[str] | None = None, x: str = "assignm
 
 
 def pairwise_wilcoxon(
-    long: DataFrame, metrics: list[str] | None = None, group: str = "assignment_name", by: list[str] | None = None
+    long: DataFrame, metrics: list[str] | None = None, group: str = "assignment_name", by: list[str] | None = None, block: int = 16
 ) -> DataFrame:
     """Two-sided rank-sum test (normal approximation, continuity correction) for
     every pair of groups within each metric, BH within the metric.
 
     Ranks are recomputed within each pair from per-group cumulative counts of
     the metric's value histogram: the midrank of value v in pair (a, b) is
-    C_a(v) + C_b(v) - (t - 1)/2.  Each histogram row is repeated once per
-    other group, never once per pair of rows.  Guard: fewer than 6 values or
-    2 groups in a metric gives one row with only the metric set.
+    C_a(v) + C_b(v) - (t - 1)/2.  Groups are numbered within ``by`` and dealt
+    into blocks; each pair of blocks is a histogram of its own with one column
+    per group, so plans stay small however many names all courses together
+    have.  Guard: fewer than 6 values or 2 groups in a metric gives one row
+    with only the metric set.
     """
     by = by or []
-    keys = by + ["metric"]
     metrics = BASE_METRICS if metrics is None else metrics
     data = long.where(F.col("metric").isin(metrics))
-    # Group names come from the assignment catalogue, which does not grow
-    # with the data; they become the pivot columns.
-    names = sorted(r[0] for r in data.select(group).distinct().collect())
-    slots = [f"_g{i}" for i in range(len(names))]
-    cells = data.groupBy(*keys, "value", group).agg(F.count(F.lit(1)).alias("cnt"))
-    guard = cells.groupBy(*keys).agg(
-        F.sum("cnt").alias("_n"), F.count_distinct(group).alias("_k")
+    # Names come from the assignment catalogue, which does not grow with the data.
+    order = Window.partitionBy(*by).orderBy(group)
+    names = materialize(data.select(*by, group).distinct().withColumn("_i", F.row_number().over(order) - 1))
+    n_names = names.agg(F.coalesce(F.max("_i") + 1, F.lit(0))).first()[0]
+    n_blocks = max(1, math.ceil(n_names / block))
+    k = max(1, n_names if n_blocks == 1 else 2 * block)
+    slots = [f"_g{i}" for i in range(k)]
+    tests_of = [*by, "metric"]
+    cells = data.groupBy(*tests_of, "value", group).agg(F.count(F.lit(1)).alias("cnt"))
+    guard = cells.groupBy(*tests_of).agg(F.sum("cnt").alias("_n"), F.count_distinct(group).alias("_k"))
+    # Every block meets every other one, as the first or the second of a pair.
+    own = F.floor(F.col("_i") / block)
+    met = null_safe_join(cells, names, [*by, group]).select(
+        *tests_of, "value", "cnt", "_i", own.alias("_own"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_other")
     )
-    if not names:
-        return guard.select(*by, "metric").withColumn("metric_label", metric_label(F.col("metric"))).select(
-            *by, "metric", "metric_label", F.lit(None).cast("string").alias("group1"),
-            F.lit(None).cast("string").alias("group2"), F.lit(None).cast("double").alias("p_fdr"),
-        ).limit(0)
-    index = {n: i for i, n in enumerate(names)}
-    slot_of = F.create_map(*[F.lit(x) for n in names for x in (n, index[n])])
+    keys = [*tests_of, "_first", "_second"]
     wide = (
-        cells.withColumn("_slot", F.element_at(slot_of, F.col(group)))
+        met.select(
+            *tests_of, "value", "cnt", F.least("_own", "_other").cast("int").alias("_first"), F.greatest("_own", "_other").cast("int").alias("_second"),
+            (F.col("_i") % block + F.when(F.col("_own") > F.col("_other"), block).otherwise(0)).alias("_slot"),
+        )
         .groupBy(*keys, "value")
-        .pivot("_slot", list(range(len(names))))
+        .pivot("_slot", list(range(k)))
         .agg(F.sum("cnt"))
     )
     wide = wide.select(*keys, "value", *[F.coalesce(F.col(str(i)), F.lit(0)).alias(s) for i, s in enumerate(slots)])
     cum = running_counts(wide, keys, ["value"], slots)
     counts = F.array(*[F.col(s) for s in slots])
     cums = F.array(*[F.col(f"{s}_cum") for s in slots])
-    k = len(names)
     # One row per (histogram row, group a present at that value), carrying
     # the value's counts and inclusive running counts of every group.
-    own = F.filter(
+    present = F.filter(
         F.transform(
             F.sequence(F.lit(0), F.lit(k - 1)),
             lambda i: F.struct(
@@ -279,7 +284,7 @@ def pairwise_wilcoxon(
         ),
         lambda x: x.na > 0,
     )
-    cells = cum.select(*keys, counts.alias("_n"), cums.alias("_c"), F.inline_outer(own)).where(F.col("a").isNotNull())
+    cells = cum.select(*keys, counts.alias("_n"), cums.alias("_c"), F.inline_outer(present)).where(F.col("a").isNotNull())
     na, ca = F.col("na").cast("double"), F.col("ca").cast("double")
     # Per (metric, a): the pair-free parts of a's rank sum and ties, and one
     # sum per partner group b.  For pair (a, b), with t = na + nb at a value:
@@ -298,11 +303,12 @@ def pairwise_wilcoxon(
         F.array(*[F.col(f"x{b}") for b in range(k)]).alias("vx"),
         F.array(*[F.col(f"y{b}") for b in range(k)]).alias("vy"),
     )
-    # Pairs of groups within a metric: at most k * (k - 1) / 2 rows per metric.
+    # Pairs of groups within one block, or with one group in each of two.
     left = per_group.alias("l")
     right = per_group.select(*[F.col(c).alias(f"_r_{c}") for c in keys], F.col("a").alias("b"),
                              F.col("n").alias("nb_total"), F.col("t0").alias("tb"))
     cond = [F.col(f"l.{c}").eqNullSafe(F.col(f"_r_{c}")) for c in keys] + [F.col("l.a") < F.col("b")]
+    cond.append((F.col("l._first") == F.col("l._second")) | ((F.col("l.a") < block) & (F.col("b") >= block)))
     joined = left.join(right, reduce(lambda x, y: x & y, cond))
     b_at = F.col("b") + 1
     sums = joined.select(
@@ -319,22 +325,22 @@ def pairwise_wilcoxon(
     d = F.col("ra") - n1 * (n1 + 1) / 2 - n1 * n2 / 2
     var = n1 * n2 / 12 * (nn + 1 - F.col("ties") / (nn * (nn - 1)))
     z = (d - F.signum(d) * 0.5) / F.sqrt(var)
-    name_arr = F.array(*[F.lit(n) for n in names])
+    number = lambda slot: F.when(F.col(slot) < block, F.col("_first")).otherwise(F.col("_second")) * block + F.col(slot) % block
     tests = sums.where((F.col("n1") > 0) & (F.col("n2") > 0) & (var > 0)).select(
-        *keys,
-        F.element_at(name_arr, F.col("b") + 1).alias("group1"),
-        F.element_at(name_arr, F.col("a") + 1).alias("group2"),
-        normal_two_sided(z).alias("p"),
+        *tests_of, number("b").alias("_i1"), number("a").alias("_i2"), normal_two_sided(z).alias("p")
     )
-    ok_keys = guard.where((F.col("_n") >= 6) & (F.col("_k") >= 2)).select(*keys)
-    tested = adjust_bh(null_safe_join(tests, ok_keys, keys, "left_semi") if by else tests.join(ok_keys, keys, "left_semi"), keys, "p", "p_fdr")
+    for end in ("1", "2"):
+        named = names.select(*by, F.col("_i").alias(f"_i{end}"), F.col(group).alias(f"group{end}"))
+        tests = null_safe_join(tests, named, [*by, f"_i{end}"])
+    ok_keys = guard.where((F.col("_n") >= 6) & (F.col("_k") >= 2)).select(*tests_of)
+    tested = adjust_bh(null_safe_join(tests, ok_keys, tests_of, "left_semi"), tests_of, "p", "p_fdr")
     failed = guard.where(~((F.col("_n") >= 6) & (F.col("_k") >= 2))).select(
-        *keys,
+        *tests_of,
         F.lit(None).cast("string").alias("group1"),
         F.lit(None).cast("string").alias("group2"),
         F.lit(None).cast("double").alias("p_fdr"),
     )
-    out = tested.select(*keys, "group1", "group2", "p_fdr").unionByName(failed)
+    out = tested.select(*tests_of, "group1", "group2", "p_fdr").unionByName(failed)
     return out.select(*by, "metric", metric_label(F.col("metric")).alias("metric_label"), "group1", "group2", "p_fdr")
 
 

@@ -304,3 +304,17 @@ def test_profiles_of_means_need_no_ranks(spark, sf001):
     for profile in (analysis.zscore_profile, analysis.zscore_profile_by_cohort, analysis.mean_profile):
         plan = profile(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "_range" not in plan and "cnt" not in plan
+
+
+def test_pairwise_tests_do_not_depend_on_blocks(spark):
+    random.seed(5)
+    rows = [
+        (course, f"Student {i}", f"A{random.randrange(7 if course == 'C1' else 3)}", metric, float(random.randrange(12)))
+        for course in ("C1", "C2") for metric in ("tone", "cause") for i in range(90)
+    ]
+    long = spark.createDataFrame(rows, "course string, anon_student_id string, assignment_name string, metric string, value double")
+    tests = lambda block: {tuple(r)[:2] + tuple(r)[3:5]: r.p_fdr for r in T.pairwise_wilcoxon(long, by=["course"], block=block).collect()}
+    whole = tests(16)
+    assert len(whole) == 2 * (7 * 6 // 2 + 3)
+    for block in (1, 2, 3):
+        assert tests(block) == pytest.approx(whole)
