@@ -4,17 +4,21 @@ How well pieces can be combined depends on their lengths alone, and there are
 at most as many lengths as a sequence has tokens.  The plan is therefore made
 from the table of counts by length, whatever the size of the corpus: bin
 completion takes the largest remaining length, lists the undominated fillings
-of the room beside it, and uses the chosen one as often as the counts allow.
-Branches whose waste cannot beat the best plan so far are cut; the first plan
-is a best-fit one.  Pieces then find their places by their rank within their
+of the room beside it, and uses the chosen one as often as the counts allow, or
+once.  Branches whose waste cannot beat the best plan so far are cut; the first
+plan takes the best-fitting choice everywhere.  Pieces then find their places by their rank within their
 length, in one distributed pass.
 """
 
 from __future__ import annotations
 
+import logging
+import math
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,8 @@ from pyspark.sql import functions as F
 from cohortlens.llm.graphs import stored
 from cohortlens.session import run_dir
 
+logger = logging.getLogger(__name__)
+
 # Rows of one length that one task may rank.
 RANKED_ROWS = 100_000
 CACHED_WORDS = 700_000
@@ -106,89 +112,193 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
     return kept.mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def _combinations(free: np.ndarray, total: int) -> Iterator[tuple[int, ...]]:
-    """One to three available lengths with exactly this total, few and large ones first."""
-    if free[total]:
-        yield (total,)
-    half = np.flatnonzero(free[1:total] & free[total - 1 : 0 : -1]) + 1
-    for x in half[half * 2 >= total][::-1][:4].tolist():
-        yield (x, total - x)
-    for x in np.flatnonzero(free[:total])[::-1][:64].tolist():
-        rest = total - x
-        pair = np.flatnonzero(free[1:rest] & free[rest - 1 : 0 : -1]) + 1
-        if len(pair):
-            yield (x, int(pair[-1]), rest - int(pair[-1]))
-
-
-def _is_dominated(filling: tuple[int, ...], waste: int, free: np.ndarray) -> bool:
-    """Whether one unused length could take the place of one or two of these and leave no more waste."""
-    parts = [(x, x + 1) for x in set(filling)] + [(x + y, x + y) for i, x in enumerate(filling) for y in filling[:i]]
-    return any(free[low : total + waste + 1].any() for total, low in parts)
-
-
-def fillings(counts: np.ndarray, room: int, most: int = 2) -> list[tuple[int, ...]]:
-    """Undominated sets of lengths for the room beside a piece, least waste first."""
-    free, taken = counts > 0, []
-    lengths = np.flatnonzero(free[: room + 1])
-    while len(lengths) and room > 3 * lengths[-1]:  # small pieces only: take the largest ones first
-        often = min(int(counts[lengths[-1]]) - taken.count(lengths[-1]), int(room // lengths[-1]) - 2)
-        taken += [int(lengths[-1])] * often
-        room -= often * int(lengths[-1])
-        lengths = lengths[:-1]
-    free[:] = False
-    free[lengths] = True
-    found = []
+class Pieces:
+    """Pieces still to be placed, by length; bit x of ``mask`` says whether any of length x are left."""
+
+    def __init__(self, counts: dict[int, int], capacity: int):
+        self.n, self.mask, self.total, self.alone, self.capacity = [0] * (capacity + 1), 0, 0, 0, capacity
+        self.take(counts.items(), -1)
+
+    def take(self, uses: Iterable[tuple[int, int]], times: int) -> None:
+        """Take the pieces of ``times`` sequences with these (length, number); negative times puts them back."""
+        for x, k in uses:
+            self.n[x] -= k * times
+            self.total -= x * k * times
+            if 2 * x > self.capacity:
+                self.alone -= k * times
+            self.mask = self.mask | 1 << x if self.n[x] else self.mask & ~(1 << x)
+
+    def least(self) -> int:
+        """Fewest sequences that could hold all that is left."""
+        return max(-(-self.total // self.capacity), self.alone)
+
+
+def _sums(mask: int, most: int) -> int:
+    """Bit s says whether lengths of ``mask``, each as often as wanted, can add up to s."""
+    every, sums, small = (1 << most + 1) - 1, 1, mask & -mask
+    while mask:
+        x = (mask & -mask).bit_length() - 1
+        mask &= mask - 1
+        while x <= most:
+            sums, x = (sums | sums << x) & every, 2 * x
+        if sums | small - 1 == every:
+            break
+    return sums
+
+
+def _is_dominated(uses: tuple[tuple[int, int], ...], waste: int, unused: int) -> bool:
+    """Whether an unused piece could take the place of some of these, with room for them, and leave no more waste."""
+    one = several = 0  # bits: lengths that one of the pieces, or several together, have
+    for x, k in uses:
+        for _ in range(k):
+            several |= (one | several) << x
+            one |= 1 << x
+    fits, done = several, 0
+    if waste:
+        fits |= one << 1 | several << 1
+        while done < waste - 1:
+            step = min(done + 1, waste - 1 - done)
+            fits, done = fits | fits << step, done + step
+    return bool(fits & unused)
+
+
+def fillings(pieces: Pieces, tries: int = 2000) -> Iterator[tuple[int, tuple[tuple[int, int], ...]]]:
+    """(waste, ((length, number), ...)): undominated fillings around a largest piece, least waste first.
+
+    Made one by one as they are asked for, of any number of pieces.  After
+    ``tries`` partial fillings only the best-fit one follows.
+    """
+    n, largest = pieces.n.copy(), pieces.mask.bit_length() - 1
+    n[largest] -= 1
+    room = pieces.capacity - largest
+    mask = pieces.mask & ((1 << room + 1) - 1) & (-1 if n[largest] else ~(1 << largest))
+    upto = list(accumulate(map(mul, n, range(room + 1))))
+    sums, left = _sums(mask, room), tries
+    mirrored = int(f"{mask:b}"[::-1], 2) << room + 1 - mask.bit_length()
+
+    def two(total: int, below: int) -> Iterator[tuple[tuple[int, int], ...]]:
+        nonlocal left
+        large = mask & mirrored >> room - total & ((1 << min(below, total)) - 1) & -(1 << (total + 1) // 2)
+        while large and left > 0:
+            x = large.bit_length() - 1
+            large ^= 1 << x
+            left -= 1
+            if 2 * x != total:
+                yield ((x, 1), (total - x, 1))
+            elif n[x] > 1:
+                yield ((x, 2),)
+
+    def more(total: int, below: int, least: int) -> Iterator[tuple[tuple[int, int], ...]]:
+        """At least so many pieces, all shorter than ``below``."""
+        nonlocal left
+        fit = mask & ((1 << min(below, total + 1)) - 1)
+        while fit and left > 0:
+            x = fit.bit_length() - 1
+            if upto[x] < total:
+                return
+            fit ^= 1 << x
+            for k in range(min(n[x], total // x), 0, -1):
+                left -= 1
+                rest = total - k * x
+                if not rest:
+                    if k >= least:
+                        yield ((x, k),)
+                elif sums >> rest & 1:
+                    for others in more(rest, x, least - k):
+                        yield ((x, k), *others)
+
+    def exactly(total: int) -> Iterator[tuple[tuple[int, int], ...]]:
+        """Lengths that add up to ``total``: few and large ones first, as small pieces fit anywhere later."""
+        nonlocal left
+        if mask >> total & 1:
+            yield ((total, 1),)
+        yield from two(total, total)
+        fit = mask & ((1 << total) - 1)
+        while fit and left > 0 and 3 * (x := fit.bit_length() - 1) >= total:
+            fit ^= 1 << x
+            left -= 1
+            if n[x] > 2 and 3 * x == total:
+                yield ((x, 3),)
+            if n[x] > 1 and 0 < total - 2 * x < x and mask >> total - 2 * x & 1:
+                yield ((x, 2), (total - 2 * x, 1))
+            for others in two(total - x, x):
+                yield ((x, 1), *others)
+        yield from more(total, total, 4)
+
+    def whole(uses: tuple[tuple[int, int], ...]) -> tuple[tuple[int, int], ...]:
+        again = uses[0][1] if uses and uses[0][0] == largest else 0
+        return ((largest, again + 1), *uses[again > 0 :])
+
+    if not mask:
+        yield room, ((largest, 1),)
+        return
     for waste in range(room):
-        for extra in _combinations(free, room - waste):
-            chosen = (*taken, *extra)
-            if all(counts[x] >= n for x, n in Counter(chosen).items()) and not _is_dominated(extra, waste, free & (counts > len(chosen))):
-                found.append(chosen)
-                if len(found) == most:
-                    return found
-        if found and waste > 8:
+        if sums >> room - waste & 1:
+            for uses in exactly(room - waste):
+                used_up = sum(1 << x for x, k in uses if n[x] == k)
+                if not _is_dominated(uses, waste, mask & ~used_up):
+                    yield waste, whole(uses)
+        if left <= 0:
             break
-    return found or [tuple(taken)]
+    else:
+        return
+    best_fit, rest = [], room
+    while fit := mask & ((1 << rest + 1) - 1):
+        x = fit.bit_length() - 1
+        best_fit.append((x, min(n[x], rest // x)))
+        rest -= x * best_fit[-1][1]
+        mask &= (1 << x) - 1
+    yield rest, whole(tuple(best_fit))
 
 
 def plan_sequences(counts: dict[int, int], capacity: int, effort: int = 4000) -> list[tuple[int, dict[int, int]]]:
     """(times, pieces by length): how many sequences to fill in which way, in as few sequences as found.
 
-    The search ends at the lower bound or after ``effort`` steps beyond the
-    first plan; every plan it compares holds all pieces.
+    The search is complete: it ends when no plan can be better than the best
+    one.  If that takes more than ``effort`` steps beyond the first plan, it
+    stops and logs how far the best one is from the lower bound at most.
     """
-    start = np.zeros(capacity + 1, dtype=np.int64)
-    for length, n in counts.items():
-        start[length] = n
-    sizes = np.arange(capacity + 1)
-    bound = lambda left: max(-(-int(left @ sizes) // capacity), int(left[capacity // 2 + 1 :].sum()))
-    best, fewest, steps = None, None, 0
-    open_nodes = [(start, 0, None, None)]
-    while open_nodes and (best is None or (steps < effort and fewest > bound(start))):
-        left, used, path, choice = open_nodes.pop()
-        steps += best is not None
-        if choice:
-            uses = Counter(choice)
-            times = min(int(left[x]) // n for x, n in uses.items())
-            left = left.copy()
-            for x, n in uses.items():
-                left[x] -= times * n
-            used, path = used + times, (path, times, uses)
-        if fewest is not None and used + bound(left) >= fewest:
-            continue
-        lengths = np.flatnonzero(left)
-        if not len(lengths):
-            best, fewest = path, used
-            continue
-        largest = int(lengths[-1])
-        left[largest] -= 1
-        ways = fillings(left, capacity - largest)
-        left[largest] += 1
-        open_nodes += [(left, used, path, (largest, *way)) for way in reversed(ways)]
-    plan = []
-    while best:
-        best, times, uses = best
-        plan.append((times, dict(uses)))
-    return plan[::-1]
+    left = Pieces(counts, capacity)
+    everything, least = left.total, left.least()
+    best, fewest, used, steps = [], math.inf, 0, 0
+    path: list[tuple[int, tuple[tuple[int, int], ...]]] = []
+
+    def ways() -> Iterator[tuple[int, tuple[tuple[int, int], ...]]]:
+        wasted = used * capacity - (everything - left.total)
+        for waste, uses in fillings(left):
+            if wasted + waste > (fewest - 1) * capacity - everything:
+                return  # later fillings waste more
+            times = min(left.n[x] // k for x, k in uses)
+            yield times, uses
+            if times > 1:
+                yield 1, uses
+
+    open_nodes = [ways()] if everything else []
+    while open_nodes and fewest > least:
+        if fewest < math.inf:
+            steps += 1
+            if steps > effort:
+                logger.warning("%d sequences planned, at most %d more than needed; the search ended after %d steps", fewest, fewest - least, effort)
+                break
+        way = next(open_nodes[-1], None)
+        if way:
+            times, uses = way
+            left.take(uses, times)
+            path.append(way)
+            used += times
+            if used + left.least() < fewest:
+                if left.mask:
+                    open_nodes.append(ways())
+                    continue
+                best, fewest = path.copy(), used
+        else:
+            open_nodes.pop()
+            if not path:
+                break
+        times, uses = path.pop()
+        left.take(uses, -times)
+        used -= times
+    return [(times, dict(uses)) for times, uses in best]
 
 
 def _places(plan: list[tuple[int, dict[int, int]]]) -> list[tuple[int, ...]]:

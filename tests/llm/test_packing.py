@@ -1,7 +1,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -36,6 +36,33 @@ def test_plan_is_the_best_possible_where_best_fit_is_not():
     assert plan_sequences({}, 10) == []
 
 
+def fewest_sequences(pieces, capacity):
+    """Exact, over all subsets: sequences used, and how full the last one is."""
+    best = [(0, capacity)]
+    for subset in range(1, 1 << len(pieces)):
+        ways = []
+        for i, piece in enumerate(pieces):
+            if subset >> i & 1:
+                used, full = best[subset ^ 1 << i]
+                ways.append((used, full + piece) if full + piece <= capacity else (used + 1, piece))
+        best.append(min(ways))
+    return best[-1][0]
+
+
+def test_small_plans_are_the_best_possible():
+    assert sum(times for times, _ in plan_sequences(Counter([2, 2, 2, 3, 8, 8, 10, 10, 11, 11, 11]), 20)) == 4
+    rng = random.Random(9)
+    for _ in range(400):
+        capacity = rng.choice([10, 20, 37])
+        pieces = [rng.randint(1, rng.choice([capacity, capacity // 2])) for _ in range(rng.randint(1, 9))]
+        assert sum(times for times, _ in plan_sequences(Counter(pieces), capacity)) == fewest_sequences(pieces, capacity), (capacity, pieces)
+
+
+def test_an_ended_search_tells_how_good_its_plan_is(caplog):
+    plan = plan_sequences({4: 5}, 11, effort=0)
+    assert plan and "at most" in caplog.text
+
+
 def test_words_are_encoded_as_in_the_whole_text():
     texts = ["", " a  b\n\n c", "It's O'Neill's, isn't it?.. (yes),", "é é, x<|endoftext|>y <|ENDOFTEXT|>.", "1,234.5 a.b,   \x1c \t z", "日本語. ４２, ²."]
     whole = Tokenizer.from_file(PATH)
