@@ -8,23 +8,16 @@ soft terms block the page; a soft term counts once however often it occurs.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Terms of addresses that are blocked at once.
-STRICT_TERMS = (
-    "porn", "porno", "xxx", "hentai", "camgirls", "sexcam", "milf", "escorts", "onlinecasino", "warez",
-    "keygen", "cracked-apk", "buy-followers", "fake-id", "payday-loans", "buy-viagra", "free-viagra",
-)
-# Terms that are harmless alone.
-SOFT_TERMS = (
-    "adult", "sex", "sexy", "nude", "erotic", "dating", "casino", "poker", "betting", "jackpot", "slots", "gambling",
-    "viagra", "cialis", "pills", "pharmacy", "torrent", "crack", "serial", "hack", "cheats", "loans", "cheap", "free",
-    "coupon", "replica", "followers", "clickbait", "spam",
-)
+# The vocabulary that comes with the library.
+TERMS_FILE = Path(__file__).with_name("url_terms.txt")
 
 _FOLD = {c: c + 32 for c in range(65, 91)}
 
@@ -36,6 +29,16 @@ class SiteRule(NamedTuple):
     verdict: str
 
 
+def read_terms(lines: Iterable[str]) -> tuple[frozenset[str], frozenset[str]]:
+    """Strict and soft terms from lines such as ``soft en money: loan loans``; lines from '#' on are comments."""
+    terms: dict[str, set[str]] = {"strict": set(), "soft": set()}
+    for line in lines:
+        kind, _, listed = line.partition("#")[0].partition(":")
+        if listed.strip():
+            terms[kind.split()[0]].update(listed.translate(_FOLD).split())
+    return frozenset(terms["strict"]), frozenset(terms["soft"] - terms["strict"])
+
+
 def split_url(url: str | None) -> tuple[str, str]:
     """Host with A-Z folded, and path; both empty without ``://``."""
     _, found, rest = (url or "").partition("://")
@@ -82,8 +85,7 @@ def is_rejected(url: str, terms, limit: int) -> bool:
 def judge_urls(
     pages: DataFrame,
     rules: list[SiteRule],
-    strict=STRICT_TERMS,
-    soft=SOFT_TERMS,
+    terms: tuple[Iterable[str], Iterable[str]] | None = None,
     limit: int = 2,
     id_col: str = "page_id",
     url_col: str = "url",
@@ -91,22 +93,26 @@ def judge_urls(
     """(page_id, host, path, rule, verdict) for every row; ``verdict`` is allow or block.
 
     ``rule`` is null where the vocabulary decided.  A null address is allowed
-    and has an empty host and path.  ``limit`` distinct terms of ``soft`` block a
-    page.  Other columns are not read.
+    and has an empty host and path.  ``terms`` are the strict and the soft ones, by
+    default those of ``url_terms.txt``; a word stands for itself alone, not for
+    longer ones.  ``limit`` distinct soft terms block a page.  Repeated rows each
+    get their verdict, and long addresses are searched whole.  Other columns are
+    not read.
     """
+    strict, soft = terms or read_terms(TERMS_FILE.read_text(encoding="utf-8").splitlines())
     by_host: dict[str, list[tuple[str, SiteRule]]] = {}
     for rule in rules:
         host, slash, path = rule.site.partition("/")
         by_host.setdefault(host, []).append((slash + path, rule))
 
     def run(batches):
-        terms = _automaton(strict, soft)
+        automaton = _automaton(strict, soft)
         for batch in batches:
             out = []
             for url in batch.column(1).to_pylist():
                 host, path = split_url(url)
                 rule = find_rule(host, path, by_host)
-                verdict = rule.verdict if rule else "block" if url and is_rejected(url, terms, limit) else "allow"
+                verdict = rule.verdict if rule else "block" if url and is_rejected(url, automaton, limit) else "allow"
                 out.append((host, path, rule and rule.site, verdict))
             columns = [pa.array(c, pa.string()) for c in (zip(*out) if out else [[]] * 4)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["page_id", "host", "path", "rule", "verdict"])

@@ -1,4 +1,7 @@
-from cohortlens.llm.url_filter import SiteRule, judge_urls
+import random
+import re
+
+from cohortlens.llm.url_filter import TERMS_FILE, SiteRule, judge_urls, read_terms
 
 RULES = [SiteRule("net/", "block"), SiteRule("example.net/en/", "allow"), SiteRule("example.com/de/", "block")]
 
@@ -26,3 +29,27 @@ def test_verdicts(spark):
     got = {r.page_id: tuple(r)[1:] for r in judge_urls(pages, RULES).collect()}
     assert got == dict(enumerate(CASES.values()))
     assert judge_urls(pages.limit(0), RULES).collect() == []
+
+
+def test_vocabulary_file():
+    strict, soft = read_terms(TERMS_FILE.read_text(encoding="utf-8").splitlines())
+    assert len(strict) > 100 and len(soft) > 150 and not strict & soft
+    assert all(re.fullmatch("[a-z0-9]+(-[a-z0-9]+)*", term) for term in strict | soft)
+
+
+def test_vocabulary_equals_a_plain_search(spark):
+    """Random addresses of terms, parts of terms and harmless words, one of them very long."""
+    strict, soft = read_terms(TERMS_FILE.read_text(encoding="utf-8").splitlines())
+    rng = random.Random(2)
+    words = sorted(soft) + rng.sample(sorted(strict), 12) + [t[:-1] for t in sorted(strict)] + ["news", "essay", "Zürich", "2024"] * 40
+    urls = ["http://a.org/" + "".join(rng.choice(words) + rng.choice(["/", "-", "_", ".", "", "é", "%20"]) for _ in range(rng.randint(0, 5))) for _ in range(1500)]
+    urls += [urls[0].upper(), urls[1], urls[1], "http://a.org/" + "news/" * 200_000 + "keygen", "http://a.org/" + "loans/" * 200_000]
+
+    def rejected(url):
+        folded = re.sub("[A-Z]", lambda m: m[0].lower(), url)
+        found = {t for t in strict | soft if t in folded and re.search(rf"(?<![^\W_]){re.escape(t)}(?![^\W_])", folded)}
+        return bool(found & strict) or len(found & soft) >= 2
+
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), []).collect()}
+    assert got == {i: "block" if rejected(url) else "allow" for i, url in enumerate(urls)}
+    assert 300 < sum(v == "block" for v in got.values()) < 1300
