@@ -23,7 +23,7 @@ from pyspark.sql.types import NumericType
 
 from cohortlens.functions.text import base_name
 from cohortlens.operators.ranking import dense_rank
-from cohortlens.session import broadcast_if_small
+from cohortlens.session import broadcast_if_small, materialize
 
 # Score columns of the exports, in table order.
 SCORE_METRICS = [
@@ -109,15 +109,8 @@ def scan_score_rows(segments: DataFrame) -> DataFrame:
     return segments.select(*[nan_to_null(F.col(c)).alias(c) if c in doubles else F.col(c) for c in segments.columns])
 
 
-def match_files(assignments: DataFrame, score_files: DataFrame) -> DataFrame:
-    """For each catalogue row, the newest export whose base name matches its pattern.
-
-    Candidates share the cohort, end in '.csv' (any case), do not start with
-    '~$' and contain a case-insensitive match of ``file_pattern``.  Ties on time
-    go to the smaller path.  ``shared_file`` marks a file chosen by more than
-    one assignment of the cohort.
-    """
-    catalogue = assignments.dropDuplicates()
+def _ranked_exports(catalogue: DataFrame, score_files: DataFrame) -> DataFrame:
+    """Every export that could serve an assignment, with ``_rn`` 1 for the one to use, 2 for the next and so on."""
     name = base_name(F.col("path"))
     files = score_files.select(
         *COHORT, "path", "modification_time", name.alias("file_name")
@@ -128,7 +121,19 @@ def match_files(assignments: DataFrame, score_files: DataFrame) -> DataFrame:
     w = Window.partitionBy(*COHORT, "assignment_order", "assignment_name").orderBy(
         F.col("modification_time").desc(), F.col("path")
     )
-    best = cands.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    return cands.withColumn("_rn", F.row_number().over(w))
+
+
+def match_files(assignments: DataFrame, score_files: DataFrame) -> DataFrame:
+    """For each catalogue row, the newest export whose base name matches its pattern.
+
+    Candidates share the cohort, end in '.csv' (any case), do not start with
+    '~$' and contain a case-insensitive match of ``file_pattern``.  Ties on time
+    go to the smaller path.  ``shared_file`` marks a file chosen by more than
+    one assignment of the cohort.
+    """
+    catalogue = assignments.dropDuplicates()
+    best = _ranked_exports(catalogue, score_files).where("_rn = 1")
     chosen = catalogue.join(
         best.select(*COHORT, "assignment_order", "assignment_name", "path", "file_name"),
         COHORT + ["assignment_order", "assignment_name"],
@@ -144,6 +149,41 @@ def match_files(assignments: DataFrame, score_files: DataFrame) -> DataFrame:
     )
 
 
+def compare_exports(assignments: DataFrame, score_files: DataFrame, segments: DataFrame) -> DataFrame:
+    """What the export in use changes against the one before it, per submission.
+
+    One row per pair of exports and scored file: ``change`` is 'added',
+    'removed', 'rescored' or 'same', and ``changed`` names the metrics that
+    differ (NULL for files that only one export has).  Relative differences up
+    to 1e-9 are none.  Assignments with one export give no rows.
+    """
+    newest = _ranked_exports(assignments.dropDuplicates(), score_files)
+    which = lambda n: F.min(F.when(F.col("_rn") == n, F.col("path")))
+    pairs = newest.groupBy(*COHORT, "assignment_order", "assignment_name").agg(which(1).alias("path"), which(2).alias("previous_path"))
+    pairs = materialize(pairs.where("previous_path is not null").select("path", "previous_path").distinct())
+
+    used = pairs.select(F.explode(F.array("path", "previous_path")).alias("source_path")).distinct()
+    rows = segments.join(broadcast_if_small(used), "source_path", "left_semi")
+    values = rows.groupBy("source_path", "filename").agg(*_submission_values(SCORE_METRICS))
+    whole = values.select("source_path", "filename", F.struct("segment_count", "wc", *SCORE_METRICS).alias("v"))
+    side = lambda path, name: pairs.join(whole.withColumnRenamed("source_path", path), path).withColumnRenamed("v", name)
+    both = side("path", "new").join(side("previous_path", "old"), ["path", "previous_path", "filename"], "full")
+
+    def differs(metric: str) -> Column:
+        new, old = F.col(f"new.{metric}"), F.col(f"old.{metric}")
+        close = F.abs(new - old) <= 1e-9 * F.greatest(F.abs(new), F.abs(old))
+        return ~F.coalesce(close, new.isNull() & old.isNull())
+
+    changed = F.array_compact(F.array(*(F.when(differs(m), F.lit(m)) for m in sorted(SCORE_METRICS))))
+    counts_differ = (F.col("new.segment_count") != F.col("old.segment_count")) | (F.col("new.wc") != F.col("old.wc"))
+    change = (
+        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+        .when(counts_differ | (F.size(changed) > 0), "rescored").otherwise("same")
+    )
+    in_both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    return both.select("path", "previous_path", "filename", change.alias("change"), F.when(in_both, changed).alias("changed"))
+
+
 def missing_assignments(matches: DataFrame) -> DataFrame:
     """Catalogue rows without a matching export."""
     return matches.where(F.col("path").isNull()).select(
@@ -214,14 +254,8 @@ def student_id(filename: Column) -> Column:
     return F.coalesce(F.regexp_substr(filename, F.lit(r"^[^_.]+")), filename)
 
 
-def accumulate_segments(tagged: DataFrame, metrics: list[str] | None = None) -> DataFrame:
-    """One row per (cohort, assignment, file): segment count, words, weighted means.
-
-    ``segment_count`` counts rows (repeats included), ``wc`` sums words with
-    NULL as 0, and each metric is sum(x * wc) / sum(wc) over rows with a value
-    and wc > 0, NULL when no row qualifies.
-    """
-    metrics = metrics if metrics is not None else [m for m in SCORE_METRICS if m in tagged.columns]
+def _submission_values(metrics: list[str]) -> list[Column]:
+    """Aggregates over the segments of a submission: ``segment_count``, ``wc`` and word-weighted metric means."""
     wc = F.col("wc")
     aggs = [F.count(F.lit(1)).alias("segment_count"), F.coalesce(F.sum(wc), F.lit(0)).alias("wc")]
     for m in metrics:
@@ -230,8 +264,19 @@ def accumulate_segments(tagged: DataFrame, metrics: list[str] | None = None) ->
         aggs.append(
             F.try_divide(F.sum(F.when(ok, x * wc)), F.sum(F.when(ok, wc)).cast("double")).alias(m)
         )
+    return aggs
+
+
+def accumulate_segments(tagged: DataFrame, metrics: list[str] | None = None) -> DataFrame:
+    """One row per (cohort, assignment, file): segment count, words, weighted means.
+
+    ``segment_count`` counts rows (repeats included), ``wc`` sums words with
+    NULL as 0, and each metric is sum(x * wc) / sum(wc) over rows with a value
+    and wc > 0, NULL when no row qualifies.
+    """
+    metrics = metrics if metrics is not None else [m for m in SCORE_METRICS if m in tagged.columns]
     keys = TAG_COLUMNS[:3] + ["assignment_name", "short_name", "due_date", "exam_mapping_note", "filename"]
-    out = tagged.groupBy(*keys).agg(*aggs)
+    out = tagged.groupBy(*keys).agg(*_submission_values(metrics))
     return out.select(
         *COHORT,
         "assignment_order",

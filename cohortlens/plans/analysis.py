@@ -80,6 +80,11 @@ def superseded_exports(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def compare_exports(spark: SparkSession, base: str) -> DataFrame:
+    """Submissions that the newest export of an assignment adds, drops or scores anew."""
+    return S.compare_exports(*(read_table(spark, base, t) for t in ("assignments", "score_files", "score_segments")))
+
+
 # ---------------------------------------------------------------- score rows
 
 

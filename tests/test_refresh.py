@@ -1,4 +1,4 @@
-"""Results that grow by runs: lasting pseudonyms, newer exports, and runs that stop half-way."""
+"""Newer exports: results that grow by runs, runs that stop half-way, and what an export changes."""
 
 import datetime
 import os
@@ -69,3 +69,15 @@ def test_a_stopped_run_is_made_good_by_the_next(spark, scratch, monkeypatch, tab
     exports[2, 2] = {"abe": 2.0, "ann": 3.0, "mia": 4.0}
     assert refresh.refresh_scores(*tables(spark, exports), state) == 1
     assert current(spark, state) == [(1, "Student 1", 1.0), (2, "Student 1", 4.0), (2, "Student 2", 2.0), (2, "Student 3", 3.0)]
+
+
+def test_newer_export_is_compared_with_the_one_before(spark):
+    old = {"mia": 1.0, "zoe": 2.0, "ann": 5.0, "bob": None}
+    new = {"mia": 1.0 + 1e-12, "zoe": 2.1, "eve": 3.0, "bob": None}
+    both = lambda first, last: tables(spark, {(1, 0): {"mia": 99.0}, (1, 1): first, (1, 2): last, (2, 1): {"mia": 7.0}})
+    compared = lambda first, last: {r.filename.split("_")[0]: (r.change, r.changed) for r in S.compare_exports(*both(first, last)).collect()}
+    kept = {"mia": ("same", []), "zoe": ("rescored", ["analytic"]), "bob": ("same", [])}
+    assert compared(old, new) == kept | {"ann": ("removed", None), "eve": ("added", None)}
+    assert compared(new, old) == kept | {"ann": ("added", None), "eve": ("removed", None)}
+    (pair,) = S.compare_exports(*both(old, new)).select("path", "previous_path").distinct().collect()
+    assert tuple(pair) == ("exports/C_T/A1 2.csv", "exports/C_T/A1 1.csv")
