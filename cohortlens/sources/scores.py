@@ -76,9 +76,11 @@ def _nulled(c: Column) -> Column:
 def _typed(rows: DataFrame, names: list[str]) -> list[Column]:
     """Each column as text, double or, for counts without fractions, integer; one aggregation judges all."""
     numbers = {n: F.col(n).try_cast("double") for n in names if n not in TEXT_COLUMNS}
-    flags = [F.max(F.col(n).isNotNull() & x.isNull()).alias(f"{n}__text") for n, x in numbers.items()]
-    flags += [F.max(x != F.floor(x)).alias(f"{n}__fraction") for n, x in numbers.items() if n in COUNT_COLUMNS]
-    found = rows.agg(*flags).first() if flags else {}
+    parsed = rows.select(*numbers, *(x.alias(f"{n}__number") for n, x in numbers.items()))  # each value once
+    number = lambda n: F.col(f"{n}__number")
+    flags = [F.max(F.col(n).isNotNull() & number(n).isNull()).alias(f"{n}__text") for n in numbers]
+    flags += [F.max(number(n) != F.floor(number(n))).alias(f"{n}__fraction") for n in numbers if n in COUNT_COLUMNS]
+    found = parsed.agg(*flags).first() if flags else {}
     out = []
     for n in names:
         if n not in numbers or found[f"{n}__text"]:
@@ -110,11 +112,13 @@ def read_score_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
         spark.read.schema(", ".join(f"_c{i} string" for i in range(width)))
         .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(literal)
-        .select(_source_path(), F.array(*(F.col(f"_c{i}") for i in range(width))).alias("_values"))
+        .select(_source_path(), F.transform(F.array(*(F.col(f"_c{i}") for i in range(width))), _nulled).alias("_values"))
     )
-    placed = raw.join(broadcast_if_small(headers), "source_path")
-    place = lambda name: F.nullif(F.array_position("names", F.lit(name)), F.lit(0)).cast("int")
-    rows = placed.select("source_path", *(_nulled(F.try_element_at("_values", place(n))).alias(n) for n in names))
+    # Each file's places of the columns are looked up once, not for every line.
+    wanted = F.array(*(F.lit(n) for n in names))
+    places = headers.select("source_path", F.transform(wanted, lambda n: F.array_position("names", n).cast("int") - 1).alias("_places"))
+    placed = raw.join(broadcast_if_small(materialize(places)), "source_path")
+    rows = placed.select("source_path", *(F.get("_values", F.get("_places", F.lit(i))).alias(n) for i, n in enumerate(names)))
     return rows.select("source_path", *_typed(rows, names))
 
 

@@ -88,3 +88,8 @@ def test_folder_without_scores_is_an_error(spark, scratch):
     assignments = spark.createDataFrame([("C", "T", 1, "A", "a", None, "A", None)], schema)
     with pytest.raises(ValueError):
         analyse_export_folder(spark, scratch, assignments, os.path.join(scratch, "out"))
+
+
+def test_lines_do_not_search_for_their_columns(spark, scratch):
+    df = read_score_exports(spark, write(scratch))
+    assert "array_position" not in df._jdf.queryExecution().optimizedPlan().toString()
