@@ -7,6 +7,7 @@ textbook formulas.
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -318,3 +319,25 @@ def test_pairwise_tests_do_not_depend_on_blocks(spark):
     assert len(whole) == 2 * (7 * 6 // 2 + 3)
     for block in (1, 2, 3):
         assert tests(block) == pytest.approx(whole)
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_rank_sums_over_ranges(spark, ranges):
+    rnd = random.Random(11)
+    rows = [(k, float(rnd.randint(0, 60)), rnd.choice("abc")) for k in ["hot"] * 500 + [None] * 20]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sums = R.rank_sums(spark.createDataFrame(rows, "k string, v double, g string"), ["k"], "v", "g")
+        got = {(r.k, r.g): (r.n_i, r.r_i, r.ties) for r in sums.collect()}
+        plan = sums._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = {}
+    for k, v, g in rows:
+        same, less = (sum(1 for x in rows if x[0] == k and test(x[1])) for test in (lambda x: x == v, lambda x: x < v))
+        n, r, t = want.get((k, g), (0, 0.0, 0))
+        want[k, g] = (n + 1, r + less + (same + 1) / 2, t + same * same - 1)
+    assert got == want
+    moves = re.findall(r"partitioning\([^)]*\bv#", plan.partition("== Initial Plan ==")[0])
+    assert len(moves) <= 2  # into ranges, and equal values together
