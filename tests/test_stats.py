@@ -319,6 +319,18 @@ def test_pairwise_tests_do_not_depend_on_blocks(spark):
     assert len(whole) == 2 * (7 * 6 // 2 + 3)
     for block in (1, 2, 3):
         assert tests(block) == pytest.approx(whole)
+@pytest.mark.parametrize("far", [0.0, 1e9, float("inf")])
+def test_quantiles_rank_few_values_and_bear_outliers(spark, monkeypatch, far):
+    rnd = random.Random(5)
+    values = [rnd.random() for _ in range(4000)] + [far]
+    ranked = []
+    whole = R.running_counts
+    monkeypatch.setattr(R, "running_counts", lambda hist, *a, **b: ranked.append(hist.count()) or whole(hist, *a, **b))
+    got = R.exact_quantiles(spark.createDataFrame([(None, v) for v in values], "g string, v double"), ["g"], "v", {"med": 0.5}).first()
+    assert got.med == sorted(values)[2000]
+    assert far or ranked[0] < len(values) / 10
+
+
 @pytest.mark.parametrize("ranges", [1, 7])
 def test_rank_sums_over_ranges(spark, ranges):
     rnd = random.Random(11)
