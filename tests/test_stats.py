@@ -353,3 +353,12 @@ def test_rank_sums_over_ranges(spark, ranges):
     assert got == want
     moves = re.findall(r"partitioning\([^)]*\bv#", plan.partition("== Initial Plan ==")[0])
     assert len(moves) <= 2  # into ranges, and equal values together
+def test_students_are_told_apart_once_for_all_metrics(spark):
+    rows = long_rows(spark)
+    rows = rows.union(rows.withColumn("metric", F.lit("tone")).where("value > 2"))
+    rows = rows.union(rows.where("value = 9")).union(rows.where("value = 4").withColumn("anon_student_id", F.lit(None).cast("string")))
+    want = {(r.assignment_name, r.metric): r.n for r in rows.groupBy("assignment_name", "metric").agg(F.count_distinct("anon_student_id").alias("n")).collect()}
+    for describe in (T.describe_metrics, T.approx_describe_metrics):
+        table = describe(rows)
+        assert {(r.assignment_name, r.metric): r.n_students for r in table.collect()} == want
+        assert not re.search(r"hashpartitioning\([^)]*metric#[^)]*anon_student_id#", table._jdf.queryExecution().executedPlan().toString())
