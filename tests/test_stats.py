@@ -362,3 +362,16 @@ def test_students_are_told_apart_once_for_all_metrics(spark):
         table = describe(rows)
         assert {(r.assignment_name, r.metric): r.n_students for r in table.collect()} == want
         assert not re.search(r"hashpartitioning\([^)]*metric#[^)]*anon_student_id#", table._jdf.queryExecution().executedPlan().toString())
+def _joins_by_sorting(spark, statistic):
+    """Whether a statistic per cohort deals out whole groups for a join, where Spark itself broadcasts nothing."""
+    rows = long_rows(spark).withColumns({"course_code": F.lit("A"), "term": F.lit("1")})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return "SortMergeJoin" in statistic(rows, by=S.COHORT)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_large_classes_do_not_meet_their_mean_in_one_task(spark):
+    assert not _joins_by_sorting(spark, T.student_progress)
