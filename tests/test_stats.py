@@ -319,6 +319,8 @@ def test_pairwise_tests_do_not_depend_on_blocks(spark):
     assert len(whole) == 2 * (7 * 6 // 2 + 3)
     for block in (1, 2, 3):
         assert tests(block) == pytest.approx(whole)
+
+
 @pytest.mark.parametrize("far", [0.0, 1e9, float("inf")])
 def test_quantiles_rank_few_values_and_bear_outliers(spark, monkeypatch, far):
     rnd = random.Random(5)
@@ -353,6 +355,8 @@ def test_rank_sums_over_ranges(spark, ranges):
     assert got == want
     moves = re.findall(r"partitioning\([^)]*\bv#", plan.partition("== Initial Plan ==")[0])
     assert len(moves) <= 2  # into ranges, and equal values together
+
+
 def test_students_are_told_apart_once_for_all_metrics(spark):
     rows = long_rows(spark)
     rows = rows.union(rows.withColumn("metric", F.lit("tone")).where("value > 2"))
@@ -362,6 +366,8 @@ def test_students_are_told_apart_once_for_all_metrics(spark):
         table = describe(rows)
         assert {(r.assignment_name, r.metric): r.n_students for r in table.collect()} == want
         assert not re.search(r"hashpartitioning\([^)]*metric#[^)]*anon_student_id#", table._jdf.queryExecution().executedPlan().toString())
+
+
 def _joins_by_sorting(spark, statistic):
     """Whether a statistic per cohort deals out whole groups for a join, where Spark itself broadcasts nothing."""
     rows = long_rows(spark).withColumns({"course_code": F.lit("A"), "term": F.lit("1")})
@@ -375,3 +381,7 @@ def _joins_by_sorting(spark, statistic):
 
 def test_large_classes_do_not_meet_their_mean_in_one_task(spark):
     assert not _joins_by_sorting(spark, T.student_progress)
+
+
+def test_large_groups_do_not_meet_their_fences_in_one_task(spark):
+    assert not _joins_by_sorting(spark, T.box_stats)
