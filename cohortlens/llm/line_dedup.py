@@ -81,6 +81,10 @@ def _without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
     return pd.Series([left(*row) for row in zip(text, lines)], dtype=object)
 
 
+# Else a filter on the new texts would cut them a second time, in Python workers of its own.
+_without_lines = _without_lines.asNondeterministic()
+
+
 def _segment(length, segments: int, i: int):
     """Start and length of segment ``i`` of a line of ``length`` bytes."""
     short, longer = length // segments, length % segments

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+# Text that is worked on at once.  Each byte takes some dozens in arrays, which a worker process keeps once it has had them.
+BLOCK_BYTES = 1 << 18
 
 
 def _word_bytes(separators) -> np.ndarray:

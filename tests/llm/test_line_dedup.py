@@ -4,6 +4,7 @@ import time
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.llm.line_dedup import _are_close, _shared_keys, remove_repeated_lines
 
@@ -108,3 +109,10 @@ def test_shared_keys_over_batches_and_partitions():
     edges = {rows[i][0] for cut in cuts[1:-1] for i in (cut - 1, cut)} | {rows[0][0], rows[-1][0]}
     assert wanted <= set(got)
     assert {key for key, _ in set(got) - wanted} <= edges
+
+
+def test_a_filter_on_the_new_texts_does_not_cut_them_twice(spark):
+    docs = spark.createDataFrame([(1, "a line " * 9 + "\nanother"), (2, "a line " * 9 + "\nmore")], "doc_id long, text string")
+    left = remove_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.text for r in left.collect()} == {1: "a line " * 9 + "\nanother", 2: "more"}
