@@ -385,3 +385,18 @@ def test_large_classes_do_not_meet_their_mean_in_one_task(spark):
 
 def test_large_groups_do_not_meet_their_fences_in_one_task(spark):
     assert not _joins_by_sorting(spark, T.box_stats)
+
+
+def test_pair_rank_sums_over_ranges_and_blocks(spark):
+    rng = random.Random(3)
+    rows = [(k, g, rng.choice([None, float("nan"), *map(float, range(9))])) for k in (1, 2) for g in range(5) for _ in range(7 * g + 3)]
+    df = spark.createDataFrame(rows, "k int, g int, v double").repartition(5)
+    size = lambda v: -1 if v is None else 99 if v != v else v
+    for block in (2, 16):
+        got = {(r.k, r.a, r.b): (r.above, r.ties) for r in R.pair_rank_sums(df, "k", "v", "g", block).collect() if r.a < r.b}
+        assert len(got) == 20
+        for (k, a, b), found in got.items():
+            x, y = ([size(v) for kk, g, v in rows if (kk, g) == (k, end)] for end in (a, b))
+            above = sum((p > q) + (p == q) / 2 for p in x for q in y)
+            ties = sum(3 * x.count(v) * y.count(v) * (x.count(v) + y.count(v)) for v in set(x))
+            assert found == (above, ties)
