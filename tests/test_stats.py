@@ -8,6 +8,7 @@ textbook formulas.
 import math
 import random
 import re
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -400,3 +401,14 @@ def test_pair_rank_sums_over_ranges_and_blocks(spark):
             above = sum((p > q) + (p == q) / 2 for p in x for q in y)
             ties = sum(3 * x.count(v) * y.count(v) * (x.count(v) + y.count(v)) for v in set(x))
             assert found == (above, ties)
+
+
+def test_correlations_of_many_partitions(spark):
+    rng = random.Random(4)
+    rows = [(c, 1e6 + i + rng.random(), None if i % 3 else 1e6 - i * rng.random(), 0.1) for c in ("x", None) for i in range(60)]
+    df = spark.createDataFrame(rows, "c string, analytic double, tone double, insight double").repartition(7)
+    got = {(r.c, r.metric_x, r.metric_y): r.r for r in T.correlation_long(df, by=["c"]).where("c is not null or metric_x = 'insight'").collect()}
+    both = [(a, b) for c, a, b, _ in rows if c == "x" and b is not None]
+    assert got["x", "analytic", "tone"] == pytest.approx(statistics.correlation(*zip(*both)), rel=1e-9)
+    assert got["x", "analytic", "analytic"] == 1
+    assert got["x", "insight", "tone"] is None and got["x", "insight", "insight"] is None
